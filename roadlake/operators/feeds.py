@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlake.config import default_topics
-from roadlake.functions.geo import pack_location
 from roadlake.functions.ids import record_id
 from roadlake.functions.json import decode_columns, encode_json, payload_text
 
@@ -129,7 +128,8 @@ def decode_feed(
     f = FEEDS[feed]
     topic = topic or f.topic
     text = payload_text(F.col("value"))
-    cols = [F.col(c) for c in keep] + decode_columns(text, f.schema(profile), time_zone)
+    kept = [F.col(c) if isinstance(c, str) else c for c in keep]
+    cols = kept + decode_columns(text, f.schema(profile), time_zone)
     if keep_raw:
         cols.append(text.alias("raw"))
     out = messages.filter(F.col("topic") == F.lit(topic)).select(*cols)
@@ -152,7 +152,8 @@ def decode_core(messages: DataFrame, time_zone: str = "UTC", keep=("topic", "par
 # --- wide observations -> five feeds ---------------------------------------
 
 def _observation_fields(feed: str) -> dict[str, Column]:
-    loc = pack_location(F.col("latitude"), F.col("longitude"))
+    # An observation's position is sent as [latitude, longitude] as recorded.
+    loc = F.array(F.col("latitude").cast("double"), F.col("longitude").cast("double"))
     common = {"deviceId": F.col("deviceId"), "timestamp": F.col("timestamp")}
     if feed == "vehicle":
         return {**common, "location": loc, "speed": F.col("speed"), "direction": F.col("direction"),
@@ -197,6 +198,30 @@ def split_feeds(observations: DataFrame, key: str = "obs_id", keep_key: bool = F
     return out
 
 
+def split_rows(observations: DataFrame, key: str = "obs_id") -> DataFrame:
+    """The five feed records of each observation as rows of one table, from one scan.
+
+    Columns: ``feed, <key>, id, deviceId, timestamp, latitude, longitude,
+    speed, vehicleType``; gps has no position, only vehicle and gps carry a
+    speed, and only gps a vehicle type.
+    """
+    lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
+    none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
+    per_feed = {
+        "vehicle": (lat, lon, F.col("speed").cast("double"), none_s),
+        "gps": (none_d, none_d, F.col("gpsSpeed").cast("double"), F.coalesce(F.col("vehicleType"), F.lit("private"))),
+        "traffic": (lat, lon, none_d, none_s),
+        "weather": (lat, lon, none_d, none_s),
+        "emergency": (lat, lon, none_d, none_s),
+    }
+    recs = [F.struct(F.lit(n).alias("feed"), record_id(n, F.col(key)).alias("id"), a.alias("latitude"),
+                     b.alias("longitude"), c.alias("speed"), d.alias("vehicleType"))
+            for n, (a, b, c, d) in ((n, per_feed[n]) for n in FEED_ORDER)]
+    exploded = observations.select(key, "deviceId", "timestamp", F.inline(F.array(*recs)))
+    return exploded.select("feed", key, "id", "deviceId", "timestamp", "latitude", "longitude", "speed",
+                           "vehicleType")
+
+
 def encoded_observations(observations: DataFrame, key: str = "obs_id", topics: dict[str, str] | None = None,
                          time_zone: str = "UTC") -> DataFrame:
     """All five feeds' messages (topic, key, value) from one scan of the observations.

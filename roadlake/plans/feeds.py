@@ -13,7 +13,7 @@ from roadlake.functions.geo import latitude, longitude, pack_location
 from roadlake.functions.ids import record_id
 from roadlake.operators.cleaning import dedup_feed_records as dedup_records
 from roadlake.operators.feeds import CORE_SCHEMA, decode_feed, encoded_observations, route_feeds as route
-from roadlake.operators.feeds import split_feeds as split
+from roadlake.operators.feeds import split_rows
 from roadlake.functions.json import decode_json as decode, encode_messages as encode
 from roadlake.sources.tables import OBSERVATIONS, read_feed, read_feeds, read_messages, read_table
 
@@ -64,22 +64,8 @@ def route_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Wide observations split into five feed records each, with stable ids."""
-    parts = split(read_table(spark, folder, OBSERVATIONS), keep_key=True)
-    cols = {
-        "vehicle": (F.col("location"), F.col("speed"), F.lit(None).cast("string")),
-        "gps": (F.lit(None).cast("array<double>"), F.col("speed"), F.col("vehicleType")),
-        "traffic": (F.col("location"), F.lit(None).cast("double"), F.lit(None).cast("string")),
-        "weather": (F.col("location"), F.lit(None).cast("double"), F.lit(None).cast("string")),
-        "emergency": (F.col("location"), F.lit(None).cast("double"), F.lit(None).cast("string")),
-    }
-    out = None
-    for name, df in parts.items():
-        loc, speed, vtype = cols[name]
-        part = df.select(F.lit(name).alias("feed"), "obs_id", "id", "deviceId", "timestamp",
-                         latitude(loc).alias("latitude"), longitude(loc).alias("longitude"),
-                         speed.alias("speed"), vtype.alias("vehicleType"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    obs = read_table(spark, folder, OBSERVATIONS)
+    return split_rows(obs)
 
 
 def publish_observations_messages(spark: SparkSession, folder: str) -> DataFrame:
