@@ -79,11 +79,15 @@ def watch(queries: dict[str, StreamingQuery], timeout: float | None = None, poll
     pending = dict(queries)
     while pending:
         for name, q in list(pending.items()):
-            if q.awaitTermination(poll_seconds):
-                err = q.exception()
-                if err is not None:
-                    stop_all(queries)
-                    raise RuntimeError(f"feed query {name!r} failed: {err}")
+            try:
+                finished = q.awaitTermination(poll_seconds)
+                err = q.exception() if finished else None
+            except Exception as exc:
+                finished, err = True, exc
+            if err is not None:
+                stop_all(queries)
+                raise RuntimeError(f"feed query {name!r} failed: {err}") from None
+            if finished:
                 del pending[name]
         if deadline is not None and time.monotonic() > deadline:
             stop_all(queries)
