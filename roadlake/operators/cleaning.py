@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 
 def one_per_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Keep one row per non-NULL id; rows with a NULL id are kept as they are.
+    """Keep one row per non-NULL id.
 
-    Rows with a NULL id have no identity to merge on, so each distinct such row
-    is kept once (they are keyed by their full content).
+    A row without an id is identified by its device and time instead, so such
+    rows are not all merged into one.  The key reads only those columns, which
+    keeps column pruning intact and the key deterministic (a shuffle on it can
+    be reused by later branches of the same plan).
     """
-    key = F.coalesce(F.col(id_col), F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    fallback = F.concat(F.lit("\u0000"), F.concat_ws("\u0000", F.col("deviceId"), F.col("timestamp").cast("string")))
+    key = F.coalesce(F.col(id_col), fallback)
     return df.withColumn("__dedup_key", key).dropDuplicates(["__dedup_key"]).drop("__dedup_key")
 
 

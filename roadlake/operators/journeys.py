@@ -24,6 +24,39 @@ def _require_batch(df: DataFrame, what: str) -> None:
         raise ValueError(f"{what} uses running window frames and needs a batch DataFrame, not a stream")
 
 
+def _running(by: str | list[str], order: str | list[str]) -> Window:
+    by = [by] if isinstance(by, str) else list(by)
+    order = [order] if isinstance(order, str) else list(order)
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def with_accumulated_time(df: DataFrame, start: str, step: str, by: str | list[str], order: str | list[str],
+                          name: str = "timestamp") -> DataFrame:
+    """Event time rebuilt as ``start`` plus the running sum of ``step`` seconds (current row included).
+
+    ``order`` must be unique within ``by``; a NULL step counts as zero.
+    """
+    _require_batch(df, "with_accumulated_time")
+    elapsed = F.sum(F.coalesce(F.col(step), F.lit(0)).cast("bigint")).over(_running(by, order))
+    return df.withColumn(name, F.timestamp_add("SECOND", elapsed, F.col(start)))
+
+
+def with_accumulated_position(df: DataFrame, origin: tuple[str, str], delta: tuple[str, str],
+                              by: str | list[str], order: str | list[str],
+                              names: tuple[str, str] = ("latitude", "longitude")) -> DataFrame:
+    """Dead reckoning: ``origin`` plus the running sum of displacements per axis (current row included).
+
+    Degrees are added plainly, without geodesic correction; a NULL displacement
+    counts as zero.
+    """
+    _require_batch(df, "with_accumulated_position")
+    w = _running(by, order)
+    out = df
+    for o, d, n in zip(origin, delta, names):
+        out = out.withColumn(n, F.col(o) + F.sum(F.coalesce(F.col(d), F.lit(0.0))).over(w))
+    return out
+
+
 def replay_steps(journeys: DataFrame, steps: DataFrame) -> DataFrame:
     """Rebuild each step's timestamp and position from its journey's start and origin.
 
@@ -36,17 +69,10 @@ def replay_steps(journeys: DataFrame, steps: DataFrame) -> DataFrame:
     j = journeys.select("journey_id", "deviceId", "start_time", "origin_lat", "origin_lon",
                         "target_lat", "target_lon", "heading")
     joined = s.join(j, "journey_id", "inner")
-    w = Window.partitionBy("journey_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    elapsed = F.sum(F.coalesce(F.col("step_seconds"), F.lit(0)).cast("bigint")).over(w)
-    dlat = F.sum(F.coalesce(F.col("dlat"), F.lit(0.0))).over(w)
-    dlon = F.sum(F.coalesce(F.col("dlon"), F.lit(0.0))).over(w)
-    return joined.select(
-        "journey_id", "seq", "deviceId",
-        F.timestamp_add("SECOND", elapsed, F.col("start_time")).alias("timestamp"),
-        (F.col("origin_lat") + dlat).alias("latitude"),
-        (F.col("origin_lon") + dlon).alias("longitude"),
-        "start_time", "target_lat", "target_lon", "heading",
-    )
+    timed = with_accumulated_time(joined, "start_time", "step_seconds", "journey_id", "seq")
+    placed = with_accumulated_position(timed, ("origin_lat", "origin_lon"), ("dlat", "dlon"), "journey_id", "seq")
+    return placed.select("journey_id", "seq", "deviceId", "timestamp", "latitude", "longitude",
+                         "start_time", "target_lat", "target_lon", "heading")
 
 
 def accumulate_time(journeys: DataFrame, steps: DataFrame) -> DataFrame:

@@ -49,17 +49,17 @@ def compact_feed(spark: SparkSession, path: str, target_file_bytes: int = 128 *
 
 
 def backfill(spark: SparkSession, messages: DataFrame, tables: dict[str, str],
-             topics: dict[str, str] | None = None) -> dict[str, int]:
+             topics: dict[str, str] | None = None) -> None:
     """Insert decoded messages whose id is not stored yet into the stored feed tables.
 
     ``tables`` maps feed name to the path of its stored table.  Existing rows
     are never touched; of several messages with one id the one with the lowest
     (partition, offset) is inserted; rows with a NULL id are not inserted.
-    Running it again on the same input inserts nothing.  Returns the number of
-    rows appended per feed.
+    Running it again on the same input inserts nothing.  Each feed is one
+    job: the messages are reduced to one row per id (combined on the map side),
+    anti-joined with the stored ids on a shuffle keyed by id, and appended.
     """
     topics = topics or default_topics()
-    counts = {}
     for feed in FEED_ORDER:
         if feed not in tables:
             continue
@@ -70,9 +70,4 @@ def backfill(spark: SparkSession, messages: DataFrame, tables: dict[str, str],
             .select(*[F.col("__r").getField(c).alias(c) for c in cols])
         existing = spark.read.schema(FEEDS[feed].typed).parquet(tables[feed]).select("id")
         new = first.join(existing.filter(F.col("id").isNotNull()).distinct(), "id", "left_anti").select(*cols)
-        new = new.cache()
-        counts[feed] = new.count()
-        if counts[feed]:
-            new.write.mode("append").parquet(tables[feed])
-        new.unpersist()
-    return counts
+        new.write.mode("append").parquet(tables[feed])

@@ -58,18 +58,47 @@ def _norm(v, digits: int):
     return v
 
 
-def normalise(df: pd.DataFrame, columns: list[str], digits: int = 9) -> Counter:
-    rows = Counter()
-    for rec in df[columns].itertuples(index=False, name=None):
-        rows[tuple(_norm(v, digits) for v in rec)] += 1
-    return rows
+def normalise(df: pd.DataFrame, columns: list[str], digits: int = 17) -> list:
+    """Rows as sorted tuples of comparable values (floats kept to ``digits`` significant digits)."""
+    rows = [tuple(_norm(v, digits) for v in rec) for rec in df[columns].itertuples(index=False, name=None)]
+    return sorted(rows, key=_sort_key)
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", float(f"{v:.5g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    if v is None:
+        return ("", 0)
+    return (type(v).__name__, v)
+
+
+def _sort_key(row):
+    return tuple(_coarse(v) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(left: list, right: list) -> bool:
+    """Equal as multisets, floats compared with a relative tolerance of 1e-9."""
+    return len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))
 
 
 def spark_rows(sdf) -> pd.DataFrame:
     return pd.DataFrame([r.asDict(recursive=False) for r in sdf.collect()], columns=sdf.columns)
 
 
-def diff(left: Counter, right: Counter, limit: int = 5) -> str:
+def diff(left: list, right: list, limit: int = 5) -> str:
+    left, right = Counter(left), Counter(right)
     a, b = left - right, right - left
     out = [f"only in spark: {sum(a.values())}, only in reference: {sum(b.values())}"]
     out += [f"  spark: {r}" for r in list(a)[:limit]]
