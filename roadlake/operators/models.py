@@ -137,8 +137,9 @@ def incident_type_classifier(reports: DataFrame, vehicle: DataFrame, weather: Da
         StringIndexer(inputCol="condition", outputCol="condition_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["condition_idx"], outputCols=["condition_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC_FEATURES + ["condition_vec"], outputCol="features"),
-        RandomForestClassifier(numTrees=40, maxDepth=6, seed=seed, labelCol="label", featuresCol="features"),
+        RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed, labelCol="label", featuresCol="features"),
     ])
+    data = data.cache()
     train, test = data.filter(~F.col("__test")), data.filter(F.col("__test"))
     model = pipeline.fit(train)
     labels = model.stages[0].labels
@@ -150,13 +151,17 @@ def incident_type_classifier(reports: DataFrame, vehicle: DataFrame, weather: Da
     per_pred = pred.groupBy(F.col("predicted").alias("type")).agg(F.count("*").alias("predicted"))
     accuracy = pred.select(F.avg((F.col("predicted") == F.col("type")).cast("double"))).scalar()
     out = per_true.join(per_pred, "type", "full").fillna(0, subset=["test_reports", "correct", "predicted"])
-    return out.select(
+    result = out.select(
         "type", F.col("test_reports").cast("bigint"), F.col("predicted").cast("bigint"),
         F.col("correct").cast("bigint"),
         F.try_divide(F.col("correct").cast("double"), F.col("test_reports")).alias("recall"),
         F.try_divide(F.col("correct").cast("double"), F.col("predicted")).alias("precision"),
         accuracy.alias("accuracy"),
     )
+    # The report has one row per type; materialise it so the cached training set can be released.
+    rows = result.collect()
+    data.unpersist()
+    return reports.sparkSession.createDataFrame(rows, result.schema)
 
 
 # --- time to target -------------------------------------------------------------------------
@@ -193,17 +198,22 @@ def eta_to_target(journeys: DataFrame, steps: DataFrame, test_percent: int = 20,
     Journeys, not steps, are held out, so no journey is in both sets.
     """
     rows = eta_training_rows(journeys, steps).withColumn("__test", held_out(F.col("journey_id"), test_percent))
-    data = VectorAssembler(inputCols=ETA_FEATURES, outputCol="features").transform(rows)
+    data = VectorAssembler(inputCols=ETA_FEATURES, outputCol="features").transform(rows).select(
+        "features", "label", "__test").cache()
     train, test = data.filter(~F.col("__test")), data.filter(F.col("__test"))
-    model = GBTRegressor(maxIter=40, maxDepth=5, seed=seed, labelCol="label", featuresCol="features").fit(train)
+    model = GBTRegressor(maxIter=20, maxDepth=5, seed=seed, labelCol="label", featuresCol="features").fit(train)
     pred = model.transform(test)
     mean_label = train.select(F.avg("label")).scalar()
     scored = pred.withColumn("baseline", mean_label)
     err = F.col("prediction") - F.col("label")
     base_err = F.col("baseline") - F.col("label")
-    return scored.agg(
+    result = scored.agg(
         F.count("*").alias("test_steps"),
         F.sqrt(F.avg(err * err)).alias("rmse_seconds"),
         F.avg(F.abs(err)).alias("mae_seconds"),
         F.sqrt(F.avg(base_err * base_err)).alias("baseline_rmse_seconds"),
     )
+    # One summary row; materialise it so the cached training set can be released.
+    rows = result.collect()
+    data.unpersist()
+    return journeys.sparkSession.createDataFrame(rows, result.schema)
