@@ -8,7 +8,12 @@ order and the table comes out the same:
 * the latest report (greatest timestamp, ties to the greatest id) among
   those with a status, else among all reports;
 * the first and last report times;
-* the set of report ids (so a replayed report is not counted twice).
+* the number of distinct reports.
+
+Replays are recognised by a second table of seen report ids, keyed by report
+id: a batch is first anti-joined with it on a shuffle keyed by report id, so
+the state never collects an incident's ids in one place, however many reports
+one incident has.
 """
 
 from __future__ import annotations
@@ -33,7 +38,7 @@ STATE_SCHEMA = T.StructType([
     ])),
     T.StructField("first_reported", T.TimestampType()),
     T.StructField("last_reported", T.TimestampType()),
-    T.StructField("report_ids", T.ArrayType(T.StringType())),
+    T.StructField("reports", T.LongType()),
 ])
 
 
@@ -43,34 +48,45 @@ def canonical_reports(reports: DataFrame) -> DataFrame:
         .withColumn("status", incident_status(F.col("status")))
 
 
-def _summaries(reports: DataFrame) -> DataFrame:
-    """Per-incident state of a batch of reports."""
-    r = canonical_reports(reports).filter(F.col("incidentId").isNotNull())
+def _summaries(fresh: DataFrame) -> DataFrame:
+    """Per-incident state of reports not merged before (one row per report id)."""
     latest = F.struct(F.col("status").isNotNull().alias("has_status"), "timestamp", "id", "deviceId", "type", "status")
-    return r.groupBy("incidentId").agg(
+    return fresh.groupBy("incidentId").agg(
         F.max(latest).alias("latest"),
         F.min("timestamp").alias("first_reported"),
         F.max("timestamp").alias("last_reported"),
-        F.collect_set("id").alias("report_ids"),
+        F.count("id").alias("reports"),
     )
 
 
-def merge_incident_state(state: DataFrame | None, reports: DataFrame) -> DataFrame:
+def incident_state(reports: DataFrame) -> DataFrame:
+    """The incident state table built from one batch of reports."""
+    return _summaries(canonical_reports(reports).filter(F.col("incidentId").isNotNull()))
+
+
+def merge_incident_state(state: DataFrame | None, seen_ids: DataFrame | None,
+                         reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert a batch of reports into the incident state table (keyed by incidentId).
 
-    Merging is associative, commutative and idempotent: replaying a batch or
+    Returns the new state and the report ids to add to the seen-ids table.
+    Reports whose id was merged before are skipped, so replaying a batch or
     changing the batch boundaries gives the same table.
     """
-    batch = _summaries(reports)
+    fresh = canonical_reports(reports).filter(F.col("incidentId").isNotNull())
+    if seen_ids is not None:
+        fresh = fresh.join(seen_ids.select("id").filter(F.col("id").isNotNull()), "id", "left_anti")
+    batch = _summaries(fresh)
+    added = fresh.select("id", "incidentId")
     if state is None:
-        return batch
+        return batch, added
     both = state.select(*STATE_SCHEMA.fieldNames()).unionByName(batch)
-    return both.groupBy("incidentId").agg(
+    merged = both.groupBy("incidentId").agg(
         F.max("latest").alias("latest"),
         F.min("first_reported").alias("first_reported"),
         F.max("last_reported").alias("last_reported"),
-        F.array_distinct(F.flatten(F.collect_list("report_ids"))).alias("report_ids"),
+        F.sum("reports").alias("reports"),
     )
+    return merged, added
 
 
 def incident_latest_status(state: DataFrame) -> DataFrame:
@@ -81,7 +97,7 @@ def incident_latest_status(state: DataFrame) -> DataFrame:
         F.col("latest.type").alias("type"),
         F.col("latest.status").alias("status"),
         "first_reported", "last_reported",
-        F.size("report_ids").cast("bigint").alias("reports"),
+        F.col("reports").cast("bigint").alias("reports"),
     )
 
 

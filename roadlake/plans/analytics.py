@@ -111,14 +111,12 @@ def vehicle_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per incident, merged from its reports."""
-    state = inc.merge_incident_state(None, read_feed(spark, folder, "emergency"))
-    return inc.incident_latest_status(state)
+    return inc.incident_latest_status(inc.incident_state(read_feed(spark, folder, "emergency")))
 
 
 def active_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents still open at the end of the data."""
-    state = inc.merge_incident_state(None, read_feed(spark, folder, "emergency"))
-    return inc.active_incidents(state)
+    return inc.active_incidents(inc.incident_state(read_feed(spark, folder, "emergency")))
 
 
 def incident_counts_daily(spark: SparkSession, folder: str) -> DataFrame:

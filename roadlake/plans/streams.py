@@ -172,14 +172,21 @@ def sliding_weather_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_volume_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages and distinct vehicles per topic and event-time minute, over all five streams."""
+    """Messages and distinct vehicles per topic and event-time minute, over all five streams.
+
+    The stream keeps one counter per (topic, minute, device), never a set of
+    devices per minute; the final result folds the changed counters into one
+    row per topic and minute.
+    """
     root = new_run_folder(spark, "topic-volume")
     raw = message_transport(folder).read_stream(spark)
     d = decode_core(raw, keep=("topic",)).filter(F.col("timestamp").isNotNull())
-    agg = d.groupBy("topic", utc_truncate(F.col("timestamp"), 60).alias("minute")).agg(
-        F.count("*").alias("messages"), F.size(F.collect_set("deviceId")).cast("bigint").alias("devices"))
-    watch({"agg": st.run_to_changelog(agg, f"{root}/table", f"{root}/checkpoint")})
-    return st.latest_rows(spark, f"{root}/table", ["topic", "minute"])
+    counters = d.groupBy("topic", utc_truncate(F.col("timestamp"), 60).alias("minute"), "deviceId") \
+        .agg(F.count("*").alias("messages"))
+    watch({"agg": st.run_to_changelog(counters, f"{root}/table", f"{root}/checkpoint")})
+    current = st.latest_rows(spark, f"{root}/table", ["topic", "minute", "deviceId"])
+    return current.groupBy("topic", "minute").agg(F.sum("messages").alias("messages"),
+                                                  F.count("deviceId").alias("devices"))
 
 
 def streaming_device_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +293,9 @@ def device_latest_state(spark: SparkSession, folder: str) -> DataFrame:
 def incident_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Incident reports upserted into the incident state table; its current rows."""
     root = new_run_folder(spark, "incident-state")
-    inc.merge_incident_state(None, read_feed(spark, folder, "emergency")).write.parquet(f"{root}/state")
+    state, seen = inc.merge_incident_state(None, None, read_feed(spark, folder, "emergency"))
+    state.write.parquet(f"{root}/state")
+    seen.write.parquet(f"{root}/seen_report_ids")
     return inc.incident_latest_status(spark.read.parquet(f"{root}/state"))
 
 
