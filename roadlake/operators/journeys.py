@@ -6,17 +6,22 @@ step, so the first step is already one step from the start.  Degrees are added
 plainly, with no geodesic correction; a NULL step counts as zero.
 
 Running sums are window frames, which streams do not support, so these
-operators are batch only.  A journey is one trip (tens to a few hundred steps),
-so the window partition per journey stays small even for the busiest device.
+operators are batch only.  Sums run inside blocks of ``STEP_BLOCK`` steps of one
+journey and carry the totals of earlier blocks, and the first arrival is found
+by an aggregation, so even an extremely long journey is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.geo import DEFAULT_HEADING, DEFAULT_TARGET, arrived_at, latitude, longitude
 from roadlake.operators.cleaning import clean_feed
+from roadlake.operators.sequence import running_sums
+
+# Steps per block of a journey's running sums.
+STEP_BLOCK = 1024
 
 
 def _require_batch(df: DataFrame, what: str) -> None:
@@ -24,37 +29,43 @@ def _require_batch(df: DataFrame, what: str) -> None:
         raise ValueError(f"{what} uses running window frames and needs a batch DataFrame, not a stream")
 
 
-def _running(by: str | list[str], order: str | list[str]) -> Window:
-    by = [by] if isinstance(by, str) else list(by)
-    order = [order] if isinstance(order, str) else list(order)
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _keys(cols: str | list[str]) -> list[str]:
+    return [cols] if isinstance(cols, str) else list(cols)
+
+
+def _block(order: str | list[str], block: int | None) -> Column:
+    first = F.col(_keys(order)[0])
+    return F.floor(first / F.lit(block)) if block else F.lit(0)
 
 
 def with_accumulated_time(df: DataFrame, start: str, step: str, by: str | list[str], order: str | list[str],
-                          name: str = "timestamp") -> DataFrame:
+                          name: str = "timestamp", block: int | None = STEP_BLOCK) -> DataFrame:
     """Event time rebuilt as ``start`` plus the running sum of ``step`` seconds (current row included).
 
-    ``order`` must be unique within ``by``; a NULL step counts as zero.
+    ``order`` must be unique within ``by``; a NULL step counts as zero.  With
+    ``block``, the first order column must be a number and the sums run in
+    blocks of that many values of it.
     """
     _require_batch(df, "with_accumulated_time")
-    elapsed = F.sum(F.coalesce(F.col(step), F.lit(0)).cast("bigint")).over(_running(by, order))
-    return df.withColumn(name, F.timestamp_add("SECOND", elapsed, F.col(start)))
+    out = running_sums(df, _keys(by), [F.col(c) for c in _keys(order)], _block(order, block),
+                       {"__elapsed": F.col(step).cast("bigint")})
+    return out.withColumn(name, F.timestamp_add("SECOND", F.col("__elapsed"), F.col(start))).drop("__elapsed")
 
 
 def with_accumulated_position(df: DataFrame, origin: tuple[str, str], delta: tuple[str, str],
                               by: str | list[str], order: str | list[str],
-                              names: tuple[str, str] = ("latitude", "longitude")) -> DataFrame:
+                              names: tuple[str, str] = ("latitude", "longitude"),
+                              block: int | None = STEP_BLOCK) -> DataFrame:
     """Dead reckoning: ``origin`` plus the running sum of displacements per axis (current row included).
 
     Degrees are added plainly, without geodesic correction; a NULL displacement
     counts as zero.
     """
     _require_batch(df, "with_accumulated_position")
-    w = _running(by, order)
-    out = df
-    for o, d, n in zip(origin, delta, names):
-        out = out.withColumn(n, F.col(o) + F.sum(F.coalesce(F.col(d), F.lit(0.0))).over(w))
-    return out
+    out = running_sums(df, _keys(by), [F.col(c) for c in _keys(order)], _block(order, block),
+                       {"__d0": F.col(delta[0]).cast("double"), "__d1": F.col(delta[1]).cast("double")})
+    return out.withColumn(names[0], F.col(origin[0]) + F.col("__d0")) \
+        .withColumn(names[1], F.col(origin[1]) + F.col("__d1")).drop("__d0", "__d1")
 
 
 def replay_steps(journeys: DataFrame, steps: DataFrame) -> DataFrame:
@@ -98,9 +109,9 @@ def replay_journeys(journeys: DataFrame, steps: DataFrame) -> DataFrame:
     target quadrant again; a journey that never arrives keeps every step.
     """
     track = _with_arrival(replay_steps(journeys, steps))
-    w = Window.partitionBy("journey_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    track = track.withColumn("__reached", F.max(F.col("arrived").cast("int")).over(w))
-    return track.filter(F.col("__reached") == 0).select("journey_id", "seq", "timestamp", "latitude", "longitude")
+    first = track.filter("arrived").groupBy("journey_id").agg(F.min("seq").alias("__first"))
+    kept = track.join(first, "journey_id", "left").filter(F.col("__first").isNull() | (F.col("seq") < F.col("__first")))
+    return kept.select("journey_id", "seq", "timestamp", "latitude", "longitude")
 
 
 def journey_summary(journeys: DataFrame, steps: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,8 @@ def compact_feed(spark: SparkSession, path: str, target_file_bytes: int = 128 *
     complete is the old folder moved aside (to ``<path>.replaced-<id>``, left
     for the caller to remove) and the new one moved into place.  Every row is
     kept, repeats and all-NULL rows included.  Returns the path of the old
-    files.  ``target_file_bytes`` bounds output file size through
-    ``maxRecordsPerFile`` estimated from the input's average row size.
+    files.  The number of output files is the input size over
+    ``target_file_bytes``.
     """
     src = spark.read.parquet(path)
     out = src.withColumn("event_date", utc_date(F.col("timestamp")))
@@ -35,11 +36,10 @@ def compact_feed(spark: SparkSession, path: str, target_file_bytes: int = 128 *
     replaced = f"{path.rstrip('/')}.replaced-{tag}"
     fs, _, jvm = _fs(spark, path)
     size = fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(path)).getLength()
-    rows = max(src.count(), 1)
-    per_file = max(int(target_file_bytes / max(size / rows, 1)), 1)
-    # Cluster rows of one date together so each date gets few, large files.
-    out.repartitionByRange("event_date").write.option("maxRecordsPerFile", per_file) \
-        .partitionBy("event_date").parquet(staging)
+    files = max(int(math.ceil(size / target_file_bytes)), 1)
+    # Range over (date, id): each output partition holds a slice of one date, and
+    # a large date is split over many tasks instead of landing in one.
+    out.repartitionByRange(files, "event_date", "id").write.partitionBy("event_date").parquet(staging)
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(replaced)):
         raise RuntimeError(f"could not move {path} aside")
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(path)):

@@ -13,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.geo import has_position, haversine_km, latitude, longitude
@@ -21,6 +21,7 @@ from roadlake.functions.text import incident_type, is_real_incident, weather_con
 from roadlake.functions.time import seconds_between
 from roadlake.operators.cleaning import clean_feed
 from roadlake.operators.journeys import _with_arrival, replay_steps
+from roadlake.operators.sequence import with_previous
 from roadlake.operators.ticks import feed_ticks
 
 REGRESSORS = ["temperature", "precipitation", "windSpeed", "humidity"]
@@ -169,12 +170,11 @@ def incident_type_classifier(reports: DataFrame, vehicle: DataFrame, weather: Da
 def eta_training_rows(journeys: DataFrame, steps: DataFrame) -> DataFrame:
     """Replayed steps before arrival of journeys that arrived, with features and seconds to go."""
     track = _with_arrival(replay_steps(journeys, steps))
-    w = Window.partitionBy("journey_id").orderBy("seq")
     arrival = track.filter("arrived").groupBy("journey_id").agg(F.min_by("timestamp", "seq").alias("arrival_time"),
                                                                 F.min("seq").alias("arrival_seq"))
     t = track.join(arrival, "journey_id").filter(F.col("seq") < F.col("arrival_seq"))
-    prev_lat, prev_lon = F.lag("latitude").over(w), F.lag("longitude").over(w)
-    prev_ts = F.lag("timestamp").over(w)
+    t = with_previous(t, "journey_id", ["latitude", "longitude", "timestamp"], tiebreak=["seq"])
+    prev_lat, prev_lon, prev_ts = F.col("prev_latitude"), F.col("prev_longitude"), F.col("prev_timestamp")
     step_km = haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude"))
     step_s = seconds_between(F.col("timestamp"), prev_ts)
     return t.select(

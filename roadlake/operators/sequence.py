@@ -112,3 +112,32 @@ def prefix_max_before(
     out = d.join(carry, on=[*keys, "__b"], how="left")
     return out.withColumn(name, F.greatest(F.col("__within"), F.col("__carry"))) \
         .drop("__b", "__v", "__within", "__carry")
+
+
+def running_sums(
+    df: DataFrame,
+    key: str | list[str],
+    order: list[Column],
+    bucket: Column,
+    values: dict[str, Column],
+) -> DataFrame:
+    """Add one column per entry of ``values``: its running sum up to and including each row.
+
+    Rows run in ``order`` within ``key``; ``bucket`` must not decrease along
+    that order (for example ``floor(seq / 1024)``).  Sums are taken inside
+    (key, bucket) partitions and the totals of earlier buckets are added from
+    a per-bucket summary, so one long sequence is spread over many tasks.
+    NULL values count as zero.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    d = df.withColumn("__b", bucket)
+    w = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    for name, v in values.items():
+        d = d.withColumn(f"__in_{name}", F.sum(F.coalesce(v, F.lit(0))).over(w))
+    totals = d.groupBy(*keys, "__b").agg(*[F.sum(F.coalesce(v, F.lit(0))).alias(f"__t_{n}") for n, v in values.items()])
+    wb = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, "__b", *[F.sum(f"__t_{n}").over(wb).alias(f"__c_{n}") for n in values])
+    out = d.join(carry, on=[*keys, "__b"], how="left")
+    for name in values:
+        out = out.withColumn(name, F.col(f"__in_{name}") + F.coalesce(F.col(f"__c_{name}"), F.lit(0)))
+    return out.drop("__b", *[f"__in_{n}" for n in values], *[f"__c_{n}" for n in values])

@@ -18,7 +18,7 @@ and in checkpoints rather than in executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,10 +50,16 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Current content of a changelog table: the row of the highest batch per key."""
+    """Current content of a changelog table: the row of the highest batch per key.
+
+    An aggregation (combined on the map side) rather than a window, so a key
+    changed in every micro-batch of a long-running stream costs one partial row
+    per task.
+    """
     df = spark.read.parquet(table)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn", "batch_id")
+    values = [c for c in df.columns if c not in keys and c != "batch_id"]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))
+    return latest.select(*keys, *[F.col("__v").getField(c).alias(c) for c in values])
 
 
 def run_to_changelog(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
@@ -98,9 +104,7 @@ def route_late_batch(batch: DataFrame, batch_id: int, root: str, topics: dict[st
     if batch_id > 0:
         try:
             hist = spark.read.parquet(state_path).filter(F.col("batch_id") < batch_id)
-            w = Window.partitionBy("topic").orderBy(F.col("batch_id").desc())
-            prev = hist.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1") \
-                .select("topic", F.col("max_event_time").alias("__prev"))
+            prev = hist.groupBy("topic").agg(F.max_by("max_event_time", "batch_id").alias("__prev"))
         except Exception:
             prev = None
     d = decode_core(batch, keep=("topic", "partition", "offset", "value",

@@ -70,6 +70,28 @@ def test_replay_matches_a_plain_loop(spark, sf001):
     assert n == len(got)
 
 
+@pytest.mark.parametrize("block", [None, 7])
+def test_running_sums_in_blocks_equal_one_window(spark, sf001, block):
+    from pyspark.sql import Window
+    from roadlake.operators.journeys import with_accumulated_position, with_accumulated_time
+
+    steps = read_table(spark, sf001, "journey_steps").dropDuplicates(["journey_id", "seq"]) \
+        .withColumn("start", F.to_timestamp(F.lit("2026-03-01 00:00:00"))) \
+        .withColumn("lat0", F.lit(50.0)).withColumn("lon0", F.lit(-1.0))
+    got = with_accumulated_position(with_accumulated_time(steps, "start", "step_seconds", "journey_id", "seq",
+                                                          block=block),
+                                    ("lat0", "lon0"), ("dlat", "dlon"), "journey_id", "seq", block=block)
+    w = Window.partitionBy("journey_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = steps.select("journey_id", "seq",
+                        F.sum(F.coalesce("step_seconds", F.lit(0))).over(w).alias("s"),
+                        (F.lit(50.0) + F.sum(F.coalesce("dlat", F.lit(0.0))).over(w)).alias("lat"))
+    g = {(r.journey_id, r.seq): (r.timestamp, r.latitude) for r in got.collect()}
+    for r in want.collect():
+        ts, lat = g[(r.journey_id, r.seq)]
+        assert ts == dt.datetime(2026, 3, 1) + dt.timedelta(seconds=r.s)
+        assert lat == pytest.approx(r.lat, abs=1e-9)
+
+
 def test_replayed_tracks_stop_before_first_arrival(spark, sf001):
     journeys = read_table(spark, sf001, "journeys")
     steps = read_table(spark, sf001, "journey_steps")
