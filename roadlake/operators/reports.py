@@ -18,7 +18,9 @@ from roadlake.operators.cleaning import clean_feed
 
 def camera_hourly_counts(snapshots: DataFrame) -> DataFrame:
     """Passages (distinct snapshot ids) and distinct vehicles per camera and UTC hour."""
-    s = clean_feed(snapshots).filter(F.col("cameraId").isNotNull())
+    # Copies share an id and all values, so the camera filter can run before
+    # de-duplication, where it reaches the Parquet scan.
+    s = clean_feed(snapshots.filter(F.col("cameraId").isNotNull()))
     return s.groupBy("cameraId", utc_truncate(F.col("timestamp"), 3600).alias("hour")).agg(
         F.count("id").alias("passages"), F.countDistinct("deviceId").alias("vehicles"))
 
@@ -37,7 +39,7 @@ def top_n(df: DataFrame, n: int, order: list) -> DataFrame:
 
 def busiest_cameras(snapshots: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` cameras with the most passages; ties by cameraId (binary order)."""
-    s = clean_feed(snapshots).filter(F.col("cameraId").isNotNull())
+    s = clean_feed(snapshots.filter(F.col("cameraId").isNotNull()))
     per = s.groupBy("cameraId").agg(F.count("id").alias("passages"), F.countDistinct("deviceId").alias("vehicles"))
     ranked = top_n(per, n, [F.col("passages").desc(), F.col("cameraId").asc()])
     return ranked.select("rank", "cameraId", "passages", "vehicles")
@@ -45,7 +47,7 @@ def busiest_cameras(snapshots: DataFrame, n: int = 10) -> DataFrame:
 
 def top_speed_devices(readings: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` devices with the highest speed, with when they first reached it."""
-    r = clean_feed(readings).filter(F.col("speed").isNotNull())
+    r = clean_feed(readings.filter(F.col("speed").isNotNull()))
     per = r.groupBy("deviceId").agg(F.max(F.struct(F.col("speed"), (-F.unix_micros("timestamp")).alias("t"))).alias("m"))
     per = per.select("deviceId", F.col("m.speed").alias("max_speed"),
                      F.timestamp_micros(-F.col("m.t")).alias("first_at"))

@@ -111,7 +111,7 @@ def route_late_batch(batch: DataFrame, batch_id: int, root: str, topics: dict[st
                                  F.col("timestamp").alias("broker_ts"))).cache()
     try:
         flagged = prefix_max_before(d, "topic", [F.col("broker_ts"), F.col("partition"), F.col("offset")],
-                                    F.col("timestamp"), "__before", ts_col="broker_ts", bucket_seconds=60)
+                                    F.col("timestamp"), "__before", ts_col="broker_ts", bucket_seconds=10)
         if prev is not None:
             flagged = flagged.join(F.broadcast(prev), "topic", "left") \
                 .withColumn("__before", F.greatest("__before", "__prev")).drop("__prev")
