@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 EARTH_RADIUS_KM = 6371.0
 
-# Destination of the original route (Birmingham) and the heading from its start.
+# Default destination (Birmingham city centre) and the heading to it from London.
 DEFAULT_TARGET = (52.4862, -1.8904)
 DEFAULT_HEADING = "NW"
 

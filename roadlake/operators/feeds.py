@@ -6,7 +6,7 @@ adding a sixth feed needs no new code path.  Two schema profiles exist:
 * ``typed`` (default) loses no data: ``fuelType`` and ``vehicleType`` are read
   under the names the senders use, ``weatherCondition`` is text and
   ``location`` is ``ARRAY<DOUBLE>``;
-* ``declared`` reproduces the original ingest job's tables: ``FuelType`` and
+* ``declared`` reproduces tables of the legacy ingest schemas: ``FuelType`` and
   ``VehicleType`` (so NULL unless a sender used those keys), an INT
   ``weatherCondition`` and ``location`` kept as JSON text.
 """

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from roadlake.functions.text import incident_status, incident_type, is_real_incident
 from roadlake.functions.time import seconds_between, utc_date
 from roadlake.operators.cleaning import clean_feed
+from roadlake.operators.sequence import with_previous
 
 STATE_SCHEMA = T.StructType([
     T.StructField("incidentId", T.StringType()),
@@ -130,3 +131,19 @@ def incident_resolution_time(reports: DataFrame) -> DataFrame:
         "incidentId", F.col("__open.deviceId").alias("deviceId"), F.col("__open.timestamp").alias("opened"),
         "resolved", (seconds_between(F.col("resolved"), F.col("__open.timestamp")) / 60.0).alias("minutes_to_resolve"),
     )
+
+
+def incident_reopen_counts(reports: DataFrame) -> DataFrame:
+    """Per incident: reports with a status, and how often it went back from Resolved to Active.
+
+    Reports run in (timestamp, id) order within an incident; each Active report
+    directly after a Resolved one counts as a reopening.  The previous report is
+    found with the bucketed ordered scan, so one incident with very many
+    reports is still spread over many tasks.
+    """
+    r = canonical_reports(reports).filter(F.col("incidentId").isNotNull() & F.col("status").isNotNull()) \
+        .select("id", "incidentId", "timestamp", "status")
+    p = with_previous(r, "incidentId", ["status"])
+    reopened = (F.col("prev_status") == "Resolved") & (F.col("status") == "Active")
+    return p.groupBy("incidentId").agg(F.count("*").alias("reports"),
+                                       F.count(F.when(reopened, 1)).alias("reopened"))

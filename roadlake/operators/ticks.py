@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.geo import has_position, latitude, longitude
 from roadlake.functions.text import is_real_incident
+from roadlake.functions.time import utc_date
 from roadlake.operators.cleaning import clean_feed
 from roadlake.operators.feeds import FEED_ORDER
 
@@ -131,3 +132,18 @@ def incident_with_snapshot(reports: DataFrame, snapshots: DataFrame) -> DataFram
     j = inc.join(cam, ["deviceId", "timestamp"], "left")
     return j.select("id", "incidentId", "type", "deviceId", "timestamp",
                     F.col("__c.id").alias("snapshot_id"), F.col("__c.cameraId").alias("cameraId"))
+
+
+def device_daily_coverage(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Per device and UTC day: ticks seen in any feed and the share of them each feed delivered.
+
+    A sensor or uplink outage shows as one feed's share dropping while the
+    others stay near 1.  Built from one union and two aggregations.
+    """
+    names = [n for n in FEED_ORDER if n in feeds]
+    t = feed_ticks(feeds, {n: ["id"] for n in names})
+    per_day = t.groupBy("deviceId", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count("*").alias("ticks"),
+        *[F.count(F.when(_present(n), 1)).alias(f"__{n}") for n in names])
+    return per_day.select("deviceId", "day", "ticks",
+                          *[(F.col(f"__{n}") / F.col("ticks")).alias(f"{n}_share") for n in names])

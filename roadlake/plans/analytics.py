@@ -90,6 +90,11 @@ def weather_at_incident(spark: SparkSession, folder: str) -> DataFrame:
     return tr.weather_at_incident(read_feed(spark, folder, "emergency"), read_feed(spark, folder, "weather"))
 
 
+def device_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle and day: ticks seen and the share each feed delivered."""
+    return tk.device_daily_coverage(read_feeds(spark, folder))
+
+
 # --- sequences --------------------------------------------------------------------
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +124,11 @@ def active_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return inc.active_incidents(inc.incident_state(read_feed(spark, folder, "emergency")))
 
 
+def incident_reopen_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incident: status reports and how often it was reopened after being resolved."""
+    return inc.incident_reopen_counts(read_feed(spark, folder, "emergency"))
+
+
 def incident_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Reports and distinct incidents per day, type and status."""
     return inc.incident_counts_daily(read_feed(spark, folder, "emergency"))

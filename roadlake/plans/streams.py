@@ -43,7 +43,7 @@ def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_declared_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest with the original job's declared schemas; returns the columns that differ."""
+    """Ingest with the legacy declared schemas; returns the columns where the profiles differ."""
     config = IngestConfig(root=new_run_folder(spark, "ingest-declared"), profile="declared")
     run_ingest(spark, config, message_transport(folder))
     types = {"id": "string", "location": "string", "FuelType": "string", "VehicleType": "string",

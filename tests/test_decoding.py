@@ -78,7 +78,7 @@ def test_session_time_zone_does_not_change_decoded_instants(spark):
     assert micros == int(dt.datetime(2024, 1, 1, 8, 0, 30, tzinfo=UTC).timestamp()) * 1_000_000
 
 
-# One hand-written message per feed, as the original producer would send it (made-up values).
+# One hand-written message per feed, shaped as a vehicle gateway sends it (made-up values).
 SENT = {
     "vehicle": {"id": "v1", "deviceId": "Vehicle-1", "timestamp": "2024-08-09T10:39:07.123456",
                 "location": [51.5074, -0.1278], "speed": 25.5, "direction": "North-East", "make": "BMW",
