@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.config import IngestConfig, default_topics
-from roadlake.functions.geo import has_position
 from roadlake.functions.text import incident_type, is_real_incident
 from roadlake.functions.time import utc_truncate
 from roadlake.operators import incidents as inc
