@@ -4,7 +4,9 @@ The folder's message log stands in for the broker: it is read as a file
 stream (``FileTransport``), so the same code runs against Kafka by passing a
 ``KafkaTransport``.  Every run writes its tables and checkpoints to a fresh
 folder under the session's ``spark.checkpoint.dir`` and returns the stored
-tables read back.
+tables read back.  The streaming jobs also take a ``transport`` (Kafka in
+production) and a ``root``: a job started again with the same root resumes
+from its checkpoints, and its result covers everything streamed so far.
 """
 
 from __future__ import annotations
@@ -34,10 +36,10 @@ def message_transport(folder: str) -> FileTransport:
 
 # --- ingest ----------------------------------------------------------------------------
 
-def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_all_feeds(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Stream the five topics into their checkpointed tables; returns the stored rows."""
-    config = IngestConfig(root=new_run_folder(spark, "ingest"))
-    run_ingest(spark, config, message_transport(folder))
+    config = IngestConfig(root=root or new_run_folder(spark, "ingest"))
+    run_ingest(spark, config, transport or message_transport(folder))
     return read_ingested(spark, config)
 
 
@@ -58,11 +60,12 @@ def ingest_declared_profile(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def write_feed(spark: SparkSession, folder: str) -> DataFrame:
+def write_feed(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Append the decoded vehicle stream to root/vehicle_data and read the stored table back."""
-    root = new_run_folder(spark, "write-feed")
+    root = root or new_run_folder(spark, "write-feed")
     topic = default_topics()["vehicle"]
-    stream = decode_feed(message_transport(folder).read_stream(spark, topic), "vehicle", watermark="2 minutes")
+    stream = decode_feed((transport or message_transport(folder)).read_stream(spark, topic), "vehicle",
+                         watermark="2 minutes")
     watch({"vehicle": append_feed(stream, root, topic)})
     return spark.read.schema(FEEDS["vehicle"].typed).parquet(f"{root}/{topic}")
 
@@ -82,11 +85,11 @@ def late_rows_kept(spark: SparkSession, folder: str) -> DataFrame:
     return late_rows(read_messages(spark, folder))
 
 
-def late_rows_routed(spark: SparkSession, folder: str) -> DataFrame:
+def late_rows_routed(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Ingest routing late rows to a separate table; returns every message's route."""
-    root = new_run_folder(spark, "late-routing")
+    root = root or new_run_folder(spark, "late-routing")
     topics = default_topics()
-    stream = message_transport(folder).read_stream(spark)
+    stream = (transport or message_transport(folder)).read_stream(spark)
     q = stream.writeStream.option("checkpointLocation", f"{root}/checkpoints/router") \
         .foreachBatch(lambda df, bid: st.route_late_batch(df, bid, root, topics)).trigger(**AVAILABLE_NOW).start()
     watch({"router": q})
@@ -101,9 +104,9 @@ def late_rows_routed(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Route messages that cannot become records to a quarantine table; returns that table."""
-    root = new_run_folder(spark, "quarantine")
+    root = root or new_run_folder(spark, "quarantine")
     topics = default_topics()
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -115,18 +118,18 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
             st.write_batch(decode_feed(good, feed, topic=topics[feed]), f"{root}/{topics[feed]}", batch_id)
         c.unpersist()
 
-    q = message_transport(folder).read_stream(spark).writeStream \
+    q = (transport or message_transport(folder)).read_stream(spark).writeStream \
         .option("checkpointLocation", f"{root}/checkpoints/router").foreachBatch(route) \
         .trigger(**AVAILABLE_NOW).start()
     watch({"router": q})
     return spark.read.parquet(f"{root}/quarantine").drop("batch_id")
 
 
-def stream_dedup_by_id(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_by_id(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Ingest dropping redelivered copies, one stored row per (topic, record id)."""
-    root = new_run_folder(spark, "dedup-ingest")
+    root = root or new_run_folder(spark, "dedup-ingest")
     topics = default_topics()
-    transport = message_transport(folder)
+    transport = transport or message_transport(folder)
     queries = {}
     for feed in FEED_ORDER:
         raw = transport.read_stream(spark, topics[feed])
@@ -138,17 +141,17 @@ def stream_dedup_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- stateful aggregates ---------------------------------------------------------------
 
-def _vehicle_readings_stream(spark: SparkSession, folder: str, feed: str = "vehicle") -> DataFrame:
+def _vehicle_readings_stream(spark: SparkSession, folder: str, feed: str = "vehicle", transport=None) -> DataFrame:
     topic = default_topics()[feed]
-    raw = message_transport(folder).read_stream(spark, topic)
+    raw = (transport or message_transport(folder)).read_stream(spark, topic)
     d = st.decoded_with_message_id(raw, feed, topic)
     return d.filter(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def speed_by_window(spark: SparkSession, folder: str) -> DataFrame:
+def speed_by_window(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Per vehicle and five-minute window: readings, mean and top speed, from the stream."""
-    root = new_run_folder(spark, "speed-by-window")
-    s = st.dedup_stream(_vehicle_readings_stream(spark, folder))
+    root = root or new_run_folder(spark, "speed-by-window")
+    s = st.dedup_stream(_vehicle_readings_stream(spark, folder, transport=transport))
     agg = s.groupBy("deviceId", F.window("timestamp", "5 minutes").alias("w")).agg(
         F.count("*").alias("readings"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"))
     agg = agg.select("deviceId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -157,10 +160,10 @@ def speed_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return st.latest_rows(spark, f"{root}/table", ["deviceId", "window_start"])
 
 
-def sliding_weather_means(spark: SparkSession, folder: str) -> DataFrame:
+def sliding_weather_means(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Per vehicle, 15-minute weather means sliding every 5 minutes, from the stream."""
-    root = new_run_folder(spark, "sliding-weather")
-    s = st.dedup_stream(_vehicle_readings_stream(spark, folder, "weather"))
+    root = root or new_run_folder(spark, "sliding-weather")
+    s = st.dedup_stream(_vehicle_readings_stream(spark, folder, "weather", transport))
     agg = s.groupBy("deviceId", F.window("timestamp", "15 minutes", "5 minutes").alias("w")).agg(
         F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature"),
         F.avg("airQualityIndex").alias("avg_air_quality"))
@@ -170,15 +173,15 @@ def sliding_weather_means(spark: SparkSession, folder: str) -> DataFrame:
     return st.latest_rows(spark, f"{root}/table", ["deviceId", "window_start"])
 
 
-def topic_volume_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+def topic_volume_per_minute(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Messages and distinct vehicles per topic and event-time minute, over all five streams.
 
     The stream keeps one counter per (topic, minute, device), never a set of
     devices per minute; the final result folds the changed counters into one
     row per topic and minute.
     """
-    root = new_run_folder(spark, "topic-volume")
-    raw = message_transport(folder).read_stream(spark)
+    root = root or new_run_folder(spark, "topic-volume")
+    raw = (transport or message_transport(folder)).read_stream(spark)
     d = decode_core(raw, keep=("topic",)).filter(F.col("timestamp").isNotNull())
     counters = d.groupBy("topic", utc_truncate(F.col("timestamp"), 60).alias("minute"), "deviceId") \
         .agg(F.count("*").alias("messages"))
@@ -188,10 +191,10 @@ def topic_volume_per_minute(spark: SparkSession, folder: str) -> DataFrame:
                                                   F.count("deviceId").alias("devices"))
 
 
-def streaming_device_state(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_device_state(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Each vehicle's latest position and speed, upserted from the stream into a state table."""
-    root = new_run_folder(spark, "device-state")
-    s = _vehicle_readings_stream(spark, folder).drop("__msg")
+    root = root or new_run_folder(spark, "device-state")
+    s = _vehicle_readings_stream(spark, folder, transport=transport).drop("__msg")
     q = s.writeStream.option("checkpointLocation", f"{root}/checkpoint") \
         .foreachBatch(lambda df, bid: st.merge_device_state(df, bid, f"{root}/state")) \
         .trigger(**AVAILABLE_NOW).start()
@@ -199,15 +202,16 @@ def streaming_device_state(spark: SparkSession, folder: str) -> DataFrame:
     return st.current_device_state(spark, f"{root}/state").select("deviceId", "id", "timestamp", "location", "speed")
 
 
-def journey_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def journey_sessions(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Driving sessions cut at ten-minute silences, over the de-duplicated vehicle stream.
 
     The stream lands each reading once (state: seen record ids); sessions are
     then cut over the landed table, so late readings are placed where they
     belong and the result does not depend on batching.
     """
-    root = new_run_folder(spark, "sessions")
-    s = st.dedup_stream(_vehicle_readings_stream(spark, folder)).select("id", "deviceId", "timestamp")
+    root = root or new_run_folder(spark, "sessions")
+    s = st.dedup_stream(_vehicle_readings_stream(spark, folder, transport=transport)) \
+        .select("id", "deviceId", "timestamp")
     q = s.writeStream.format("parquet").option("path", f"{root}/readings") \
         .option("checkpointLocation", f"{root}/checkpoint").trigger(**AVAILABLE_NOW).start()
     watch({"land": q})
@@ -215,17 +219,18 @@ def journey_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions(landed)
 
 
-def stream_tick_join(spark: SparkSession, folder: str, state_horizon: str = "6 hours") -> DataFrame:
+def stream_tick_join(spark: SparkSession, folder: str, transport=None, root: str | None = None,
+                     state_horizon: str = "6 hours") -> DataFrame:
     """Vehicle readings joined with the weather measured at the same tick, stream to stream.
 
     Both sides are de-duplicated and watermarked on event time; because the
     event time is one of the join keys, Spark drops join state once the
     watermark passes it, so state stays bounded by ``state_horizon``.
     """
-    root = new_run_folder(spark, "tick-join")
+    root = root or new_run_folder(spark, "tick-join")
 
     def side(feed: str, cols: list[str]) -> DataFrame:
-        s = _vehicle_readings_stream(spark, folder, feed).filter(F.col("id").isNotNull()) \
+        s = _vehicle_readings_stream(spark, folder, feed, transport).filter(F.col("id").isNotNull()) \
             .withWatermark("timestamp", state_horizon).dropDuplicates(["id", "timestamp"])
         return s.select(*cols)
 
@@ -241,11 +246,11 @@ def stream_tick_join(spark: SparkSession, folder: str, state_horizon: str = "6 h
     return spark.read.schema(j.schema).parquet(f"{root}/pairs")
 
 
-def incident_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def incident_alerts(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """An alert row for every active incident message on the emergency stream, once per id."""
-    root = new_run_folder(spark, "alerts")
+    root = root or new_run_folder(spark, "alerts")
     topic = default_topics()["emergency"]
-    d = decode_feed(message_transport(folder).read_stream(spark, topic), "emergency", topic=topic)
+    d = decode_feed((transport or message_transport(folder)).read_stream(spark, topic), "emergency", topic=topic)
     alerts = d.filter(F.col("id").isNotNull() & is_real_incident(F.col("type"))
                       & (F.lower(F.trim(F.col("status"))) == "active")) \
         .dropDuplicates(["id"]) \
