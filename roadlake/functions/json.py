@@ -67,10 +67,29 @@ def typed_field(parsed: Column, field: T.StructField, time_zone: str) -> Column:
     return raw
 
 
-def decode_columns(text: Column, schema: T.StructType, time_zone: str = "UTC") -> list[Column]:
-    """One typed column per schema field, decoded from JSON text."""
-    parsed = F.from_json(text, wire_schema(schema))
-    return [typed_field(parsed, f, time_zone).cast(f.dataType).alias(f.name) for f in schema.fields]
+def decode_select(
+    df: DataFrame,
+    text: Column,
+    schema: T.StructType,
+    time_zone: str = "UTC",
+    keep: tuple | list = (),
+    keep_raw: bool = False,
+) -> DataFrame:
+    """Select ``keep`` columns, then the fields of ``schema`` decoded from ``text``.
+
+    The payload is parsed once into a struct in its own projection; the typed
+    fields are then read from that struct.  (Inlining ``from_json`` into every
+    field would make the optimizer prune it per field and parse each payload
+    once per field.)  ``keep`` holds column names or named expressions of
+    ``df``; ``keep_raw`` appends ``raw``, the text itself.
+    """
+    kept = [F.col(c) if isinstance(c, str) else c for c in keep]
+    extra = [text.alias("raw")] if keep_raw else []
+    step = df.select(*kept, *extra, F.from_json(text, wire_schema(schema)).alias("__parsed"))
+    kept_names = step.columns[:len(kept)]
+    parsed = F.col("__parsed")
+    fields = [typed_field(parsed, f, time_zone).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return step.select(*[F.col(n) for n in kept_names], *fields, *([F.col("raw")] if keep_raw else []))
 
 
 def decode_json(
@@ -85,13 +104,10 @@ def decode_json(
 
     ``keep`` names message columns (topic, partition, offset, ...) to carry
     through; ``keep_raw`` adds ``raw``, the payload as text.  Case matters in
-    JSON names, so a ``FuelType`` key never fills ``fuelType``.
+    JSON names, so a ``FuelType`` key never fills ``fuelType``.  Each payload
+    is parsed once.
     """
-    text = payload_text(F.col(value_col))
-    cols = [F.col(c) for c in keep] + decode_columns(text, schema, time_zone)
-    if keep_raw:
-        cols.append(text.alias("raw"))
-    return messages.select(*cols)
+    return decode_select(messages, payload_text(F.col(value_col)), schema, time_zone, keep, keep_raw)
 
 
 def encode_json(df: DataFrame, columns: list[str] | None = None, time_zone: str = "UTC") -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from roadlake.config import default_topics
 from roadlake.functions.ids import record_id
-from roadlake.functions.json import decode_columns, encode_json, payload_text
+from roadlake.functions.json import decode_select, encode_json, payload_text
 
 S, D, I, TS = T.StringType(), T.DoubleType(), T.IntegerType(), T.TimestampType()
 LOC = T.ArrayType(T.DoubleType())
@@ -128,11 +128,8 @@ def decode_feed(
     f = FEEDS[feed]
     topic = topic or f.topic
     text = payload_text(F.col("value"))
-    kept = [F.col(c) if isinstance(c, str) else c for c in keep]
-    cols = kept + decode_columns(text, f.schema(profile), time_zone)
-    if keep_raw:
-        cols.append(text.alias("raw"))
-    out = messages.filter(F.col("topic") == F.lit(topic)).select(*cols)
+    out = decode_select(messages.filter(F.col("topic") == F.lit(topic)), text, f.schema(profile), time_zone,
+                        keep, keep_raw)
     if watermark:
         out = out.withWatermark("timestamp", watermark)
     return out
@@ -144,9 +141,7 @@ def decode_core(messages: DataFrame, time_zone: str = "UTC", keep=("topic", "par
     These three fields have the same name and type in every feed, so one pass
     gives what per-topic decoding gives for them.
     """
-    text = payload_text(F.col("value"))
-    kept = [F.col(c) if isinstance(c, str) else c for c in keep]
-    return messages.select(*kept, *decode_columns(text, CORE_SCHEMA, time_zone))
+    return decode_select(messages, payload_text(F.col("value")), CORE_SCHEMA, time_zone, keep)
 
 
 # --- wide observations -> five feeds ---------------------------------------

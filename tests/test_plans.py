@@ -42,3 +42,10 @@ def test_reports_prune_unused_columns(spark, sf0001):
     read_schema = scan.split("ReadSchema: ")[1]
     assert read_schema == "struct<id:string,deviceId:string,cameraId:string,timestamp:timestamp>"
     assert "IsNotNull(cameraId)" in scan
+
+
+@pytest.mark.parametrize("name", ["vehicle_feed", "gps_feed", "traffic_feed", "weather_feed", "emergency_feed",
+                                  "decode_json", "key_payload_mismatch", "late_messages"])
+def test_each_payload_is_parsed_once(spark, sf0001, name):
+    plan = _plan(BATCH_JOBS[name](spark, sf0001))
+    assert plan.count("from_json") == 1, plan
