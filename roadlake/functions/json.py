@@ -77,15 +77,19 @@ def decode_select(
 ) -> DataFrame:
     """Select ``keep`` columns, then the fields of ``schema`` decoded from ``text``.
 
-    The payload is parsed once into a struct in its own projection; the typed
-    fields are then read from that struct.  (Inlining ``from_json`` into every
-    field would make the optimizer prune it per field and parse each payload
-    once per field.)  ``keep`` holds column names or named expressions of
-    ``df``; ``keep_raw`` appends ``raw``, the text itself.
+    The payload is parsed once into a struct and the typed fields are read from
+    that struct.  Inlining ``from_json`` into every field would make the
+    optimizer prune it per field and parse each payload once per field, and a
+    later filter on a decoded field would be pushed below a plain projection
+    and parse again; the struct therefore comes out of a one-row generator
+    (``inline``), which neither rule looks through.  ``keep`` holds column
+    names or named expressions of ``df``; ``keep_raw`` appends ``raw``, the
+    text itself.
     """
     kept = [F.col(c) if isinstance(c, str) else c for c in keep]
     extra = [text.alias("raw")] if keep_raw else []
-    step = df.select(*kept, *extra, F.from_json(text, wire_schema(schema)).alias("__parsed"))
+    parsed_once = F.inline(F.array(F.struct(F.from_json(text, wire_schema(schema)).alias("__parsed"))))
+    step = df.select(*kept, *extra, parsed_once)
     kept_names = step.columns[:len(kept)]
     parsed = F.col("__parsed")
     fields = [typed_field(parsed, f, time_zone).cast(f.dataType).alias(f.name) for f in schema.fields]
