@@ -47,19 +47,21 @@ def carry_forward(
     d = df.withColumn("__b", bucket).withColumn("__v", value)
     w = Window.partitionBy(*keys, "__b").orderBy(*order_cols)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    d = d.withColumn("__within", F.last("__v", ignorenulls=True).over(frame))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both frames share one sort of each (key, bucket) partition, and the bucket
+    # summary below is read from that same pass, so the input is scanned once.
+    d = d.withColumn("__within", F.last("__v", ignorenulls=True).over(frame)) \
+        .withColumn("__blast", F.last("__v", ignorenulls=True).over(whole))
 
     # Last value of each bucket, then the last value of all earlier buckets.
-    rank = F.struct(*order)
-    pick = F.min_by if reverse else F.max_by
-    summary = d.groupBy(*keys, "__b").agg(pick(F.col("__v"), F.when(F.col("__v").isNotNull(), rank)).alias("__last"))
+    summary = d.groupBy(*keys, "__b").agg(F.first("__blast").alias("__last"))
     wb = Window.partitionBy(*keys).orderBy(F.col("__b").desc() if reverse else F.col("__b").asc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "__b", F.last("__last", ignorenulls=True).over(wb).alias("__carry"))
 
     out = d.join(carry, on=[*keys, "__b"], how="left")
     return out.withColumn(name, F.coalesce(F.col("__within"), F.col("__carry"))) \
-        .drop("__b", "__v", "__within", "__carry")
+        .drop("__b", "__v", "__within", "__blast", "__carry")
 
 
 def with_previous(
@@ -104,14 +106,16 @@ def prefix_max_before(
     """
     keys = [key] if isinstance(key, str) else list(key)
     d = df.withColumn("__b", time_bucket(F.col(ts_col), bucket_seconds)).withColumn("__v", value)
-    w = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("__within", F.max("__v").over(w))
-    summary = d.groupBy(*keys, "__b").agg(F.max("__v").alias("__bmax"))
+    w = Window.partitionBy(*keys, "__b").orderBy(*order)
+    d = d.withColumn("__within", F.max("__v").over(w.rowsBetween(Window.unboundedPreceding, -1))) \
+        .withColumn("__ball", F.max("__v").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    # The bucket maximum comes from the same sorted pass, so the input is scanned once.
+    summary = d.groupBy(*keys, "__b").agg(F.first("__ball").alias("__bmax"))
     wb = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "__b", F.max("__bmax").over(wb).alias("__carry"))
     out = d.join(carry, on=[*keys, "__b"], how="left")
     return out.withColumn(name, F.greatest(F.col("__within"), F.col("__carry"))) \
-        .drop("__b", "__v", "__within", "__carry")
+        .drop("__b", "__v", "__within", "__ball", "__carry")
 
 
 def running_sums(
