@@ -44,6 +44,26 @@ def _batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
+def earlier_batches(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """True when ``table`` holds a folder of a batch before ``batch_id``.
+
+    State is looked up explicitly rather than by catching read errors, so a
+    storage failure fails the micro-batch (and Spark retries it from the
+    checkpoint) instead of being mistaken for a missing state.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return False
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            if int(name.split("=", 1)[1]) < batch_id:
+                return True
+    return False
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder, replacing it on a replay."""
     df.write.mode("overwrite").parquet(_batch_path(table, batch_id))
@@ -101,12 +121,10 @@ def route_late_batch(batch: DataFrame, batch_id: int, root: str, topics: dict[st
     spark = batch.sparkSession
     state_path = f"{root}/_state/event_time_max"
     prev = None
-    if batch_id > 0:
-        try:
-            hist = spark.read.parquet(state_path).filter(F.col("batch_id") < batch_id)
-            prev = hist.groupBy("topic").agg(F.max_by("max_event_time", "batch_id").alias("__prev"))
-        except Exception:
-            prev = None
+    if earlier_batches(spark, state_path, batch_id):
+        hist = spark.read.schema("topic string, max_event_time timestamp").parquet(state_path) \
+            .filter(F.col("batch_id") < batch_id)
+        prev = hist.groupBy("topic").agg(F.max_by("max_event_time", "batch_id").alias("__prev"))
     d = decode_core(batch, keep=("topic", "partition", "offset", "value",
                                  F.col("timestamp").alias("broker_ts"))).cache()
     try:
@@ -143,13 +161,11 @@ def merge_device_state(batch: DataFrame, batch_id: int, table: str) -> None:
     """Upsert one micro-batch of vehicle readings into the versioned per-device state table."""
     spark = batch.sparkSession
     state = None
-    if batch_id > 0:
-        try:
-            versions = spark.read.parquet(table).filter(F.col("batch_id") < batch_id)
-            top = versions.agg(F.max("batch_id")).scalar()
-            state = versions.filter(F.col("batch_id") == top).drop("batch_id")
-        except Exception:
-            state = None
+    if earlier_batches(spark, table, batch_id):
+        schema = device_latest_state(batch).schema
+        versions = spark.read.schema(schema).parquet(table).filter(F.col("batch_id") < batch_id)
+        top = versions.agg(F.max("batch_id")).scalar()
+        state = versions.filter(F.col("batch_id") == top).drop("batch_id")
     merged = device_latest_state(batch, state)
     write_batch(merged, table, batch_id)
 
