@@ -148,3 +148,13 @@ def test_tick_join_pairs_equal_batch_join(spark, sf001):
     want = v.alias("v").join(w.alias("w"), ["deviceId", "timestamp"]).select(
         "deviceId", "timestamp", F.col("v.id").alias("vehicle_id"), F.col("w.id").alias("weather_id"))
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_state_lookup_sees_only_earlier_batches(spark):
+    from roadlake.streaming.stateful import earlier_batches, write_batch
+
+    table = f"{new_run_folder(spark, 'test-state-lookup')}/state"
+    assert not earlier_batches(spark, table, 5)
+    write_batch(spark.createDataFrame([("t", 1)], "topic string, n int"), table, 3)
+    assert not earlier_batches(spark, table, 3)
+    assert earlier_batches(spark, table, 4)
