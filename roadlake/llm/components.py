@@ -1,0 +1,40 @@
+"""Connected components of a graph given as edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadlake.llm.storage import stored
+
+
+def _minimum_of_neighbours(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return edges.join(least, "a")
+
+
+def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
+    """Label every vertex of ``edges`` (columns a, b: long) with the smallest vertex it reaches.
+
+    Returns (vertex, component).  Each round hooks every vertex to the smallest
+    neighbour of its neighbours (alternating large-star and small-star steps),
+    so the number of rounds grows with the logarithm of the longest path.  A
+    vertex with very many neighbours is one side of a skewed join that adaptive
+    execution splits.  Rounds are cut off by writing the edges to shared storage.
+    """
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        edges = stored(edges, job)
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before or not now[0]:
+            break
+        before = now
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _minimum_of_neighbours(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.where("a <> b").distinct()
+        small = _minimum_of_neighbours(large)
+        edges = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
+        edges = edges.where("a <> b").distinct()
+    stars = edges.groupBy(F.col("a").alias("vertex")).agg(F.min("b").alias("component"))
+    return stars.union(edges.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct())

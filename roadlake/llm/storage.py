@@ -1,0 +1,14 @@
+"""Writing intermediate tables to the shared folder, so that lost executors cost no recomputation."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from roadlake.session import new_run_folder
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table of its own in the shared working folder and return it read back."""
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
