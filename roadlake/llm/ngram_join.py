@@ -1,14 +1,16 @@
 """Joining near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-1.  N-grams get one global order: rare ones by hash, then the frequent ones.
-2.  Similar sets must share one of their first n-grams in that order, so only
-    those are shuffled.  Documents that share one, directly or through others,
-    form a block; most documents are in none and are done.
+1.  Every set gets band keys: each joins the least of several hash orders of its
+    n-grams.  Sets as similar as asked for share a key with a probability of all
+    but 1e-9, the same order as that of a hash collision; sets that only have a
+    passage in common hardly ever do.
+2.  Documents that share a key, directly or through others, form a block; most
+    documents are in none and are done.
 3.  The sets of each block go into a prefix tree that finds all similar ones.
     A large block is split into parts that meet pairwise, so no task holds more
     than a fixed number of n-grams.
 
-Documents with equal sets count once throughout.  The result is exact.
+Documents with equal sets count once throughout, and similarities are exact.
 """
 
 from __future__ import annotations
@@ -21,66 +23,40 @@ from pyspark.sql import functions as F
 from roadlake.llm.components import connected_components
 from roadlake.llm.hashing import lists_column, mix, ngram_sets, text_slices
 from roadlake.llm.prefix_tree import SimilarSets
+from roadlake.llm.repeats import shared_keys
 from roadlake.llm.storage import stored
 
-# Size of the list of frequent n-grams.  It only orders them; any list gives the same result.
-FREQUENT = 1 << 17
-COUNTED_TOGETHER = 1 << 21
+BAND_ORDERS = 5
+MISSED = 1e-9
 TASK_NGRAMS = 1 << 22
 
 
-def _frequent_ngrams(texts: DataFrame, n: int) -> np.ndarray:
-    """The most frequent n-grams, rarest first: those that repeat within some millions of neighbours, by total count."""
-    def count(batches):
-        waiting, size = [], 0
-        for batch in batches:
-            for _, data, offsets in text_slices(batch.column(1)):
-                waiting += ngram_sets(data, offsets, n)
-                size += sum(map(len, waiting[-len(offsets) + 1:]))
-                if size >= COUNTED_TOGETHER:
-                    yield repeated(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield repeated(waiting)
-
-    def repeated(sets):
-        gram, times = np.unique(np.concatenate(sets), return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(gram[times > 1].view(np.int64)), pa.array(times[times > 1])], ["gram", "times"])
-
-    counts = texts.mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "gram").limit(FREQUENT).select("gram").toArrow()
-    return top["gram"].to_numpy()[::-1].view(np.uint64)
+def band_keys(grams: np.ndarray, bands: int) -> np.ndarray:
+    """Keys of a set of n-gram hashes: each combines the least n-grams of BAND_ORDERS random orders."""
+    orders = mix(np.arange(1, 2 * bands * BAND_ORDERS + 1, dtype=np.uint64))
+    flip, spread = orders[::2], orders[1::2] | np.uint64(1)
+    least = np.full(len(flip), 0xFFFFFFFFFFFFFFFF, np.uint64)
+    for i in range(0, len(grams), 1024):
+        np.minimum(least, ((grams[i:i + 1024, None] ^ flip) * spread).min(axis=0), out=least)
+    weights = mix(np.arange(bands * BAND_ORDERS, dtype=np.uint64) + np.uint64(77)) | np.uint64(1)
+    return mix((mix(least) * weights).reshape(bands, BAND_ORDERS).sum(axis=1, dtype=np.uint64))
 
 
 def _signatures(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document the set's size and digest, and its first n-grams in global order: those a similar set must share."""
-    frequent = _frequent_ngrams(texts, n)
-    by_hash = np.argsort(frequent)
-    shared = texts.sparkSession.sparkContext.broadcast((frequent[by_hash], by_hash))
+    """Per document the set's size, digest (two numbers) and band keys."""
+    bands = int(np.ceil(np.log(MISSED) / np.log(1 - (percent / 100) ** BAND_ORDERS))) if percent < 100 else 1
 
     def sign(batches):
-        known, rank = shared.value
-        known = np.append(known, np.uint64(0xFFFFFFFFFFFFFFFF))
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
                 sets = ngram_sets(data, offsets, n)
-                place = [np.searchsorted(known, s) for s in sets]
-                firsts = []
-                for s, p in zip(sets, place):
-                    size = len(s) + -percent * len(s) // 100 + 1 if len(s) else 0
-                    common = known[p] == s
-                    start = s[~common][:size]
-                    if len(start) < size:
-                        late = s[common]
-                        start = np.append(start, late[np.argsort(rank[np.minimum(p[common], len(rank) - 1)])][:size - len(start)])
-                    firsts.append(start)
                 digests = [np.array([np.sum(mix(s ^ np.uint64(k))) for s in sets], np.uint64).view(np.int64) for k in (1, 2)]
+                keys = [band_keys(s, bands) if len(s) else s for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                     *map(pa.array, digests), lists_column(firsts)], ["doc_id", "size", "d1", "d2", "firsts"])
+                     *map(pa.array, digests), lists_column(keys)], ["doc_id", "size", "d1", "d2", "keys"])
 
-    return texts.mapInArrow(sign, "doc_id long, size long, d1 long, d2 long, firsts array<long>")
+    return texts.mapInArrow(sign, "doc_id long, size long, d1 long, d2 long, keys array<long>")
 
 
 def _similar_in_blocks(texts: DataFrame, blocks: DataFrame, n: int, percent: int) -> DataFrame:
@@ -144,11 +120,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                      .select("doc_id", "size", F.coalesce("same_id", "doc_id").alias("same_id")), "ngram-classes")
     copies = classes.where("doc_id <> same_id").select("doc_id")
 
-    postings = (signed.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("firsts").alias("gram")))
-    centres = (postings.groupBy("gram").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
-               .where("centre < last").select("gram", "centre"))
-    edges = postings.join(stored(centres, "ngram-centres"), "gram").where("doc_id > centre")
-    blocks = connected_components(edges.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")), "ngram-blocks")
+    postings = signed.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
+    edges = postings.join(stored(shared_keys(postings), "ngram-keys"), "key").where("doc_id > first_id")
+    blocks = connected_components(edges.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")), "ngram-blocks")
     blocks = stored(blocks.select(F.col("vertex").alias("doc_id"), F.col("component").alias("block"))
                     .join(classes.select("doc_id", "size"), "doc_id"), "ngram-blocks")
 
