@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roadlake.llm.components import connected_components
 from roadlake.llm.hashing import lists_column, mix, ngram_sets, text_slices
 from roadlake.llm.prefix_tree import SimilarSets
-from roadlake.llm.repeats import shared_keys
+from roadlake.llm.repeats import shared_keys, split_by_id
 from roadlake.llm.storage import stored
 
 BAND_ORDERS = 5
@@ -79,7 +79,8 @@ def _similar_in_blocks(texts: DataFrame, blocks: DataFrame, n: int, percent: int
                     [batch.column(0).slice(first, len(found)), batch.column(2).slice(first, len(found)), lists_column(found)],
                     ["doc_id", "meetings", "grams"])
 
-    members = (texts.join(meetings, "doc_id").select("doc_id", "text", "meetings")
+    met, _ = split_by_id(texts, blocks)
+    members = (met.join(meetings.hint("merge"), "doc_id").select("doc_id", "text", "meetings")
                .mapInArrow(sets, "doc_id long, meetings array<struct<block:long,low:long,high:long>>, grams array<long>")
                .select("doc_id", "grams", F.explode("meetings").alias("m")).select("doc_id", "grams", "m.*"))
 

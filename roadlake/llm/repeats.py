@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.llm.storage import stored
+
 FILTER_BITS = 1 << 25
 
 
@@ -41,13 +45,35 @@ class KeyFilter:
         return (self.table.value[place >> 6] >> (place & 63)) & 1 == 1
 
 
+def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two: rows whose doc_id may be among ``ids`` (doc_id), and rows whose doc_id is not.
+
+    Only the first part needs a join, so the texts of all others stay where they are.
+    """
+    member = KeyFilter(ids.select(F.col("doc_id").alias("key")))
+    at = docs.columns.index("doc_id")
+
+    def part(wanted: bool) -> DataFrame:
+        def rows(batches):
+            for batch in batches:
+                key = pc.fill_null(batch.column(at).cast(pa.int64()), 0).to_numpy().view(np.uint64)
+                inside = member.passes(key) & pc.is_valid(batch.column(at)).to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array(inside == wanted))
+        return docs.mapInArrow(rows, docs.schema)
+
+    return part(True), part(False)
+
+
 def with_lists(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` with a last column holding the document's own ``keys`` (key, doc_id) as a list, or null.
 
     The lists are as short as the documents themselves, however common a key is.
     """
-    lists = keys.groupBy(F.col("doc_id").alias("__listed_id")).agg(F.collect_set("key").alias("__keys"))
-    return docs.join(lists, F.col("doc_id").cast("long") == F.col("__listed_id"), "left").select(*docs.columns, "__keys")
+    lists = stored(keys.groupBy("doc_id").agg(F.collect_set("key").alias("__keys")), "key-lists")
+    listed, others = split_by_id(docs, lists)
+    lists = lists.withColumnRenamed("doc_id", "__listed_id").hint("merge")
+    joined = listed.join(lists, F.col("doc_id").cast("long") == F.col("__listed_id"), "left").select(*docs.columns, "__keys")
+    return joined.union(others.withColumn("__keys", F.lit(None).cast("array<long>")))
 
 
 def schema_with(docs: DataFrame, counted: str) -> str:

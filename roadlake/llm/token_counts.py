@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.llm.repeats import split_by_id
 from roadlake.llm.storage import stored
 from roadlake.llm.tokenizer_files import open_encoder, read_file
 
@@ -53,7 +54,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     known = read_cache(spark, cache).where(F.col("tokenizer_digest") == version).select("content_digest", "n_tokens")
     missing = (keys.groupBy("content_digest").agg(F.min("doc_id").alias("doc_id"))
                .join(known.select("content_digest"), "content_digest", "left_anti"))
-    # Texts stay where they are read unless most are known: the rows not to encode are the shorter list.
     skipped = stored(keys.join(missing, ["content_digest", "doc_id"], "left_anti").select("doc_id").distinct(),
                      "token-skips")
 
@@ -64,7 +64,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(counts, np.int64))], ["content_digest", "n_tokens"])
 
-    fresh = (docs.join(skipped, "doc_id", "left_anti").select(digest, "text")
+    # Texts stay where they are read, but for those that may have to be skipped.
+    doubtful, others = split_by_id(docs, skipped)
+    fresh = (doubtful.join(skipped.hint("merge"), "doc_id", "left_anti").union(others).select(digest, "text")
              .mapInArrow(encode, "content_digest binary, n_tokens long")
              .groupBy("content_digest").agg(F.max("n_tokens").alias("n_tokens")))
     fresh.select("content_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache)
