@@ -18,8 +18,19 @@ CACHED_PARTS = 1_500_000
 # Control characters that Python counts as white space but tokenizer patterns do not.
 _UNSAFE = re.compile("[\x1c-\x1f]")
 _WITH_SPACE = re.compile(r"\s*\S+|\s+")
-_ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-_PRINTABLE = re.compile(r"[!-~]+\Z")
+# Words of plain signs and western European letters: one code point each, also in lower case.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+\Z")
+_PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write the non-ASCII plain letters: a visible character per byte."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+    visible = {b: chr(256 + hidden.index(b)) if b in hidden else chr(b) for b in range(256)}
+    return {code: "".join(visible[b] for b in chr(code).encode()) for code in range(0xC0, 0x100)}
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -83,12 +94,12 @@ class LibraryEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+        return np.array([t.id for t in self.tokenizer.model.tokenize(piece.translate(_BYTE_LETTERS))], "<u4").tobytes()
 
     def _part(self, part: str) -> bytes:
-        """A word: plain ASCII goes to the merge table piece by piece, anything else through the library."""
-        if self.lower_words and _PRINTABLE.match(part) and not any(s in part for s in self.special):
-            return b"".join(map(self.pieces.__getitem__, _ASCII_PIECES.findall(part.lower())))
+        """A word: plain signs go to the merge table piece by piece, all else through the library."""
+        if self.lower_words and _PLAIN.match(part) and not any(s in part for s in self.special):
+            return b"".join(map(self.pieces.__getitem__, _PLAIN_PIECES.findall(part.lower())))
         return self._library(part)
 
     def encode(self, text: str) -> bytes:
