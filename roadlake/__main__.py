@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
         from roadlake.sources.transport import KafkaTransport
         from roadlake.streaming.ingest import run_ingest
 
-        trigger = {"processingTime": f"{args.trigger_seconds} seconds"} if args.trigger_seconds else None
+        trigger = {"processingTime": f"{args.trigger_seconds or 0} seconds"}
         config = IngestConfig.from_env(root=args.root, profile=args.profile, trigger=trigger,
                                        max_offsets_per_trigger=args.max_offsets_per_trigger)
         servers = args.bootstrap or config.bootstrap_servers

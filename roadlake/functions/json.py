@@ -36,9 +36,19 @@ def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object; never NULL.
 
     Uses the same parser as decoding, so control bytes, cut-off text, arrays,
-    ``null`` and plain text are all rejected.
+    ``null``, plain text and anything after the object are all rejected.
     """
-    return F.coalesce(F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull(), F.lit(False))
+    return F.coalesce(parse_object(text, T.MapType(T.StringType(), T.StringType())).isNotNull(), F.lit(False))
+
+
+def parse_object(text: Column, schema: T.DataType) -> Column:
+    """The text parsed as one JSON object, or NULL if it is anything else.
+
+    ``from_json`` stops at the end of the first value.  Read as the only element
+    of a list, the text must end there too.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return F.element_at(F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0)))), 1)
 
 
 def wire_schema(schema: T.StructType) -> T.StructType:
@@ -88,7 +98,7 @@ def decode_select(
     """
     kept = [F.col(c) if isinstance(c, str) else c for c in keep]
     extra = [text.alias("raw")] if keep_raw else []
-    parsed_once = F.inline(F.array(F.struct(F.from_json(text, wire_schema(schema)).alias("__parsed"))))
+    parsed_once = F.inline(F.array(F.struct(parse_object(text, wire_schema(schema)).alias("__parsed"))))
     step = df.select(*kept, *extra, parsed_once)
     kept_names = step.columns[:len(kept)]
     parsed = F.col("__parsed")

@@ -15,8 +15,8 @@ MICROS_PER_SECOND = 1_000_000
 # ISO-8601 local date-time with optional fraction (up to microseconds) and an
 # optional offset: 2026-03-12T10:00:00, 2026-03-12T10:00:00.123456,
 # 2026-03-12T10:00:00+01:00, 2026-03-12T10:00:00Z.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ISO_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_timestamp(text: Column, time_zone: str = "UTC") -> Column:

@@ -79,7 +79,7 @@ def sessions(readings: DataFrame, max_gap_seconds: float = 600.0,
     s = carry_forward(p, "deviceId", [F.col("timestamp"), F.col("id")], F.col("__open"), "session_start",
                       bucket_seconds=bucket_seconds)
     return s.groupBy("deviceId", "session_start").agg(F.max("timestamp").alias("session_end"),
-                                                      F.count("id").alias("readings"))
+                                                      F.count("*").alias("readings"))
 
 
 def asof_latest(left: DataFrame, right: DataFrame, right_cols: list[str],

@@ -80,19 +80,30 @@ def read_topic(spark: SparkSession, folder: str, topic: str = "weather_data") ->
     return spark.read.schema(stream.schema).parquet(f"{root}/{topic}")
 
 
-def late_rows_kept(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages more than two minutes behind their topic's event time, as the ingest stores them."""
-    return late_rows(read_messages(spark, folder))
+def _land_messages(spark: SparkSession, folder: str, transport, root: str) -> DataFrame:
+    """Append every message of all topics to root/messages as it arrives; returns that table."""
+    stream = (transport or message_transport(folder)).read_stream(spark)
+    q = stream.writeStream.format("parquet").option("path", f"{root}/messages") \
+        .option("checkpointLocation", f"{root}/checkpoints/messages").trigger(**AVAILABLE_NOW).start()
+    watch({"messages": q})
+    return spark.read.schema(stream.schema).parquet(f"{root}/messages")
+
+
+def late_rows_kept(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
+    """Stored messages more than two minutes behind their topic's event time: the ingest drops none."""
+    return late_rows(_land_messages(spark, folder, transport, root or new_run_folder(spark, "late-kept")))
 
 
 def late_rows_routed(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
-    """Ingest routing late rows to a separate table; returns every message's route."""
+    """Ingest routing late rows to a separate table; returns every message's route.
+
+    Whether a message is late depends on all messages with an earlier broker
+    time, and those may arrive after it.  So messages are stored first and routed
+    from the stored table, which gives the same routes however they arrived.
+    """
     root = root or new_run_folder(spark, "late-routing")
     topics = default_topics()
-    stream = (transport or message_transport(folder)).read_stream(spark)
-    q = stream.writeStream.option("checkpointLocation", f"{root}/checkpoints/router") \
-        .foreachBatch(lambda df, bid: st.route_late_batch(df, bid, root, topics)).trigger(**AVAILABLE_NOW).start()
-    watch({"router": q})
+    st.route_late(_land_messages(spark, folder, transport, root), root, topics)
     parts = []
     for feed in FEED_ORDER:
         t = spark.read.parquet(f"{root}/{topics[feed]}")
@@ -219,31 +230,21 @@ def journey_sessions(spark: SparkSession, folder: str, transport=None, root: str
     return sessions(landed)
 
 
-def stream_tick_join(spark: SparkSession, folder: str, transport=None, root: str | None = None,
-                     state_horizon: str = "6 hours") -> DataFrame:
-    """Vehicle readings joined with the weather measured at the same tick, stream to stream.
+def stream_tick_join(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
+    """Vehicle readings joined with the weather measured at the same tick, however late either arrives.
 
-    Both sides are de-duplicated and watermarked on event time; because the
-    event time is one of the join keys, Spark drops join state once the
-    watermark passes it, so state stays bounded by ``state_horizon``.
+    Both sides are stored by event date.  Each micro-batch joins its new rows of
+    one side with all stored rows of the other, reading only the dates it holds,
+    so nothing is kept in memory between batches and no partner is ever too late.
     """
     root = root or new_run_folder(spark, "tick-join")
-
-    def side(feed: str, cols: list[str]) -> DataFrame:
-        s = _vehicle_readings_stream(spark, folder, feed, transport).filter(F.col("id").isNotNull()) \
-            .withWatermark("timestamp", state_horizon).dropDuplicates(["id", "timestamp"])
-        return s.select(*cols)
-
-    v = side("vehicle", ["deviceId", "timestamp", F.col("id").alias("vehicle_id"), "speed"])
-    w = side("weather", [F.col("deviceId").alias("w_device"), F.col("timestamp").alias("w_ts"),
-                         F.col("id").alias("weather_id"), "temperature", "weatherCondition", "airQualityIndex"])
-    j = v.join(w, (v.deviceId == w.w_device) & (v.timestamp == w.w_ts), "inner").select(
-        "deviceId", "timestamp", "vehicle_id", "weather_id", "speed", "temperature", "weatherCondition",
-        "airQualityIndex")
-    q = j.writeStream.format("parquet").option("path", f"{root}/pairs") \
-        .option("checkpointLocation", f"{root}/checkpoint").trigger(**AVAILABLE_NOW).start()
+    topics = default_topics()
+    stream = (transport or message_transport(folder)).read_stream(spark)
+    q = stream.filter(F.col("topic").isin(topics["vehicle"], topics["weather"])).writeStream \
+        .option("checkpointLocation", f"{root}/checkpoint") \
+        .foreachBatch(lambda df, bid: st.join_ticks(df, bid, root, topics)).trigger(**AVAILABLE_NOW).start()
     watch({"join": q})
-    return spark.read.schema(j.schema).parquet(f"{root}/pairs")
+    return spark.read.parquet(f"{root}/pairs").drop("batch_id")
 
 
 def incident_alerts(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:

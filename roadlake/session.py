@@ -9,6 +9,7 @@ can read what another wrote and a restarted job finds its checkpoints.
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -44,15 +45,17 @@ def build_session(master: str | None = None, app_name: str = "roadlake", **conf)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job outputs, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a private folder is
-    created and registered as the session's checkpoint folder, with a warning:
-    such a folder is only safe on a single machine.
+    When a local session names none, a private folder is created and registered
+    as its checkpoint folder.  On a cluster the executors could not see such a
+    folder, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="roadlake-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.conf.set("spark.checkpoint.dir", root)

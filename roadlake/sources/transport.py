@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.config import default_topics
 from roadlake.operators.feeds import MESSAGE_SCHEMA
 
 
@@ -25,11 +26,13 @@ class KafkaTransport:
     bootstrap_servers: str
     options: dict[str, str] = field(default_factory=dict)
     max_offsets_per_trigger: int | None = None
+    topics: tuple[str, ...] = field(default_factory=lambda: tuple(default_topics().values()))
 
-    def read_stream(self, spark: SparkSession, topic: str) -> DataFrame:
+    def read_stream(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
+        """One topic, or all topics of ``topics`` together."""
         reader = spark.readStream.format("kafka") \
             .option("kafka.bootstrap.servers", self.bootstrap_servers) \
-            .option("subscribe", topic).option("startingOffsets", "earliest")
+            .option("subscribe", topic or ",".join(self.topics)).option("startingOffsets", "earliest")
         if self.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(self.max_offsets_per_trigger))
         for k, v in self.options.items():
@@ -46,10 +49,10 @@ class KafkaTransport:
     def write(self, messages: DataFrame) -> None:
         """Send every message (columns ``topic, key, value``); a failed send fails the job."""
         messages.select("topic", "key", "value").write.format("kafka") \
-            .option("kafka.bootstrap.servers", self.bootstrap_servers).save()
+            .options(**self.options).option("kafka.bootstrap.servers", self.bootstrap_servers).save()
 
     def write_stream(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None):
-        w = messages.select("topic", "key", "value").writeStream.format("kafka") \
+        w = messages.select("topic", "key", "value").writeStream.format("kafka").options(**self.options) \
             .option("kafka.bootstrap.servers", self.bootstrap_servers).option("checkpointLocation", checkpoint)
         if trigger:
             w = w.trigger(**trigger)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlake.functions.time import seconds_between
+from roadlake.functions.time import seconds_between, utc_date
 from roadlake.operators.feeds import FEED_ORDER, decode_core, decode_feed
 from roadlake.operators.reports import device_latest_state
 from roadlake.operators.sequence import prefix_max_before
@@ -110,49 +110,66 @@ def decoded_with_message_id(raw: DataFrame, feed: str, topic: str) -> DataFrame:
 
 # --- lateness routing --------------------------------------------------------------
 
-def route_late_batch(batch: DataFrame, batch_id: int, root: str, topics: dict[str, str],
-                     delay_seconds: float = 120.0) -> None:
-    """Split one micro-batch into on-time rows (feed tables) and late rows (late table).
+def route_late(messages: DataFrame, root: str, topics: dict[str, str], delay_seconds: float = 120.0) -> None:
+    """Write stored messages to the feed tables (on time) and to the late table, replacing earlier routes.
 
-    The greatest event time per topic seen in earlier batches is read from the
-    state table written by the previous batch and combined with the running
-    maximum inside this batch, in (broker time, partition, offset) order.
+    A message is late when its event time lies more than ``delay_seconds``
+    before the greatest one of its topic that precedes it in (broker time,
+    partition, offset) order.
     """
-    spark = batch.sparkSession
-    state_path = f"{root}/_state/event_time_max"
-    prev = None
-    if earlier_batches(spark, state_path, batch_id):
-        hist = spark.read.schema("topic string, max_event_time timestamp").parquet(state_path) \
-            .filter(F.col("batch_id") < batch_id)
-        prev = hist.groupBy("topic").agg(F.max_by("max_event_time", "batch_id").alias("__prev"))
-    d = decode_core(batch, keep=("topic", "partition", "offset", "value",
-                                 F.col("timestamp").alias("broker_ts"))).cache()
+    d = decode_core(messages, keep=("topic", "partition", "offset", "value", F.col("timestamp").alias("broker_ts")))
+    flagged = prefix_max_before(d, "topic", [F.col("broker_ts"), F.col("partition"), F.col("offset")],
+                                F.col("timestamp"), "__before", ts_col="broker_ts", bucket_seconds=10)
+    lag = seconds_between(F.col("__before"), F.col("timestamp"))
+    flagged = flagged.withColumn("route", F.when(lag > F.lit(delay_seconds), "late").otherwise("on_time")).cache()
     try:
-        flagged = prefix_max_before(d, "topic", [F.col("broker_ts"), F.col("partition"), F.col("offset")],
-                                    F.col("timestamp"), "__before", ts_col="broker_ts", bucket_seconds=10)
-        if prev is not None:
-            flagged = flagged.join(F.broadcast(prev), "topic", "left") \
-                .withColumn("__before", F.greatest("__before", "__prev")).drop("__prev")
-        lag = seconds_between(F.col("__before"), F.col("timestamp"))
-        flagged = flagged.withColumn("route", F.when(lag > F.lit(delay_seconds), "late").otherwise("on_time"))
-        flagged = flagged.cache()
         for feed in FEED_ORDER:
             topic = topics[feed]
-            rows = decode_feed(flagged.filter((F.col("route") == "on_time") & (F.col("topic") == topic)), feed,
-                               topic=topic)
-            write_batch(rows, f"{root}/{topic}", batch_id)
-        late = flagged.filter(F.col("route") == "late").select("topic", "partition", "offset", "id", "deviceId",
-                                                               "timestamp", "value")
-        write_batch(late, f"{root}/late_rows", batch_id)
-        new_max = d.groupBy("topic").agg(F.max("timestamp").alias("__m"))
-        if prev is not None:
-            new_max = new_max.join(prev, "topic", "full").select(
-                "topic", F.greatest("__m", "__prev").alias("__m"))
-        new_max.select("topic", F.col("__m").alias("max_event_time")) \
-            .write.mode("overwrite").parquet(_batch_path(state_path, batch_id))
-        flagged.unpersist()
+            on_time = flagged.filter((F.col("route") == "on_time") & (F.col("topic") == topic))
+            write_batch(decode_feed(on_time, feed, topic=topic), f"{root}/{topic}", 0)
+        late = flagged.filter(F.col("route") == "late")
+        write_batch(late.select("topic", "partition", "offset", "id", "deviceId", "timestamp", "value"),
+                    f"{root}/late_rows", 0)
     finally:
-        d.unpersist()
+        flagged.unpersist()
+
+
+# --- joining two streams ---------------------------------------------------------------
+
+TICK_SIDES = {
+    "vehicle": ("vehicle_id", ["speed"]),
+    "weather": ("weather_id", ["temperature", "weatherCondition", "airQualityIndex"]),
+}
+
+
+def join_ticks(batch: DataFrame, batch_id: int, root: str, topics: dict[str, str]) -> None:
+    """Store a micro-batch's vehicle and weather rows by event date and write the pairs they complete.
+
+    Copies of a record carry the same event time, so the stored rows of the
+    batch's dates show which records are new.  A replayed batch rewrites its own folders.
+    """
+    spark, new, before = batch.sparkSession, {}, {}
+    for feed, (record, values) in TICK_SIDES.items():
+        table = f"{root}/{feed}"
+        rows = decode_feed(batch, feed, topic=topics[feed]).dropna(subset=["id", "deviceId", "timestamp"]) \
+            .select(F.col("id").alias(record), "deviceId", "timestamp", *values).dropDuplicates([record]) \
+            .withColumn("event_date", utc_date(F.col("timestamp")))
+        if earlier_batches(spark, table, batch_id):
+            stored = spark.read.schema(rows.schema).parquet(table).filter(F.col("batch_id") < batch_id).drop("batch_id")
+            rows = rows.join(stored.select(record, "event_date"), [record, "event_date"], "left_anti")
+            before[feed] = stored
+        rows.write.mode("overwrite").partitionBy("event_date").parquet(_batch_path(table, batch_id))
+        new[feed] = spark.read.schema(rows.schema).parquet(_batch_path(table, batch_id))
+    dates = [r[0] for r in new["vehicle"].select("event_date").union(new["weather"].select("event_date"))
+             .distinct().collect()]
+    keys = ["deviceId", "timestamp", "event_date"]
+    pairs = new["vehicle"].join(new["weather"], keys)
+    for feed, other in (("vehicle", "weather"), ("weather", "vehicle")):
+        if other in before:
+            stored = before[other].filter(F.col("event_date").isin(dates)) if dates else before[other].limit(0)
+            pairs = pairs.unionByName(new[feed].join(stored, keys))
+    write_batch(pairs.select("deviceId", "timestamp", "vehicle_id", "weather_id", *TICK_SIDES["vehicle"][1],
+                             *TICK_SIDES["weather"][1]), f"{root}/pairs", batch_id)
 
 
 # --- per-device state ------------------------------------------------------------------

@@ -43,6 +43,10 @@ CASES = [
     ('{"id":"a","timestamp":"2026-03-01"}', "a", None, None),
     ('{"id":"a","timestamp":" 2026-03-01T10:00:00"}', "a", None, None),
     ('{"id":"a","year":2024.0}', "a", None, None),
+    ('{"id":"a"} trailing', None, None, None),
+    ('{"id":"a"}{"id":"b"}', None, None, None),
+    ('{"id":"a"},{"id":"b"}', None, None, None),
+    ('{"id":"a","timestamp":"2026-03-01T10:00:00\\n"}', "a", None, None),
 ]
 
 
@@ -61,10 +65,10 @@ def test_decoding_cases_give_one_row_each(spark):
 
 def test_object_test_rejects_control_bytes_and_non_objects(spark):
     # A raw NUL byte inside a JSON string is invalid JSON (made up for the test).
-    payloads = ['{"id":"a"}', "{}", '{"id":"a\u0000b"}', "[1]", "null", "x", ""]
+    payloads = ['{"id":"a"}', "{}", '{"id":"a\u0000b"}', "[1]", "null", "x", "", '{"a":1} x', '{},{}']
     df = spark.createDataFrame([(p,) for p in payloads], "t string")
     got = [r[0] for r in df.select(is_json_object(F.col("t"))).collect()]
-    assert got == [True, True, False, False, False, False, False]
+    assert got == [True, True] + [False] * 7
 
 
 def test_session_time_zone_does_not_change_decoded_instants(spark):
@@ -80,18 +84,18 @@ def test_session_time_zone_does_not_change_decoded_instants(spark):
 
 # One hand-written message per feed, shaped as a vehicle gateway sends it (made-up values).
 SENT = {
-    "vehicle": {"id": "v1", "deviceId": "Vehicle-1", "timestamp": "2024-08-09T10:39:07.123456",
-                "location": [51.5074, -0.1278], "speed": 25.5, "direction": "North-East", "make": "BMW",
-                "model": "CS500", "year": 2024, "fuelType": "Hybrid"},
-    "gps": {"id": "g1", "deviceId": "Vehicle-1", "timestamp": "2024-08-09T10:39:07", "speed": 12.0,
-            "direction": "North-East", "vehicleType": "private"},
-    "traffic": {"id": "t1", "deviceId": "Vehicle-1", "cameraId": "Cam-1", "location": [51.5074, -0.1278],
-                "timestamp": "2024-08-09T10:39:07", "snapshot": "Base64EncodedString"},
-    "weather": {"id": "w1", "deviceId": "Vehicle-1", "location": [51.5074, -0.1278],
-                "timestamp": "2024-08-09T10:39:07", "temperature": 20.5, "weatherCondition": "Rain",
+    "vehicle": {"id": "v1", "deviceId": "VH-TEST0001", "timestamp": "2026-03-04T06:15:42.123456",
+                "location": [48.137, 11.575], "speed": 61.25, "direction": "South-West", "make": "Borealis",
+                "model": "Kite 3", "year": 2019, "fuelType": "Hydrogen"},
+    "gps": {"id": "g1", "deviceId": "VH-TEST0001", "timestamp": "2026-03-04T06:15:42", "speed": 12.0,
+            "direction": "South-West", "vehicleType": "van"},
+    "traffic": {"id": "t1", "deviceId": "VH-TEST0001", "cameraId": "CAM-77", "location": [48.137, 11.575],
+                "timestamp": "2026-03-04T06:15:42", "snapshot": "aGVsbG8="},
+    "weather": {"id": "w1", "deviceId": "VH-TEST0001", "location": [48.137, 11.575],
+                "timestamp": "2026-03-04T06:15:42", "temperature": 20.5, "weatherCondition": "Rain",
                 "precipitation": 3.5, "windSpeed": 10.0, "humidity": 80, "airQualityIndex": 42.0},
-    "emergency": {"id": "e1", "deviceId": "Vehicle-1", "incidentId": "i1", "type": "None",
-                  "timestamp": "2024-08-09T10:39:07", "location": [51.5074, -0.1278], "status": "Active",
+    "emergency": {"id": "e1", "deviceId": "VH-TEST0001", "incidentId": "i1", "type": "None",
+                  "timestamp": "2026-03-04T06:15:42", "location": [48.137, 11.575], "status": "Active",
                   "description": 'Said "stop" \\ twice'},
 }
 
