@@ -13,7 +13,9 @@ import re
 
 import numpy as np
 
-CACHED_PARTS = 1_500_000
+CACHED_PARTS = 1_200_000
+# Words whose pieces are remembered too are cheap to put together again.
+CACHED_WORDS = 500_000
 
 # Control characters that Python counts as white space but tokenizer patterns do not.
 _UNSAFE = re.compile("[\x1c-\x1f]")
@@ -46,11 +48,11 @@ def read_file(path: str) -> bytes:
 class _Remembered(dict):
     """Ids (as little-endian unsigned 32-bit bytes) of every part seen, by part."""
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, encode, most: int = CACHED_PARTS):
+        self.encode, self.most = encode, most
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= CACHED_PARTS:
+        if len(self) >= self.most:
             self.clear()
         ids = self[part] = self.encode(part)
         return ids
@@ -72,7 +74,7 @@ class LibraryEncoder:
         plain = all(not (t["lstrip"] or t["rstrip"] or t["single_word"]) and not re.search(r"\s", t["content"])
                     for t in described.get("added_tokens") or [])
         self.cut = self._cutter(described) if plain else None
-        self.parts = _Remembered(self._part)
+        self.parts = _Remembered(self._part, CACHED_WORDS if self.cut is str.split else CACHED_PARTS)
         self.pieces = _Remembered(self._piece)
 
     def _cutter(self, described: dict):
