@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlake.functions.geo import EARTH_RADIUS_KM, haversine_km, latitude, longitude
 from roadlake.functions.text import incident_status, incident_type, is_real_incident
 from roadlake.functions.time import seconds_between, utc_date
 from roadlake.operators.cleaning import clean_feed
@@ -147,3 +148,47 @@ def incident_reopen_counts(reports: DataFrame) -> DataFrame:
     reopened = (F.col("prev_status") == "Resolved") & (F.col("status") == "Active")
     return p.groupBy("incidentId").agg(F.count("*").alias("reports"),
                                        F.count(F.when(reopened, 1)).alias("reopened"))
+
+
+# --- effect on traffic ------------------------------------------------------------
+
+def _positioned(feed: DataFrame) -> DataFrame:
+    """A cleaned feed with lat and lon, and the place as x, y, z in km from the earth's centre."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return clean_feed(feed).withColumn("lat", latitude(F.col("location"))) \
+        .withColumn("lon", longitude(F.col("location"))).filter("lat is not null and lon is not null") \
+        .withColumn("x", F.cos(lat) * F.cos(lon) * EARTH_RADIUS_KM) \
+        .withColumn("y", F.cos(lat) * F.sin(lon) * EARTH_RADIUS_KM).withColumn("z", F.sin(lat) * EARTH_RADIUS_KM)
+
+
+def incident_speed_impact(reports: DataFrame, readings: DataFrame, radius_km: float = 5.0,
+                          minutes: int = 30) -> DataFrame:
+    """Per incident: number and mean speed of nearby readings before and after its first report.
+
+    Space is cut into cubes and time into slices, both twice as wide as the
+    search reaches.  So an incident meets the readings of at most two slices per
+    axis in an equality join, and readings are not copied.  Cubes work alike at
+    the poles and the date line.
+    """
+    reach = radius_km * 1.001
+    span = minutes * 60_000_000
+    found = _positioned(reports).filter(F.col("incidentId").isNotNull() & is_real_incident(F.col("type"))) \
+        .groupBy("incidentId").agg(F.min(F.struct("timestamp", "id", "lat", "lon", "x", "y", "z")).alias("r")) \
+        .select("incidentId", F.col("r.timestamp").alias("reported_at"), F.unix_micros("r.timestamp").alias("at"),
+                F.col("r.lat").alias("i_lat"), F.col("r.lon").alias("i_lon"), "r.x", "r.y", "r.z")
+    cells = found
+    for axis, far, cell in (("x", reach, "cx"), ("y", reach, "cy"), ("z", reach, "cz"), ("at", span, "ct")):
+        low, high = (F.floor((F.col(axis) + d) / (2 * far)) for d in (-far, far))
+        cells = cells.withColumn(cell, F.explode(F.sequence(low, high)))
+    near = _positioned(readings).filter(F.col("speed") >= 0).withColumn("t", F.unix_micros("timestamp")).select(
+        "speed", "lat", "lon", "t", *[F.floor(F.col(a) / (2 * reach)).alias(f"c{a}") for a in "xyz"],
+        F.floor(F.col("t") / (2 * span)).alias("ct"))
+    met = cells.join(near, ["cx", "cy", "cz", "ct"]).filter(
+        F.col("t").between(F.col("at") - span, F.col("at") + span)
+        & (haversine_km(F.col("i_lat"), F.col("i_lon"), F.col("lat"), F.col("lon")) <= radius_km))
+    before, after = (F.when(side, F.col("speed")) for side in (F.col("t") < F.col("at"), F.col("t") >= F.col("at")))
+    speeds = met.groupBy("incidentId").agg(
+        F.count(before).alias("readings_before"), F.avg(before).alias("speed_before"),
+        F.count(after).alias("readings_after"), F.avg(after).alias("speed_after"))
+    return found.select("incidentId", "reported_at").join(speeds, "incidentId", "left") \
+        .fillna(0, subset=["readings_before", "readings_after"])

@@ -80,8 +80,13 @@ def replay_steps(journeys: DataFrame, steps: DataFrame) -> DataFrame:
     j = journeys.select("journey_id", "deviceId", "start_time", "origin_lat", "origin_lon",
                         "target_lat", "target_lon", "heading")
     joined = s.join(j, "journey_id", "inner")
-    timed = with_accumulated_time(joined, "start_time", "step_seconds", "journey_id", "seq")
-    placed = with_accumulated_position(timed, ("origin_lat", "origin_lon"), ("dlat", "dlon"), "journey_id", "seq")
+    # One pass sums time and both axes.
+    sums = running_sums(joined, "journey_id", [F.col("seq")], _block("seq", STEP_BLOCK),
+                        {"__elapsed": F.col("step_seconds").cast("bigint"), "__dlat": F.col("dlat").cast("double"),
+                         "__dlon": F.col("dlon").cast("double")})
+    placed = sums.withColumn("timestamp", F.timestamp_add("SECOND", F.col("__elapsed"), F.col("start_time"))) \
+        .withColumn("latitude", F.col("origin_lat") + F.col("__dlat")) \
+        .withColumn("longitude", F.col("origin_lon") + F.col("__dlon"))
     return placed.select("journey_id", "seq", "deviceId", "timestamp", "latitude", "longitude",
                          "start_time", "target_lat", "target_lon", "heading")
 

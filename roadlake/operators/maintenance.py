@@ -1,4 +1,4 @@
-"""Table maintenance: compacting stored feeds and back-filling them from a message backlog."""
+"""Table maintenance: compacting stored feeds, erasing a vehicle from them, and back-filling them from a message backlog."""
 
 from __future__ import annotations
 
@@ -19,6 +19,19 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _swap(spark: SparkSession, path: str, staging: str) -> str:
+    """Move the table at ``path`` aside and the complete one at ``staging`` into its place; the old one's new path."""
+    fs, table, jvm = _fs(spark, path)
+    replaced = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}"
+    old, new = jvm.org.apache.hadoop.fs.Path(replaced), jvm.org.apache.hadoop.fs.Path(staging)
+    if not fs.rename(table, old):
+        raise RuntimeError(f"could not move {path} aside")
+    if not fs.rename(new, table):
+        fs.rename(old, table)
+        raise RuntimeError(f"could not move the new table into {path}")
+    return replaced
+
+
 def compact_feed(spark: SparkSession, path: str, target_file_bytes: int = 128 * 1024 * 1024) -> str:
     """Rewrite the stored feed at ``path`` partitioned by ``event_date`` (UTC date of timestamp).
 
@@ -30,22 +43,36 @@ def compact_feed(spark: SparkSession, path: str, target_file_bytes: int = 128 *
     ``target_file_bytes``.
     """
     src = spark.read.parquet(path)
-    out = src.withColumn("event_date", utc_date(F.col("timestamp")))
-    tag = uuid.uuid4().hex
-    staging = f"{path.rstrip('/')}.compacting-{tag}"
-    replaced = f"{path.rstrip('/')}.replaced-{tag}"
-    fs, _, jvm = _fs(spark, path)
-    size = fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(path)).getLength()
-    files = max(int(math.ceil(size / target_file_bytes)), 1)
-    # Range over (date, id): each output partition holds a slice of one date, and
-    # a large date is split over many tasks instead of landing in one.
-    out.repartitionByRange(files, "event_date", "id").write.partitionBy("event_date").parquet(staging)
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(replaced)):
-        raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(path)):
-        fs.rename(jvm.org.apache.hadoop.fs.Path(replaced), jvm.org.apache.hadoop.fs.Path(path))
-        raise RuntimeError(f"could not move the compacted table into {path}")
-    return replaced
+    row = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
+    out = src.select("*", *row).withColumn("event_date", utc_date(F.col("timestamp")))
+    staging = f"{path.rstrip('/')}.compacting-{uuid.uuid4().hex}"
+    fs, table, _ = _fs(spark, path)
+    files = max(int(math.ceil(fs.getContentSummary(table).getLength() / target_file_bytes)), 1)
+    # Each output partition holds a slice of one date.  The row's old place splits
+    # the undecodable rows too, which all have neither date nor id.
+    out.repartitionByRange(files, "event_date", "id", "__file", "__row").drop("__file", "__row") \
+        .write.partitionBy("event_date").parquet(staging)
+    return _swap(spark, path, staging)
+
+
+def erase_vehicle(spark: SparkSession, tables: list[str], device: str) -> list[str]:
+    """Rewrite the stored feeds at ``tables`` without the rows of vehicle ``device``.
+
+    Tables that hold nothing about it stay as they are.  All new tables are
+    complete before the first old one is moved aside.  Returns the folders of
+    the old files: they still hold the vehicle's rows, so the caller must delete
+    them to complete the erasure.
+    """
+    staged = []
+    for path in tables:
+        stored = spark.read.parquet(path)
+        if stored.filter(F.col("deviceId") == device).isEmpty():
+            continue
+        staging = f"{path.rstrip('/')}.erasing-{uuid.uuid4().hex}"
+        kept = stored.filter(~F.col("deviceId").eqNullSafe(F.lit(device)))
+        kept.write.partitionBy(*[c for c in ["event_date"] if c in stored.columns]).parquet(staging)
+        staged.append((path, staging))
+    return [_swap(spark, path, staging) for path, staging in staged]
 
 
 def backfill(spark: SparkSession, messages: DataFrame, tables: dict[str, str],

@@ -74,6 +74,53 @@ def speed_weather_regression(vehicle: DataFrame, weather: DataFrame) -> DataFram
     return vehicle.sparkSession.createDataFrame(rows, "term string, coefficient double")
 
 
+def _solve_condition(row: dict) -> list:
+    """Intercept and coefficients from one condition's means and covariances; None where they are not determined."""
+    import numpy as np
+
+    used = [i for i, c in enumerate(REGRESSORS) if row[f"varies_{c}"]]
+    xx = np.array([[row[f"xx_{min(i, j)}_{max(i, j)}"] for j in used] for i in used]).reshape(len(used), len(used))
+    xy = np.array([row[f"xy_{i}"] for i in used])
+    scale = np.sqrt(np.diag(xx))
+    if used and np.linalg.eigvalsh(xx / np.outer(scale, scale))[0] < 1e-10:
+        return [None] * (len(REGRESSORS) + 1)
+    beta = np.linalg.solve(xx / np.outer(scale, scale), xy / scale) / scale if used else xy
+    found = dict(zip(used, map(float, beta)))
+    intercept = row["y"] - sum(b * row[REGRESSORS[i]] for i, b in found.items())
+    return [float(intercept), *[found.get(i) for i in range(len(REGRESSORS))]]
+
+
+def speed_weather_regression_by_condition(vehicle: DataFrame, weather: DataFrame) -> DataFrame:
+    """Least squares of speed on the weather at the same tick, one model per weather condition.
+
+    One aggregation takes each condition's means and covariances, whose small
+    systems are then solved one per row.  A measure that never changes under a
+    condition is left out (NULL); if the rest still has no unique solution, all
+    coefficients are NULL.
+    """
+    v = clean_feed(vehicle).filter(F.col("speed") >= 0).select("deviceId", "timestamp", F.col("speed").alias("y"))
+    w = clean_feed(weather).select("deviceId", "timestamp", *[F.col(c).cast("double").alias(c) for c in REGRESSORS],
+                                   weather_condition(F.col("weatherCondition")).alias("weatherCondition"))
+    k = range(len(REGRESSORS))
+    sums = v.join(w.dropna(), ["deviceId", "timestamp"]).groupBy("weatherCondition").agg(
+        F.count("*").alias("pairs"), F.avg("y").alias("y"), *[F.avg(c).alias(c) for c in REGRESSORS],
+        *[(F.min(c) < F.max(c)).alias(f"varies_{c}") for c in REGRESSORS],
+        *[F.covar_pop(REGRESSORS[i], REGRESSORS[j]).alias(f"xx_{i}_{j}") for i in k for j in k if i <= j],
+        *[F.covar_pop(REGRESSORS[i], "y").alias(f"xy_{i}") for i in k])
+
+    def solve(batches):
+        import pandas as pd
+
+        for batch in batches:
+            yield pd.DataFrame(
+                [(row["weatherCondition"], term, value, row["pairs"]) for row in batch.to_dict("records")
+                 for term, value in zip(["intercept", *REGRESSORS], _solve_condition(row))],
+                columns=["weatherCondition", "term", "coefficient", "pairs"]).astype({"coefficient": "float64"})
+
+    solved = sums.mapInPandas(solve, "weatherCondition string, term string, coefficient double, pairs long")
+    return solved.withColumn("coefficient", F.when(~F.isnan("coefficient"), F.col("coefficient")))
+
+
 # --- incident hot spots -----------------------------------------------------------------
 
 def incident_hotspots(reports: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:

@@ -145,3 +145,24 @@ def running_sums(
     for name in values:
         out = out.withColumn(name, F.col(f"__in_{name}") + F.coalesce(F.col(f"__c_{name}"), F.lit(0)))
     return out.drop("__b", *[f"__in_{n}" for n in values], *[f"__c_{n}" for n in values])
+
+
+def medians(df: DataFrame, keys: list[str], value: str, name: str, count: str | None = None,
+            width: float = 60.0) -> DataFrame:
+    """The exact median ``name`` of column ``value`` per group, and on request the number of values.
+
+    Equal values are counted first.  Their running counts then tell which values
+    lie in the middle; they are taken in slices ``width`` wide, so a group with
+    very many values is spread over many tasks.  For an even number the median
+    is the mean of the middle two.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("__n"))
+    total = counts.groupBy(*keys).agg(F.sum("__n").alias("__total"))
+    seen = running_sums(counts, keys, [F.col(value)], F.floor(F.col(value) / width), {"__seen": F.col("__n")})
+    twice = F.col("__seen") * 2
+    middle = seen.join(total, keys).groupBy(*keys).agg(
+        F.min(F.when(twice >= F.col("__total"), F.col(value))).alias("__low"),
+        F.min(F.when(twice > F.col("__total"), F.col(value))).alias("__high"),
+        F.max("__total").alias("__total"))
+    return middle.select(*keys, ((F.col("__low") + F.col("__high")) / 2).alias(name),
+                         *([F.col("__total").alias(count)] if count else []))

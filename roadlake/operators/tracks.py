@@ -41,6 +41,35 @@ def trip_distance(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
                                             F.coalesce(F.sum(leg), F.lit(0.0)).alias("distance_km"))
 
 
+def minute_positions(readings: DataFrame, max_gap_seconds: int = 120,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Every vehicle's position at each full UTC minute, interpolated between its readings.
+
+    Minutes between two readings more than ``max_gap_seconds`` apart stay empty.
+    Of several readings at one time the one with the smallest id counts.
+    """
+    lat, lon = latitude(F.col("location")), longitude(F.col("location"))
+    r = clean_feed(readings).filter(lat.isNotNull() & lon.isNotNull())
+    first = F.min(F.struct(F.col("id").isNull(), "id", lat.alias("lat"), lon.alias("lon")))
+    r = r.groupBy("deviceId", "timestamp").agg(first.alias("r")).select(
+        "deviceId", "timestamp", F.unix_micros("timestamp").alias("at"), "r.lat", "r.lon")
+    p = with_previous(r, "deviceId", ["at", "lat", "lon"], tiebreak=[], bucket_seconds=bucket_seconds)
+    minute = 60_000_000
+    # Each reading fills the minutes after the one before it, up to its own time.
+    near = F.coalesce(F.col("at") - F.col("prev_at") <= max_gap_seconds * 1_000_000, F.lit(False))
+    start = F.when(near, F.floor(F.col("prev_at") / minute) + 1).otherwise(F.ceil(F.col("at") / minute))
+    p = p.withColumn("start", start).withColumn("end", F.floor(F.col("at") / minute)).filter("start <= end")
+    p = p.withColumn("m", F.explode(F.sequence("start", "end"))).withColumn("m", F.col("m") * minute)
+    share = (F.col("m") - F.col("prev_at")) / (F.col("at") - F.col("prev_at"))
+
+    def position(axis: str):
+        between = F.col(f"prev_{axis}") + (F.col(axis) - F.col(f"prev_{axis}")) * share
+        return F.when(F.col("m") == F.col("at"), F.col(axis)).otherwise(between)
+
+    return p.select("deviceId", F.timestamp_micros("m").alias("minute"), position("lat").alias("latitude"),
+                    position("lon").alias("longitude"))
+
+
 def vehicle_attribute_history(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Versioned history (type-2 dimension) of make, model, year and fuel type per device.
 

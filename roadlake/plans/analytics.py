@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlake.operators import cameras as cam
 from roadlake.operators import incidents as inc
 from roadlake.operators import journeys as jr
 from roadlake.operators import reports as rp
@@ -107,6 +108,11 @@ def trip_distance(spark: SparkSession, folder: str) -> DataFrame:
     return tr.trip_distance(read_feed(spark, folder, "vehicle"))
 
 
+def minute_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where was every vehicle at each full minute?  Interpolated between its readings."""
+    return tr.minute_positions(read_feed(spark, folder, "vehicle"))
+
+
 def vehicle_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versioned make, model, year and fuel type per vehicle."""
     return tr.vehicle_attribute_history(read_feed(spark, folder, "vehicle"))
@@ -139,6 +145,11 @@ def incident_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
     return inc.incident_resolution_time(read_feed(spark, folder, "emergency"))
 
 
+def incident_speed_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Did traffic slow down around an incident?  Mean speed within 5 km, half an hour before and after."""
+    return inc.incident_speed_impact(read_feed(spark, folder, "emergency"), read_feed(spark, folder, "vehicle"))
+
+
 # --- reports -------------------------------------------------------------------------
 
 def camera_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +157,16 @@ def camera_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rp.camera_hourly_counts(read_feed(spark, folder, "traffic"))
 
 
+def camera_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long do vehicles stay at each camera?"""
+    return cam.camera_dwell_times(read_feed(spark, folder, "traffic"))
+
+
+def camera_route_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """When was traffic between two cameras slower than usual?"""
+    return cam.camera_route_delays(read_feed(spark, folder, "traffic"))
+
+
 def busiest_cameras(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cameras with the most passages."""
     return rp.busiest_cameras(read_feed(spark, folder, "traffic"))

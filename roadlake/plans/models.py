@@ -13,6 +13,12 @@ def speed_weather_regression(spark: SparkSession, folder: str) -> DataFrame:
     return m.speed_weather_regression(read_feed(spark, folder, "vehicle"), read_feed(spark, folder, "weather"))
 
 
+def speed_weather_regression_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Does rain or snow change how speed depends on the weather?  One least-squares model per condition."""
+    return m.speed_weather_regression_by_condition(read_feed(spark, folder, "vehicle"),
+                                                   read_feed(spark, folder, "weather"))
+
+
 def incident_hotspots_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Hot spots of incident positions: centre and incident count per k-means cluster."""
     return m.incident_hotspots(read_feed(spark, folder, "emergency"))

@@ -58,3 +58,27 @@ def test_eta_model_beats_the_mean_on_held_out_journeys(spark, data_dir):
     r = out.first()
     assert r.test_steps > 0
     assert r.rmse_seconds < r.baseline_rmse_seconds
+
+
+def test_regression_by_condition_matches_numpy_and_marks_undetermined_models(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for condition, n in (("rain ", 40), ("Snow", 40), ("Fog", 3)):
+        for i in range(n):
+            t, p, w = (float(x) for x in rng.normal(size=3))
+            h = 50 if condition == "Snow" else int(rng.integers(20, 90))
+            rows.append((f"{condition}{i}", condition, t, p, w, h, 100 + 3 * t - 2 * p + 0.5 * w + 0.1 * h + float(rng.normal())))
+    data = spark.createDataFrame(rows, "id string, weatherCondition string, temperature double, precipitation double, "
+                                       "windSpeed double, humidity int, speed double") \
+        .withColumn("deviceId", F.col("id")).withColumn("timestamp", F.timestamp_seconds(F.lit(0)))
+    got = {}
+    for r in models.speed_weather_regression_by_condition(data, data.drop("speed")).collect():
+        got.setdefault(r.weatherCondition, {})[r.term] = r.coefficient
+    assert set(got) == {"Rain", "Snow", "Fog"} and set(got["Fog"].values()) == {None}
+    for condition, used in (("Rain", 4), ("Snow", 3)):
+        own = [r for r in rows if r[1].strip().lower() == condition.lower()]
+        x = np.array([[1.0, *r[2:2 + used]] for r in own])
+        want = np.linalg.lstsq(x, np.array([r[6] for r in own]), rcond=None)[0]
+        terms = ["intercept", *models.REGRESSORS]
+        assert [got[condition][t] for t in terms[:used + 1]] == pytest.approx(list(want), rel=1e-8)
+        assert all(got[condition][t] is None for t in terms[used + 1:])
