@@ -8,7 +8,7 @@ drawing random numbers, so a rerun or a retried task splits the same way.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -214,18 +214,21 @@ def incident_type_classifier(reports: DataFrame, vehicle: DataFrame, weather: Da
 
 # --- time to target -------------------------------------------------------------------------
 
-def eta_training_rows(journeys: DataFrame, steps: DataFrame) -> DataFrame:
-    """Replayed steps before arrival of journeys that arrived, with features and seconds to go."""
+def steps_under_way(journeys: DataFrame, steps: DataFrame) -> DataFrame:
+    """Replayed steps before arrival, with what was known by then and the seconds to go (``label``).
+
+    The label is NULL for journeys that never arrived.
+    """
     track = _with_arrival(replay_steps(journeys, steps))
     arrival = track.filter("arrived").groupBy("journey_id").agg(F.min_by("timestamp", "seq").alias("arrival_time"),
                                                                 F.min("seq").alias("arrival_seq"))
-    t = track.join(arrival, "journey_id").filter(F.col("seq") < F.col("arrival_seq"))
+    t = track.join(arrival, "journey_id", "left").filter("arrival_seq is null or seq < arrival_seq")
     t = with_previous(t, "journey_id", ["latitude", "longitude", "timestamp"], tiebreak=["seq"])
     prev_lat, prev_lon, prev_ts = F.col("prev_latitude"), F.col("prev_longitude"), F.col("prev_timestamp")
     step_km = haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude"))
     step_s = seconds_between(F.col("timestamp"), prev_ts)
     return t.select(
-        "journey_id", "seq",
+        "journey_id", "seq", "deviceId", "timestamp",
         haversine_km(F.col("latitude"), F.col("longitude"), F.col("target_lat"), F.col("target_lon"))
         .alias("km_to_target"),
         (F.col("target_lat") - F.col("latitude")).alias("dlat_to_target"),
@@ -239,28 +242,65 @@ def eta_training_rows(journeys: DataFrame, steps: DataFrame) -> DataFrame:
 ETA_FEATURES = ["km_to_target", "dlat_to_target", "dlon_to_target", "speed_kmh", "elapsed_s"]
 
 
-def eta_to_target(journeys: DataFrame, steps: DataFrame, test_percent: int = 20, seed: int = 5) -> DataFrame:
-    """Fit gradient-boosted trees for seconds remaining to arrival; held-out error against a mean baseline.
+def _fit_eta(rows: DataFrame, test_percent: int, seed: int) -> tuple[PipelineModel | None, DataFrame]:
+    """A model of the seconds to go, and its errors on journeys kept out of training, next to those of a constant.
 
-    Journeys, not steps, are held out, so no journey is in both sets.
+    Journeys, not steps, are held out, so no journey is in both sets.  Where so
+    few journeys arrived that none is left for training, all are used; without
+    any, there is no model.
     """
-    rows = eta_training_rows(journeys, steps).withColumn("__test", held_out(F.col("journey_id"), test_percent))
-    data = VectorAssembler(inputCols=ETA_FEATURES, outputCol="features").transform(rows).select(
-        "features", "label", "__test").cache()
+    data = rows.filter("label is not null").withColumn("__test", held_out(F.col("journey_id"), test_percent)) \
+        .select(*ETA_FEATURES, "label", "__test").cache()
     train, test = data.filter(~F.col("__test")), data.filter(F.col("__test"))
-    model = GBTRegressor(maxIter=20, maxDepth=5, seed=seed, labelCol="label", featuresCol="features").fit(train)
-    pred = model.transform(test)
-    mean_label = train.select(F.avg("label")).scalar()
-    scored = pred.withColumn("baseline", mean_label)
+    if train.isEmpty():
+        train = data
+    mean_label = train.agg(F.avg("label")).first()[0]
+    model, scored = None, test.withColumn("prediction", F.lit(None).cast("double"))
+    if mean_label is not None:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=ETA_FEATURES, outputCol="features"),
+            GBTRegressor(maxIter=20, maxDepth=5, seed=seed, labelCol="label", featuresCol="features")]).fit(train)
+        scored = model.transform(test)
     err = F.col("prediction") - F.col("label")
-    base_err = F.col("baseline") - F.col("label")
+    base_err = F.lit(mean_label).cast("double") - F.col("label")
     result = scored.agg(
         F.count("*").alias("test_steps"),
         F.sqrt(F.avg(err * err)).alias("rmse_seconds"),
         F.avg(F.abs(err)).alias("mae_seconds"),
         F.sqrt(F.avg(base_err * base_err)).alias("baseline_rmse_seconds"),
+        F.avg(F.abs(base_err)).alias("baseline_mae_seconds"),
     )
     # One summary row; materialise it so the cached training set can be released.
-    rows = result.collect()
+    errors = rows.sparkSession.createDataFrame(result.collect(), result.schema)
     data.unpersist()
-    return journeys.sparkSession.createDataFrame(rows, result.schema)
+    return model, errors
+
+
+def eta_to_target(journeys: DataFrame, steps: DataFrame, test_percent: int = 20, seed: int = 5) -> DataFrame:
+    """Fit gradient-boosted trees for seconds remaining to arrival; held-out error against a mean baseline."""
+    return _fit_eta(steps_under_way(journeys, steps), test_percent, seed)[1].drop("baseline_mae_seconds")
+
+
+def arrival_forecast(journeys: DataFrame, steps: DataFrame, folder: str, test_percent: int = 20,
+                     seed: int = 5) -> DataFrame:
+    """When will each journey that is still under way reach its target?
+
+    Learns from the journeys that arrived and predicts from the last step of
+    the others.  The model is kept in ``folder``/model (a ``PipelineModel``) and
+    its errors on journeys kept out of training in ``folder``/errors.  If no
+    journey has arrived, there is no model and the predictions are NULL.
+    """
+    rows = steps_under_way(journeys, steps)
+    model, errors = _fit_eta(rows, test_percent, seed)
+    errors.write.parquet(f"{folder}/errors")
+    last = F.max_by(F.struct("deviceId", "timestamp", *ETA_FEATURES), "seq")
+    under_way = rows.filter("label is null").groupBy("journey_id").agg(last.alias("s")).select("journey_id", "s.*")
+    if model is None:
+        under_way = under_way.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        model.save(f"{folder}/model")
+        under_way = model.transform(under_way)
+    to_go = (F.greatest(F.col("prediction"), F.lit(0.0)) * 1_000_000).cast("long")
+    arrival = F.when(F.col("prediction").isNotNull(), F.timestamp_micros(F.unix_micros("timestamp") + to_go))
+    return under_way.select("journey_id", "deviceId", F.col("timestamp").alias("last_seen"),
+                            arrival.alias("predicted_arrival"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.operators import models as m
+from roadlake.session import new_run_folder
 from roadlake.sources.tables import JOURNEY_STEPS, JOURNEYS, read_feed, read_table
 
 
@@ -33,3 +34,9 @@ def incident_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def eta_to_target(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out error of a model of the remaining time to a journey's target."""
     return m.eta_to_target(read_table(spark, folder, JOURNEYS), read_table(spark, folder, JOURNEY_STEPS))
+
+
+def arrival_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When will each journey that is still under way arrive?  Keeps the learned model in the working folder."""
+    return m.arrival_forecast(read_table(spark, folder, JOURNEYS), read_table(spark, folder, JOURNEY_STEPS),
+                              new_run_folder(spark, "arrival-forecast"))

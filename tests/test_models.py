@@ -82,3 +82,23 @@ def test_regression_by_condition_matches_numpy_and_marks_undetermined_models(spa
         terms = ["intercept", *models.REGRESSORS]
         assert [got[condition][t] for t in terms[:used + 1]] == pytest.approx(list(want), rel=1e-8)
         assert all(got[condition][t] is None for t in terms[used + 1:])
+
+
+def test_arrivals_are_forecast_for_every_journey_under_way(spark, data_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+    from roadlake.operators.journeys import journey_summary
+
+    # A scale at which enough journeys arrive for some to be kept out of training.
+    folder = f"{data_dir}/sf0.1"
+    journeys, steps = read_table(spark, folder, "journeys"), read_table(spark, folder, "journey_steps")
+    got = {r.journey_id: r for r in models.arrival_forecast(journeys, steps, str(tmp_path / "all")).collect()}
+    still = {r.journey_id: r for r in journey_summary(journeys, steps).filter("arrival_seq is null").collect()}
+    assert set(got) == set(still)
+    assert all(r.last_seen == still[j].end_time and r.predicted_arrival >= r.last_seen for j, r in got.items())
+    errors = spark.read.parquet(str(tmp_path / "all" / "errors")).first()
+    assert errors.mae_seconds < errors.baseline_mae_seconds
+    assert PipelineModel.load(str(tmp_path / "all" / "model")).stages
+
+    never = steps.filter("seq = 1")
+    rows = models.arrival_forecast(journeys, never, str(tmp_path / "none")).collect()
+    assert rows and all(r.predicted_arrival is None for r in rows)
