@@ -13,6 +13,13 @@ def _minimum_of_neighbours(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every vertex has one edge to a smaller vertex, or only edges to larger ones."""
+    ends = edges.selectExpr("a as vertex", "1 as up", "0 as down").union(edges.selectExpr("b", "0", "1"))
+    vertices = ends.groupBy("vertex").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not vertices.agg(F.count_if(F.expr("up + down > 1"))).first()[0]
+
+
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
     """Label every vertex of ``edges`` (columns a, b: long) with the smallest vertex it reaches.
 
@@ -23,18 +30,11 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
     execution splits.  Rounds are cut off by writing the edges to shared storage.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
-        edges = stored(edges, job)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            break
-        before = now
+    while not _are_stars(edges := stored(edges, job)):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _minimum_of_neighbours(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
         small = _minimum_of_neighbours(large)
         edges = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
         edges = edges.where("a <> b").distinct()
-    stars = edges.groupBy(F.col("a").alias("vertex")).agg(F.min("b").alias("component"))
-    return stars.union(edges.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct())
+    centres = edges.selectExpr("b as vertex", "b as component").distinct()
+    return edges.selectExpr("a as vertex", "b as component").union(centres)

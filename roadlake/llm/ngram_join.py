@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roadlake.llm.components import connected_components
 from roadlake.llm.hashing import lists_column, mix, ngram_sets, text_slices
-from roadlake.llm.prefix_tree import SimilarSets
+from roadlake.llm.prefix_tree import similar_groups
 from roadlake.llm.repeats import shared_keys, split_by_id
 from roadlake.llm.storage import stored
 
@@ -85,21 +85,12 @@ def _similar_in_blocks(texts: DataFrame, blocks: DataFrame, n: int, percent: int
                .select("doc_id", "grams", F.explode("meetings").alias("m")).select("doc_id", "grams", "m.*"))
 
     def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
         ids = table["doc_id"].to_numpy()
         grams = table["grams"].combine_chunks()
-        ends = np.cumsum(grams.value_lengths().to_numpy())
-        # Frequent items first, so that near copies share long stretches of the tree.
-        _, item, times = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        order = np.empty(len(times), np.int64)
-        order[np.argsort(-times, kind="stable")] = np.arange(len(times))
-        sets = np.split(order[item], ends[:-1])
-        by_size = np.argsort([len(s) for s in sets], kind="stable")
-        similar = SimilarSets(percent, len(times))
-        for i in by_size:
-            similar.add(np.sort(sets[i]))
-        first = by_size[[similar.group(i) for i in range(len(ids))]]
-        linked = first != by_size
-        return pa.table({"a": ids[by_size][linked], "b": ids[first][linked]})
+        sets = np.split(grams.flatten().to_numpy(), np.cumsum(grams.value_lengths().to_numpy())[:-1])
+        first = ids[similar_groups(sets, percent)]
+        return pa.table({"a": ids[first != ids], "b": first[first != ids]})
 
     return members.groupBy("block", "low", "high").applyInArrow(link, "a long, b long")
 

@@ -6,7 +6,7 @@ import numpy as np
 from roadlake.llm.components import connected_components
 from roadlake.llm.line_dedup import remove_repeated_lines
 from roadlake.llm.ngram_join import similar_documents
-from roadlake.llm.prefix_tree import SimilarSets
+from roadlake.llm.prefix_tree import similar_groups
 from roadlake.llm.sentence_dedup import remove_repeated_passages
 
 WORDS = ["".join(random.Random(i).choices("abcdefgh", k=2 + i % 7)) for i in range(3000)]
@@ -42,10 +42,8 @@ def test_prefix_tree_groups_like_brute_force():
             base ^= {rng.randrange(400)}
         sets[i] = frozenset(base)
     for percent in (60, 85, 100):
-        tree = SimilarSets(percent, 400)
-        for i in sets:
-            tree.add(np.array(sorted(sets[i])))
-        assert {i: tree.group(i) for i in sets} == brute_force_groups(sets, percent)
+        groups = similar_groups([np.array(list(sets[i])) for i in sets], percent)
+        assert dict(enumerate(groups.tolist())) == brute_force_groups(sets, percent)
 
 
 def test_near_duplicates_match_brute_force(table):
