@@ -172,16 +172,17 @@ def incident_type_classifier(reports: DataFrame, vehicle: DataFrame, weather: Da
                              test_percent: int = 20, seed: int = 11) -> DataFrame:
     """Train a random forest to predict an incident report's type; per-type held-out results.
 
-    Missing measures are filled with -1 (a value no sensor reports), so a
-    report is never dropped for a missing reading.  Returns, per type, the
+    The types are those met in the training reports; a type met only among the
+    held-out ones counts as never predicted.  Missing measures are filled with
+    -1 (a value no sensor reports), so a report is never dropped for a missing
+    reading.  Returns, per type, the
     held-out reports, how many were predicted as that type, how many were
     right, recall, precision and the overall held-out accuracy.
     """
-    data = incident_features(reports, vehicle, weather).filter(F.col("type").isin("Accident", "Fire", "Medical",
-                                                                                  "None"))
+    data = incident_features(reports, vehicle, weather)
     data = data.fillna(-1.0, subset=NUMERIC_FEATURES).withColumn("__test", held_out(F.col("id"), test_percent))
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="type", outputCol="label", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCol="type", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
         StringIndexer(inputCol="condition", outputCol="condition_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["condition_idx"], outputCols=["condition_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC_FEATURES + ["condition_vec"], outputCol="features"),

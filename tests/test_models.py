@@ -52,6 +52,23 @@ def test_classifier_reports_held_out_results(spark, sf001):
     assert 0.0 <= rows[0].accuracy <= 1.0
 
 
+def test_classifier_learns_every_type_that_reports_hold(spark):
+    # Made-up reports: floods happen at low speeds, accidents at high ones, and five types occur once each.
+    kinds = ["Flood" if i % 3 == 0 else "Accident" for i in range(300)] + [f"Rare {i}" for i in range(5)]
+    data = spark.createDataFrame([(f"r{i}", f"d{i}", k, 20.0 + i % 7 if k == "Flood" else 90.0 + i % 7) for i, k in enumerate(kinds)],
+                                 "id string, deviceId string, type string, speed double") \
+        .withColumn("timestamp", F.timestamp_seconds(F.lit(0))).withColumn("location", F.array(F.lit(48.0), F.lit(2.0)))
+    weather = data.select("id", "deviceId", "timestamp", "location", *[
+        F.lit(1.0).alias(c) for c in ("temperature", "precipitation", "windSpeed", "airQualityIndex")],
+        F.lit(50).alias("humidity"), F.lit("Rain").alias("weatherCondition"))
+    rows = {r.type: r for r in models.incident_type_classifier(data.drop("speed"), data.drop("type"), weather).collect()}
+    held_out = data.filter(models.held_out(F.col("id"), 20))
+    assert {t: r.test_reports for t, r in rows.items() if r.test_reports} == \
+        {r.type: r["count"] for r in held_out.groupBy("type").count().collect()}
+    assert any(t.startswith("Rare") for t in rows)
+    assert rows["Flood"].recall == 1.0 and rows["Accident"].recall == 1.0
+
+
 def test_eta_model_beats_the_mean_on_held_out_journeys(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     out = models.eta_to_target(read_table(spark, folder, "journeys"), read_table(spark, folder, "journey_steps"))
