@@ -21,21 +21,28 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.tokenizer_files import CACHED_PARTS, read_file
+from roadlake.llm.tokenizer_files import read_file
 
 # The split pattern that belongs to the rank files: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Most words, and most pairs of tokens, that a worker remembers: about 80 MB each.
+REMEMBERED = 400_000
+
+
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file (lines of base64 token and rank) with their ranks."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
 
 class ByteBPE(dict):
-    """Encoder and decoder for one rank file (lines of base64 token and rank).
+    """Encoder for one rank file.
 
     As a dict it remembers the ids of every word met, as little-endian bytes.
     """
 
     def __init__(self, content: bytes, pattern: str = SPLIT_PATTERN):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = read_ranks(content)
         self.find = regex.compile(pattern).findall
         self.halves = {rank: self._halves(token) for token, rank in self.ranks.items() if len(token) > 1}
         self.merged = {pair: rank for rank, pair in self.halves.items() if pair}
@@ -64,7 +71,7 @@ class ByteBPE(dict):
         """
         known = self.fits.get((left, right))
         if known is None:
-            if len(self.fits) >= 4 * CACHED_PARTS:
+            if len(self.fits) >= REMEMBERED:
                 self.fits.clear()
             known = self.fits[left, right] = self._compatible(left, right)
         return known
@@ -85,7 +92,7 @@ class ByteBPE(dict):
                 bound, right = right + 1, inner_right[0]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_PARTS:
+        if len(self) >= REMEMBERED:
             self.clear()
         ids = self[word] = np.array(self.encode_word(word.encode()), "<u4").tobytes()
         return ids
@@ -125,10 +132,6 @@ class ByteBPE(dict):
         """The ids of a text as little-endian unsigned 32-bit numbers."""
         return b"".join(map(self.__getitem__, self.find(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 _OPEN: dict[str, ByteBPE] = {}
 
@@ -160,15 +163,14 @@ def encode_documents(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN)
         encode, "doc_id long, ids binary")
 
 
-def decode_documents(encoded: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """Decode the ids of every document and keep them: doc_id, ids, decoded (binary).  Null ids decode to nothing."""
-    content = read_file(ranks)
-    digest, shared = hashlib.sha256(content).hexdigest(), encoded.sparkSession.sparkContext.broadcast(content)
+    shared = encoded.sparkSession.sparkContext.broadcast(read_file(ranks))
 
     def decode(batches):
-        coder = _coder(digest, shared, pattern)
+        token = {rank: token for token, rank in read_ranks(shared.value).items()}.__getitem__
         for batch in batches:
-            decoded = [coder.decode(i.as_py() or b"") for i in batch.column(1)]
+            decoded = [b"".join(map(token, np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
