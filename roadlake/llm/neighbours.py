@@ -1,10 +1,9 @@
-"""Approximate nearest neighbours by permutations of pivots.
+"""Exact nearest neighbours by inner product.
 
-Two close vectors see a fixed set of pivots in nearly the same order.  Every
-vector is therefore represented by its pivots from nearest to farthest and
-posted in the inverted files of its nearest ones.  A search reads the files of
-the query's own nearest pivots, ranks what it finds by the footrule distance
-between the orders, and compares only the best with the original vectors.
+Index and queries meet in blocks.  One matrix product gives the scores of a
+block, and what may be among the best is scored again row by row, so that equal
+vectors get exactly equal scores.  No vector is skipped, so dense groups and
+copies cannot hide a neighbour.
 """
 
 from __future__ import annotations
@@ -14,13 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 128
-POSTED = 12      # inverted files that hold a vector
-SEARCHED = 32    # inverted files that a query reads
-COMPARED = 0.1   # share of a block compared exactly for each query, besides LEAST_COMPARED vectors
-LEAST_COMPARED = 200
 INDEX_BLOCK = 16_000
 QUERY_BLOCK = 2_000
+SCORED_AT_ONCE = 128  # queries in one matrix product, which bounds its memory
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -31,45 +26,43 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .where(finite & F.exists("vector", lambda x: x != 0)))
 
 
-def choose_pivots(vectors: DataFrame, n: int = PIVOTS) -> np.ndarray:
-    """``n`` vectors of unit length, picked by a hash of their ids: a bounded sample, the same in every run."""
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).select("vector").toArrow()
-    pivots = np.array(rows["vector"].to_pylist(), np.float64)
-    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True) if len(pivots) else pivots
-
-
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     lists = column.combine_chunks()
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def pivot_places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """For each vector the place of every pivot in its order, nearest first (equal ones in the pivots' order)."""
-    order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
-    places = np.empty(order.shape, np.uint8)
-    np.put_along_axis(places, order, np.arange(len(pivots), dtype=np.uint8)[None], 1)
-    return places
+def first_copies(ids: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
+    """The rows that have one of the ``n`` smallest ids of their vector; all other copies lose every tie."""
+    whole = np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
+    copies = np.unique(whole, return_inverse=True)[1].ravel()
+    order = np.lexsort((ids, copies))
+    new_vector = np.diff(copies[order], prepend=-1) != 0
+    nth_id = np.cumsum(new_vector | (np.diff(ids[order], prepend=ids[order[0]]) != 0))
+    return np.sort(order[nth_id - np.maximum.accumulate(np.where(new_vector, nth_id, 0)) < n])
 
 
-def search_block(ids, vectors, query_ids, queries, pivots, k) -> tuple[np.ndarray, ...]:
+def search_block(ids, vectors, query_ids, queries, k) -> tuple[np.ndarray, ...]:
     """The ``k`` nearest vectors of one block for each query: query id, vector id, inner product."""
-    places, asked = pivot_places(vectors, pivots), pivot_places(queries, pivots)
-    files = [np.flatnonzero(places[:, p] < POSTED) for p in range(len(pivots))]
+    # One more than asked for, as a query's own id does not count.
+    kept = first_copies(ids, vectors, k + 1)
+    ids, vectors = ids[kept], vectors[kept]
+    longest = np.linalg.norm(vectors, axis=1).max()
     found = []
-    for query_id, query, order in zip(query_ids, queries, asked):
-        met = np.zeros(len(ids), bool)
-        for p in np.flatnonzero(order < SEARCHED):
-            met[files[p]] = True
-        met &= ids != query_id
-        near = np.flatnonzero(met)
-        # Sum of |a - b| over all pivots; both orders have the same sum, so twice the sum of max(a, b) ranks alike.
-        footrule = np.maximum(places[near], order).sum(axis=1, dtype=np.uint32)
-        most = min(len(near), LEAST_COMPARED + int(COMPARED * len(ids)))
-        near = near[np.argsort(footrule, kind="stable")[:most]]
-        # Summed row by row, so that equal vectors get exactly equal scores.
-        score = (vectors[near] * query).sum(axis=1)
-        best = np.lexsort((ids[near], -score))[:k]
-        found.append((np.full(len(best), query_id), ids[near][best], score[best]))
+    for at in range(0, len(queries), SCORED_AT_ONCE):
+        some, some_ids = queries[at:at + SCORED_AT_ONCE], query_ids[at:at + SCORED_AT_ONCE]
+        scores = some @ vectors.T
+        others = ids != some_ids[:, None]
+        scores[~others] = -np.inf
+        least = np.full(len(some), -np.inf)
+        if len(ids) > k:
+            # The matrix product may round otherwise than the sum below.
+            rounding = 4 * vectors.shape[1] * np.finfo(float).eps * longest * np.linalg.norm(some, axis=1)
+            least = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k] - rounding
+        for query_id, query, near in zip(some_ids, some, others & ~(scores < least[:, None])):
+            near = np.flatnonzero(near)
+            score = (vectors[near] * query).sum(axis=1)
+            best = np.lexsort((ids[near], -score))[:k]
+            found.append((np.full(len(best), query_id), ids[near][best], score[best]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -89,7 +82,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     length = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     n, rows = (length["n"], length["count"]) if length else (0, 0)
     vectors, queries = vectors.where(F.size("vector") == n), queries.where(F.size("vector") == n)
-    shared = vectors.sparkSession.sparkContext.broadcast(choose_pivots(vectors))
     blocks, query_blocks = rows // INDEX_BLOCK + 1, queries.count() // QUERY_BLOCK + 1
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -101,7 +93,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                              "score": pa.array([], pa.float64())})
         found = search_block(index["vec_id"].to_numpy(), _matrix(index["vector"]), asked["vec_id"].to_numpy(),
-                             _matrix(asked["vector"]), shared.value, k)
+                             _matrix(asked["vector"]), k)
         return pa.table(dict(zip(["query_id", "vec_id", "score"], found)))
 
     found = (dealt(vectors, "block", blocks, "query_block", query_blocks)

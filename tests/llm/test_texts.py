@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 from roadlake.llm.language_id import identify_language, learn_profiles
-from roadlake.llm.permutation_index import nearest_neighbours
+from roadlake.llm.neighbours import nearest_neighbours
 from roadlake.llm.personal_data import find_personal_data, mask_personal_data, personal_data_report
 from roadlake.llm.quality_rules import DEFAULT_POLICY, ablation, apply_policy, good_documents, quality_ledger
 
@@ -92,6 +92,22 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert [found[100][r] for r in range(1, 10)] == list(range(101, 110))
 
 
+def test_dense_groups_hide_no_neighbours(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1::3] = vectors[1]
+    vectors[2::3] = vectors[2] + rng.normal(size=(2000, 32)) * 0.01
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 100 = 0 or vec_id % 100 = 1"), k=10).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    assert len(found) == 120
+    for i, ranked in found.items():
+        scores = (vectors * vectors[i]).sum(axis=1)
+        assert [ranked[r] for r in range(1, 11)] == [j for j in np.lexsort((np.arange(6000), -scores)) if j != i][:10]
+
+
 def test_few_vectors_are_all_neighbours(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
     rows = nearest_neighbours(table, table.where("vec_id = 0")).collect()
