@@ -1,67 +1,64 @@
 """Removing multi-line passages that repeat across documents.
 
-Lines are hashed, and a rolling hash over the hashes of neighbouring lines
-decides where a chunk of lines ends.  The ends depend on the lines around them
-alone, so a passage is cut alike wherever it stands.  A chunk that several
-documents contain, byte for byte, stays in the document with the smallest id
-and goes from all others; repeated within one document, its first copy stays.
+Every pair of neighbouring lines is compared, wherever it stands, so a shared
+passage of two or more lines is found whole, whatever surrounds it.  Where
+several documents contain a pair, byte for byte, it stays in the document with
+the smallest id, and its lines go from all others; repeated within one document,
+its first copy stays.  Blank lines make no pair of their own: they belong to the
+line before them.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.hashing import byte_hashes, run_hashes, text_column, text_slices
+from roadlake.llm.hashing import byte_hashes, mix, text_column, text_slices
 from roadlake.llm.repeats import KeyFilter, schema_with, shared_keys, with_lists
 from roadlake.llm.storage import stored
 
 _LINE_VALUE = (np.arange(256) + 1).astype(np.uint64)
 _LINE_VALUE[10] = 0
-_EMPTY_LINE = np.uint64(0x2545F4914F6CDD1D)
+_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
 
+def line_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The filled lines of a slice of texts, each with the blank lines after it, and the pairs they start.
 
-def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The chunks of a slice of texts: hash, row, first byte, end, number of lines.  Ends include the line break."""
+    Row, first byte, number of lines, hash of the pair, and the byte where its
+    second line ends; 0 if no other filled line follows in the text.
+    """
     if not len(data):
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)
+        return (*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     breaks = np.flatnonzero(data == 10) + 1
     begins = np.union1d(offsets[:-1][np.diff(offsets) > 0], breaks[breaks < len(data)])
-    lines = byte_hashes(_LINE_VALUE[data], begins) ^ _EMPTY_LINE
+    lines = byte_hashes(_LINE_VALUE[data], begins)
     row = np.searchsorted(offsets, begins, "right") - 1
-    starts_row = np.ones(len(lines), bool)
-    starts_row[1:] = row[1:] != row[:-1]
-    rolling = lines.copy()
-    rolling[1:] += lines[:-1] * np.uint64(0x9E3779B97F4A7C15)
-    # A chunk may end after every second line on average, but has at least two lines: of ends in a row, each other counts.
-    ends = (rolling >> np.uint64(33)) & np.uint64(1) == 1
-    ends[starts_row] = False
-    place = np.arange(len(lines))
-    run = np.maximum.accumulate(np.where(ends, -1, place))
-    ends &= (place - run) % 2 == 1
-    first = starts_row.copy()
-    first[1:] |= ends[:-1]
-    first = np.flatnonzero(first)
-    stop = np.append(begins, len(data))[np.append(first[1:], len(lines))]
-    return run_hashes(lines, first), row[first], begins[first], stop, np.diff(first, append=len(lines))
-
-
-def _repeatable(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The chunks that may be removed: those of several lines, each once per row."""
-    key, row, start, stop, lines = line_chunks(data, offsets)
-    several = np.flatnonzero(lines > 1)
-    _, once = np.unique(np.stack([row[several].astype(np.uint64), key[several]]), axis=1, return_index=True)
-    kept = several[np.sort(once)]
-    return key[kept], row[kept], start[kept], stop[kept]
+    filled = np.flatnonzero(np.logical_or.reduceat(~_IS_SPACE[data], begins))
+    following = np.append(filled[1:], len(lines))[:len(filled)]
+    until = np.minimum(following, np.searchsorted(row, row[filled], "right"))
+    paired = np.flatnonzero((until == following) & (following < len(lines)))
+    paired = paired[row[filled[paired]] == row[following[paired]]]
+    keys, stop = np.zeros(len(filled), np.uint64), np.zeros(len(filled), np.int64)
+    first, second = filled[paired], following[paired]
+    keys[paired] = mix(lines[first] * np.uint64(0x9E3779B97F4A7C15) + lines[second] + (second - first).astype(np.uint64))
+    stop[paired] = np.append(begins, len(data))[second + 1]
+    return row[filled], begins[filled], until - filled, keys, stop
+
+
+def _digest(pair: np.ndarray) -> int:
+    return int.from_bytes(blake2b(pair.tobytes().rstrip(b"\n"), digest_size=8).digest(), "little", signed=True)
 
 
 def remove_repeated_lines(docs: DataFrame, removed_column: str = "n_removed_lines") -> DataFrame:
-    """Remove repeated chunks of two or more lines from ``text``; all columns and rows stay.
+    """Remove repeated passages of two or more lines from ``text``; all columns and rows stay.
 
     Adds ``removed_column``, the number of lines removed.  A null text stays
-    null, and a text may end up empty.  Rows without doc_id keep their chunks
+    null, and a text may end up empty.  Rows without doc_id keep their lines
     unless they repeat within the row.  Rows that share a doc_id count as one
     document.
     """
@@ -70,27 +67,27 @@ def remove_repeated_lines(docs: DataFrame, removed_column: str = "n_removed_line
     def keys(batches):
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
-                key, row, _, _ = _repeatable(data, offsets)
-                ids = batch.column(0).take(pa.array(row + first))
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids], ["key", "doc_id"])
+                row, _, _, key, stop = line_pairs(data, offsets)
+                ids = batch.column(0).take(pa.array(row[stop > 0] + first))
+                yield pa.RecordBatch.from_arrays([pa.array(key[stop > 0].view(np.int64)), ids], ["key", "doc_id"])
 
-    shared = stored(shared_keys(texts.mapInArrow(keys, "key long, doc_id long")), "line-chunks")
+    shared = stored(shared_keys(texts.mapInArrow(keys, "key long, doc_id long")), "line-pairs")
     maybe = KeyFilter(shared)
 
     def candidates(batches):
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
-                key, row, start, stop = _repeatable(data, offsets)
-                hit = np.flatnonzero(maybe.passes(key))
-                chunks = [data[a:b].tobytes().rstrip(b"\n") for a, b in zip(start[hit].tolist(), stop[hit].tolist())]
+                row, start, _, key, stop = line_pairs(data, offsets)
+                hit = np.flatnonzero((stop > 0) & maybe.passes(key))
+                digests = [_digest(data[a:b]) for a, b in zip(start[hit].tolist(), stop[hit].tolist())]
                 ids = batch.column(0).take(pa.array(row[hit] + first))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[hit].view(np.int64)), ids, pa.array(chunks, pa.binary())], ["key", "doc_id", "chunk"])
+                    [pa.array(key[hit].view(np.int64)), ids, pa.array(digests, pa.int64())], ["key", "doc_id", "digest"])
 
-    found = stored(texts.mapInArrow(candidates, "key long, doc_id long, chunk binary"), "line-candidates")
-    # Grouping and joining by the bytes themselves is the comparison that makes equal hashes of different lines harmless.
-    firsts = found.groupBy("key", "chunk").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    repeated = found.join(firsts.where("first_id < last_id"), ["key", "chunk"]).where("doc_id > first_id")
+    found = stored(texts.mapInArrow(candidates, "key long, doc_id long, digest long"), "line-candidates")
+    # Grouping and joining by a cryptographic digest too makes equal hashes of different lines harmless.
+    firsts = found.groupBy("key", "digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    repeated = found.join(firsts.where("first_id < last_id"), ["key", "digest"]).where("doc_id > first_id")
     joined = with_lists(docs, repeated)
     at = docs.columns.index("text")
 
@@ -105,23 +102,29 @@ def remove_repeated_lines(docs: DataFrame, removed_column: str = "n_removed_line
 
 
 def _cut(column: pa.Array, repeated: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The texts without the listed chunks and without later copies of a chunk within the same text."""
+    """The texts without the lines of listed pairs and of later copies of a pair within the same text."""
     texts, counts = [], np.zeros(len(column), np.int64)
     for first, data, offsets in text_slices(column):
-        key, row, start, stop, lines = line_chunks(data, offsets)
+        row, begins, lines, keys, stop = line_pairs(data, offsets)
         bounds = np.searchsorted(row, np.arange(len(offsets)))
         for i in range(len(offsets) - 1):
             a, b, gone = bounds[i], bounds[i + 1], repeated[first + i].as_py()
-            text = data[offsets[i]:offsets[i + 1]].tobytes()
-            if gone or b - a > len(set(key[a:b].tolist())):
-                gone, firsts, parts = set(gone or ()), {}, []
-                for j, k in zip(range(a, b), key[a:b].view(np.int64).tolist()):
-                    chunk = data[start[j]:stop[j]].tobytes()
-                    lines_only, again = chunk.rstrip(b"\n"), k in firsts
-                    if lines[j] > 1 and firsts.setdefault(k, lines_only) == lines_only and (again or k in gone):
-                        counts[first + i] += lines[j]
-                    else:
-                        parts.append(chunk)
-                text = b"".join(parts)
-            texts.append(text)
+            text = data[offsets[i]:offsets[i + 1]]
+            own = keys[a:b - 1].view(np.int64).tolist() if b > a else []
+            if gone or len(own) > len(set(own)):
+                gone, firsts, covered = set(gone or ()), {}, np.zeros(b - a, bool)
+                for j, key in enumerate(own, a):
+                    k = firsts.setdefault(key, j)
+                    # A copy that overlaps the first one would take lines from it.
+                    if (key in gone or j > k + 1) and (j == k or _same(data, begins, stop, j, k)):
+                        covered[j - a:j - a + 2] = True
+                counts[first + i] = lines[a:b][covered].sum()
+                ends = np.append(begins[a:b], offsets[i + 1])
+                text = text[np.repeat(np.append(True, ~covered), np.diff(ends, prepend=offsets[i]))]
+            texts.append(text.tobytes())
     return text_column(texts, column), pa.array(counts)
+
+
+def _same(data: np.ndarray, begins: np.ndarray, stop: np.ndarray, j: int, k: int) -> bool:
+    """Whether two pairs hold the same bytes but for a line break at the end."""
+    return data[begins[j]:stop[j]].tobytes().rstrip(b"\n") == data[begins[k]:stop[k]].tobytes().rstrip(b"\n")

@@ -97,8 +97,23 @@ def test_repeated_passages_go_from_all_but_the_first(table):
         assert found[0] == rows[0][1]
         assert all(found[i] == text for i, text in rows if i % 4 or i > 49)
         left = [sum(line in found[i] for line in passage.split("\n")) for i in range(4, 40, 4)]
-        # Chunk ends need a line or two to fall into step with the first copy.
-        assert max(left) <= (0 if clean is remove_repeated_passages else 4)
+        assert max(left) == 0
+
+
+def test_short_passages_of_lines_go_whole(table):
+    rng = random.Random(6)
+    passages = ["\n".join(prose(rng, 1) for _ in range(n)) + "\n" for n in (2, 3, 4, 6) for _ in range(10)]
+    rows, rest = [], {}
+    for i, passage in enumerate(passages):
+        for doc_id in (i, i + 100):
+            before, after = prose(rng, 2) + "\n\n", prose(rng, 2)
+            rows.append((doc_id, before + passage + after))
+            rest[doc_id] = before + after if doc_id >= 100 else rows[-1][1]
+    rows += [(300, "a\nb\n\nc\na\nb"), (301, "d\nd\nd"), (302, "\n\ne\n\n\n"), (303, "f\n\n\ne\n\n")]
+    rest |= {300: "a\nb\n\nc\n", 301: "d\nd\nd", 302: rows[-2][1], 303: rows[-1][1]}
+    found = {r.doc_id: r for r in remove_repeated_lines(table(rows)).collect()}
+    assert {i: r.text for i, r in found.items()} == rest
+    assert [found[i].n_removed_lines for i in (0, 100, 110, 120, 130, 300)] == [0, 2, 3, 4, 6, 2]
 
 
 def test_deduplication_keeps_all_columns(table):
