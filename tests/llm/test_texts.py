@@ -58,6 +58,15 @@ def test_spans_are_found_confirmed_and_masked(table):
     assert masked[7] is None and masked[8] == rows[7][1]
 
 
+def test_account_numbers_end_where_their_country_says(table):
+    # Published sample numbers, no real accounts.
+    numbers = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "GB82WEST12345698765432",
+               "PL61 1090 1014 0000 0712 1981 2874", "SE45 5000 0000 0583 9825 7466", "NO93 8601 1117 947"]
+    rows = [(i, f"{n} {after}") for i, n in enumerate(numbers) for after in ("BIC", "2024", "AB", numbers[0], "and")]
+    for r in mask_personal_data(find_personal_data(table(rows))).collect():
+        assert r.text in {"[IBAN] BIC", "[IBAN] 2024", "[IBAN] AB", "[IBAN] [IBAN]", "[IBAN] and"}
+
+
 def test_languages_are_told_apart(spark, table):
     rng = random.Random(1)
     words = {"en": ["the", "road", "with", "thing", "other"], "fr": ["été", "route", "avec", "chose", "leur"]}
