@@ -1,10 +1,13 @@
 """Removing passages that repeat across documents, by runs of consecutive sentences.
 
 From every sentence on, the shortest run of at least MIN_SENTENCES sentences and
-MIN_WORDS words is hashed.  Where several documents share a run, it stays in
-the one with the smallest id; in all others every sentence that such a run
-covers goes.  Because runs start at every sentence, a shared passage is covered
-from its first whole sentence to its last, whatever surrounds it.
+MIN_WORDS words, or of LONG_RUN words in fewer sentences, is hashed.  Where
+several documents share a run, it stays in the one with the smallest id; in all
+others every sentence that such a run covers goes.  Long sentences are cut into
+pieces where the words themselves say so, and a piece counts like a sentence, so
+a shared passage falls into step soon after its start, whatever surrounds it.
+
+Scripts without spaces between words are read sign by sign, two signs as a word.
 """
 
 from __future__ import annotations
@@ -20,48 +23,94 @@ from roadlake.llm.storage import stored
 
 MIN_SENTENCES = 3
 MIN_WORDS = 20
-# A longer sentence counts as several, so that long sentences and unpunctuated text are covered too.
-LONGEST_SENTENCE = 12
+LONG_RUN = 25
+# Words this far from both ends of their sentence may end a piece: one in four does, chosen by its hash.
+CUT_MARGIN = 6
+# Where no word does, as in one word said over and over, a piece ends after so many.
+LONGEST_PIECE = 32
 
-_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+# By the last three bytes of a word; the Arabic, Urdu and Armenian signs have only two.
+_LONG_ENDS = [int.from_bytes(c.encode(), "big") for c in "。！？．｡।॥။។።…"]
+_SHORT_ENDS = [int.from_bytes(c.encode(), "big") for c in "؟۔։"]
+
+
+def _spaceless(lead: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Which UTF-8 signs, by their first two bytes, are Chinese, Japanese, Thai, Lao, Tibetan, Burmese or Khmer."""
+    return ((lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xE0) & (second >= 0xB8)
+            | (lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+            | (lead == 0xF0) & (second >= 0xA0) & (second <= 0xB3))
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start, and their lengths in half words: 2, or 1 for a sign of a script without spaces."""
+    starts = word_starts(data, offsets)
+    lead = np.flatnonzero(data >= 0xE0)
+    signs = lead[_spaceless(data[lead], data[lead + 1])] if len(lead) else lead
+    if not len(signs):
+        return starts, np.full(len(starts), 2)
+    after = signs + np.where(data[signs] == 0xF0, 4, 3)
+    after = after[after < len(data)]
+    starts = np.union1d(starts, np.concatenate([signs, after[~_IS_SPACE[data[after]]]]))
+    return starts, 2 - np.isin(starts, signs)
+
+
+def _end_sentences(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the words with these last bytes end a sentence."""
+    found = _ENDS_SENTENCE[data[ends]]
+    other = np.flatnonzero((data[ends] >= 0x80) & (ends >= 2))
+    if len(other):
+        last = ends[other]
+        short = data[last - 1].astype(np.int64) << 8 | data[last]
+        found[other] = np.isin(data[last - 2].astype(np.int64) << 16 | short, _LONG_ENDS) | np.isin(short, _SHORT_ENDS)
+    return found
 
 
 def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sentences of a slice of texts (row, first byte) and the runs that start there (hash, end sentence).
+    """Sentences of a slice of texts (row, first byte) and runs of them (hash, first sentence, end sentence).
 
-    A sentence ends after . ! or ? at the end of a word, at a line break, or
-    after LONGEST_SENTENCE words.  Where the text has no full run left, the end is 0.
+    A sentence ends after its end mark at the end of a word or at a line break.
+    The pieces of a long one are listed like sentences.  Runs ascend by their first sentence.
     """
-    starts = word_starts(data, offsets)
+    starts, sizes = _words(data, offsets)
     if not len(starts):
-        return np.zeros(0, np.int64), starts, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.int64)
+        return none, none, np.zeros(0, np.uint64), none, none
     row = np.searchsorted(offsets, starts, "right") - 1
     space = _IS_SPACE[data]
     last = np.ones(len(data), bool)
     last[:-1] = space[1:]
-    last[offsets[1:][offsets[1:] > 0] - 1] = True
+    last[starts[1:] - 1] = True
     ends = np.flatnonzero(last & ~space)
     line = np.searchsorted(np.flatnonzero(data == 10), starts)
     begins = np.ones(len(starts), bool)
-    begins[1:] = _ENDS_SENTENCE[data[ends[:-1]]] | (line[1:] != line[:-1]) | (row[1:] != row[:-1])
-    place = np.arange(len(starts))
-    begins |= (place - np.maximum.accumulate(np.where(begins, place, 0))) % LONGEST_SENTENCE == 0
-    first = np.flatnonzero(begins)
-    sentences = run_hashes(word_hashes(data, starts), first)
-
-    word_end = np.append(first, len(starts))
-    sentence = np.arange(len(first))
-    stop = np.maximum(sentence + MIN_SENTENCES, np.searchsorted(word_end, first + MIN_WORDS))
-    row = row[first]
-    stop[stop > np.searchsorted(row, row, "right")] = 0
-    runs = np.zeros(len(first), np.uint64)
-    for i in range(max(MIN_SENTENCES, MIN_WORDS)):
-        inside = np.flatnonzero(sentence + i < stop)
-        if not len(inside):
-            break
-        runs[inside] = mix(runs[inside] + sentences[inside + i])
-    return row, starts[first], runs, stop
+    begins[1:] = _end_sentences(data, ends[:-1]) | (line[1:] != line[:-1]) | (row[1:] != row[:-1])
+
+    words, place = word_hashes(data, starts), np.arange(len(starts))
+    whole = np.append(np.flatnonzero(begins), len(starts))
+    number = np.cumsum(begins) - 1
+    inner = (place - whole[number] >= CUT_MARGIN) & (whole[number + 1] - place >= CUT_MARGIN)
+    pieces = begins.copy()
+    pieces[1:] |= inner[1:] & (words[:-1] >> np.uint64(62) == 0)
+    pieces |= (place - np.maximum.accumulate(np.where(pieces, place, 0))) % LONGEST_PIECE == 0
+    first = np.flatnonzero(pieces)
+    sentences, row = run_hashes(words, first), row[first]
+
+    # Half words and whole sentences before each piece, and in all.
+    size = np.append(0, np.cumsum(sizes))[np.append(first, len(starts))]
+    ended = np.append(number[first], number[-1] + 1)
+    stop = np.minimum(np.maximum(np.searchsorted(size, size[:-1] + 2 * MIN_WORDS), np.searchsorted(ended, ended[:-1] + MIN_SENTENCES)),
+                      np.searchsorted(size, size[:-1] + 2 * LONG_RUN))
+    start = np.flatnonzero(stop <= np.searchsorted(row, row, "right"))
+    stop = stop[start]
+    runs = np.zeros(len(start), np.uint64)
+    inside, i = np.arange(len(start)), 0
+    while len(inside):
+        runs[inside] = mix(runs[inside] + sentences[start[inside] + i])
+        i += 1
+        inside = inside[start[inside] + i < stop[inside]]
+    return row, starts[first], runs, start, stop
 
 
 def remove_repeated_passages(docs: DataFrame, removed_column: str = "n_removed_sentences") -> DataFrame:
@@ -78,9 +127,9 @@ def remove_repeated_passages(docs: DataFrame, removed_column: str = "n_removed_s
         def keys(batches):
             for batch in batches:
                 for first, data, offsets in text_slices(batch.column(1)):
-                    row, _, runs, stop = sentence_runs(data, offsets)
-                    hit = np.flatnonzero((stop > 0) & (maybe.passes(runs) if maybe else True))
-                    ids = batch.column(0).take(pa.array(row[hit] + first))
+                    row, _, runs, start, _ = sentence_runs(data, offsets)
+                    hit = np.flatnonzero(maybe.passes(runs)) if maybe else np.arange(len(runs))
+                    ids = batch.column(0).take(pa.array(row[start[hit]] + first))
                     yield pa.RecordBatch.from_arrays([pa.array(runs[hit].view(np.int64)), ids], ["key", "doc_id"])
         return texts.mapInArrow(keys, "key long, doc_id long")
 
@@ -102,11 +151,13 @@ def _cut(column: pa.Array, repeated: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The texts without sentences in listed runs or in later copies of a run within the same text."""
     texts, counts = [], np.zeros(len(column), np.int64)
     for first, data, offsets in text_slices(column):
-        row, begins, runs, stop = sentence_runs(data, offsets)
+        row, begins, runs, start, stop = sentence_runs(data, offsets)
         bounds = np.searchsorted(row, np.arange(len(offsets)))
+        run_bounds = np.searchsorted(start, bounds)
         for i in range(len(offsets) - 1):
             a, b = bounds[i], bounds[i + 1]
-            own, until = runs[a:b][stop[a:b] > 0], stop[a:b][stop[a:b] > 0] - a
+            mine = slice(run_bounds[i], run_bounds[i + 1])
+            own = runs[mine]
             gone = np.ones(len(own), bool)
             gone[np.unique(own, return_index=True)[1]] = False
             if repeated[first + i].is_valid:
@@ -114,8 +165,8 @@ def _cut(column: pa.Array, repeated: pa.Array) -> tuple[pa.Array, pa.Array]:
             text = data[offsets[i]:offsets[i + 1]]
             if gone.any():
                 covered = np.zeros(b - a + 1, np.int64)
-                np.add.at(covered, np.flatnonzero(stop[a:b] > 0)[gone], 1)
-                np.add.at(covered, until[gone], -1)
+                np.add.at(covered, start[mine][gone] - a, 1)
+                np.add.at(covered, stop[mine][gone] - a, -1)
                 covered = np.cumsum(covered[:-1]) > 0
                 counts[first + i] = covered.sum()
                 begin = np.append(begins[a:b], offsets[i + 1]) - offsets[i]

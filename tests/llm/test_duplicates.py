@@ -116,6 +116,29 @@ def test_short_passages_of_lines_go_whole(table):
     assert [found[i].n_removed_lines for i in (0, 100, 110, 120, 130, 300)] == [0, 2, 3, 4, 6, 2]
 
 
+def test_passages_go_without_latin_sentences(table):
+    rng = random.Random(7)
+
+    def unpunctuated(n):
+        return " ".join(rng.choices(WORDS, k=n))
+
+    def chinese(n):
+        return "".join(chr(rng.randrange(0x4E00, 0x9000)) + "。" * (i % 15 == 14) for i in range(n))
+
+    def hindi(n):
+        return " ".join("".join(chr(rng.randrange(0x915, 0x939)) for _ in range(4)) + "।" * (i % 8 == 7) for i in range(n))
+
+    for write, join, n in ((unpunctuated, " ", 80), (chinese, "", 160), (hindi, " ", 80)):
+        rows, passages = [], [write(n) for _ in range(30)]
+        for i, passage in enumerate(passages):
+            rows += [(i, join.join([write(20 + i), passage, write(31)])), (i + 100, join.join([write(47), passage, write(20)]))]
+        found = {r.doc_id: r.text for r in remove_repeated_passages(table(rows)).collect()}
+        texts = dict(rows)
+        assert all(found[i] == texts[i] for i in range(30))
+        gone = [(len(texts[i + 100]) - len(found[i + 100])) / len(passages[i]) for i in range(30)]
+        assert min(gone) > 0.4 and sum(gone) / 30 > 0.8 and max(gone) <= 1.05
+
+
 def test_deduplication_keeps_all_columns(table):
     rows = [(1, "a b\nc d\ne f\ng h"), (2, "a b\nc d\ne f\ng h")]
     assert remove_repeated_lines(table(rows)).columns == ["doc_id", "text", "n_tokens", "spans", "n_removed_lines"]
