@@ -1,7 +1,8 @@
 """Removing passages that repeat across documents, by runs of consecutive sentences.
 
-From every sentence on, the shortest run of at least MIN_SENTENCES sentences and
-MIN_WORDS words, or of LONG_RUN words in fewer sentences, is hashed.  Where
+The shortest run of at least MIN_SENTENCES sentences and MIN_WORDS words, or of
+LONG_RUN words in fewer sentences, is hashed from every sentence on and up to
+every sentence, so a shared passage is covered to both its ends.  Where
 several documents share a run, it stays in the one with the smallest id; in all
 others every sentence that such a run covers goes.  Long sentences are cut into
 pieces where the words themselves say so, and a piece counts like a sentence, so
@@ -67,6 +68,20 @@ def _end_sentences(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return found
 
 
+def _shortest_runs(size: np.ndarray, ended: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end sentence of the shortest run that starts at each sentence and of the shortest that ends with it."""
+    until = np.minimum(np.maximum(np.searchsorted(size, size[:-1] + 2 * MIN_WORDS),
+                                  np.searchsorted(ended, ended[:-1] + MIN_SENTENCES)),
+                       np.searchsorted(size, size[:-1] + 2 * LONG_RUN))
+    since = np.maximum(np.minimum(np.searchsorted(size, size[1:] - 2 * MIN_WORDS, "right"),
+                                  np.searchsorted(ended, ended[1:] - MIN_SENTENCES, "right")),
+                       np.searchsorted(size, size[1:] - 2 * LONG_RUN, "right")) - 1
+    forth = np.flatnonzero(until <= np.searchsorted(row, row, "right"))
+    back = np.flatnonzero(since >= np.searchsorted(row, row))
+    # Both kinds often meet in the same run, which counts once.
+    return np.divmod(np.unique(np.concatenate([forth * len(size) + until[forth], since[back] * len(size) + back + 1])), len(size))
+
+
 def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sentences of a slice of texts (row, first byte) and runs of them (hash, first sentence, end sentence).
 
@@ -100,10 +115,7 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     # Half words and whole sentences before each piece, and in all.
     size = np.append(0, np.cumsum(sizes))[np.append(first, len(starts))]
     ended = np.append(number[first], number[-1] + 1)
-    stop = np.minimum(np.maximum(np.searchsorted(size, size[:-1] + 2 * MIN_WORDS), np.searchsorted(ended, ended[:-1] + MIN_SENTENCES)),
-                      np.searchsorted(size, size[:-1] + 2 * LONG_RUN))
-    start = np.flatnonzero(stop <= np.searchsorted(row, row, "right"))
-    stop = stop[start]
+    start, stop = _shortest_runs(size, ended, row)
     runs = np.zeros(len(start), np.uint64)
     inside, i = np.arange(len(start)), 0
     while len(inside):

@@ -139,6 +139,14 @@ def test_passages_go_without_latin_sentences(table):
         assert min(gone) > 0.4 and sum(gone) / 30 > 0.8 and max(gone) <= 1.05
 
 
+def test_passages_go_up_to_short_last_sentences(table):
+    rng = random.Random(8)
+    passages = [prose(rng, 8) + " " + " ".join(f"{w}." for w in rng.choices(WORDS, k=i % 5)) for i in range(20)]
+    rows = [(i + n, f"{prose(rng, 5)}\n{passage}\n{prose(rng, 5)}") for i, passage in enumerate(passages) for n in (0, 100)]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(table(rows)).collect()}
+    assert found == {i: text if i < 100 else text.replace(passages[i - 100] + "\n", "") for i, text in rows}
+
+
 def test_deduplication_keeps_all_columns(table):
     rows = [(1, "a b\nc d\ne f\ng h"), (2, "a b\nc d\ne f\ng h")]
     assert remove_repeated_lines(table(rows)).columns == ["doc_id", "text", "n_tokens", "spans", "n_removed_lines"]
