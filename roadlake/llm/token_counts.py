@@ -54,7 +54,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     known = read_cache(spark, cache).where(F.col("tokenizer_digest") == version).select("content_digest", "n_tokens")
     missing = (keys.groupBy("content_digest").agg(F.min("doc_id").alias("doc_id"))
                .join(known.select("content_digest"), "content_digest", "left_anti"))
-    skipped = stored(keys.join(missing, ["content_digest", "doc_id"], "left_anti").select("doc_id").distinct(),
+    skipped = stored(keys.join(missing, ["content_digest", "doc_id"], "left_anti").select("doc_id", "content_digest").distinct(),
                      "token-skips")
 
     def encode(batches):
@@ -66,7 +66,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
 
     # Texts stay where they are read, but for those that may have to be skipped.
     doubtful, others = split_by_id(docs, skipped)
-    fresh = (doubtful.join(skipped.hint("merge"), "doc_id", "left_anti").union(others).select(digest, "text")
+    doubtful = doubtful.select("doc_id", digest, "text").join(skipped.hint("merge"), ["doc_id", "content_digest"], "left_anti")
+    fresh = (doubtful.select("content_digest", "text").union(others.select(digest, "text"))
              .mapInArrow(encode, "content_digest binary, n_tokens long")
              .groupBy("content_digest").agg(F.max("n_tokens").alias("n_tokens")))
     fresh.select("content_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache)

@@ -49,6 +49,12 @@ def test_known_texts_are_not_encoded_again(spark, table, tokenizers_dir, tmp_pat
     assert token_counts.read_cache(spark, cache).count() == 4
 
 
+def test_texts_that_share_an_id_are_all_counted(table, tokenizers_dir, tmp_path):
+    rows = [(1, "One text."), (2, "One text."), (2, "Another, longer text.")]
+    counts = token_counts.count_tokens(table(rows), os.path.join(tokenizers_dir, "byte_bpe_50k.json"), str(tmp_path / "cache"))
+    assert sorted((r.doc_id, r.n_bytes) for r in counts.collect()) == [(1, 9), (2, 9), (2, 21)]
+
+
 def test_packed_pieces_hold_every_id_once_without_padding(table, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     encoder = LibraryEncoder(read_file(path))
