@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm import byte_bpe, language_id, line_dedup, neighbours, ngram_join, packing, personal_data
-from roadlake.llm import quality_rules, sentence_dedup, token_counts
+from roadlake.llm import quality_rules, sentence_dedup, token_counts, whitening
 from roadlake.llm.tokenizer_files import tokenizer_path
 from roadlake.session import new_run_folder
 from roadlake.sources.tables import read_table
@@ -72,3 +72,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     base_failed = F.col("failed").bitwiseAND(F.lit(quality_rules.BASE_POLICY.mask)) != 0
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), "kept", "failed")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 directions in which all of them vary most, uncorrelated and of unit variance."""
+    return whitening.whitened_components(read_table(spark, folder, "embeddings"), k=32)
