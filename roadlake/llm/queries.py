@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm import byte_bpe, language_id, line_dedup, neighbours, ngram_join, packing, personal_data
-from roadlake.llm import quality_rules, sentence_dedup, token_counts, whitening
+from roadlake.llm import quality_rules, sentence_dedup, token_counts, warc, whitening
 from roadlake.llm.tokenizer_files import tokenizer_path
 from roadlake.session import new_run_folder
 from roadlake.sources.tables import read_table
@@ -77,3 +77,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding along the 32 directions in which all of them vary most, uncorrelated and of unit variance."""
     return whitening.whitened_components(read_table(spark, folder, "embeddings"), k=32)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to WARC archives, equal ones once, and read them back from there."""
+    archives = new_run_folder(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    return warc.archived_pages(spark, archives)
