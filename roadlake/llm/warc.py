@@ -71,12 +71,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0, compre
     pages.select(record).write.option("lineSep", 2 * LINE).option("compression", compression).text(folder)
 
 
-def _candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """All pieces of the archives with what their headers say.
-
-    ``start`` is where the text of a piece starts in its file, ``next`` where
-    that of the following record must; null if the piece has no valid header.
-    """
+def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All pieces of the archives, numbered by ``row``, with what their headers say."""
     where = F.col("_metadata")
     pieces = (spark.read.option("lineSep", BETWEEN).text(folder)
               .select(where.file_path.alias("file"), where.file_block_start.alias("block"),
@@ -99,8 +95,16 @@ def _candidates(spark: SparkSession, folder: str) -> DataFrame:
         header("WARC-Payload-Digest", r"sha1:([A-Za-z2-7]+)").alias("declared_digest"))
     # The last line break before a successor belongs to what the reader splits by.
     whole = F.col("body") + F.col("payload_bytes") + 3 <= F.col("size")
-    pieces = stored(pieces.withColumn("payload_digest", F.when(whole, payload_digest(_payload()))), "warc-pieces")
-    placed = running_sums(pieces, "file", [F.col("row")], F.col("block"), {"end": F.col("size") + len(BETWEEN)})
+    return stored(pieces.withColumn("payload_digest", F.when(whole, payload_digest(_payload()))), "warc-pieces")
+
+
+def _candidates(pieces: DataFrame) -> DataFrame:
+    """``pieces`` without their texts, but with their places.
+
+    ``start`` is where the text of a piece starts in its file, ``next`` where
+    that of the following record must; null if the piece has no valid header.
+    """
+    placed = running_sums(pieces.drop("piece"), "file", [F.col("row")], F.col("block"), {"end": F.col("size") + len(BETWEEN)})
     start = F.col("end") - F.col("size") - len(BETWEEN)
     return placed.withColumn("start", start).withColumn("next", start + F.col("body") + F.col("payload_bytes") + 4 + MAGIC)
 
@@ -136,14 +140,16 @@ def reachable(links: DataFrame) -> DataFrame:
     return links.join(runs.where("reached").select("file", F.col("start").alias("run")), ["file", "run"]).select("file", "start")
 
 
-def _cut_payloads(records: DataFrame, candidates: DataFrame) -> DataFrame:
+def _cut_payloads(records: DataFrame, candidates: DataFrame, pieces: DataFrame) -> DataFrame:
     """Payloads (file, start, rejoined) of the records that hold the magic and so came in several pieces."""
     cut = records.where("payload_digest is null").select("file", "start", "next", "body", "payload_bytes")
     stretches = cut.withColumn("stretch", F.explode(F.sequence(F.floor(F.col("start") / STRETCH), F.floor((F.col("next") - 1) / STRETCH))))
-    pieces = candidates.select("file", F.floor(F.col("start") / STRETCH).alias("stretch"), F.col("start").alias("at"), "piece")
-    inside = stretches.join(pieces, ["file", "stretch"]).where("at >= start and at < next")
-    joined = inside.groupBy("file", "start", "body", "payload_bytes").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("at", "piece"))).getField("piece"), BETWEEN).alias("piece"))
+    places = candidates.select("file", F.floor(F.col("start") / STRETCH).alias("stretch"), F.col("start").alias("at"), "row")
+    inside = stretches.join(places, ["file", "stretch"]).where("at >= start and at < next").drop("stretch", "next")
+    # Few records are cut.  As a table of known size they are brought to the texts, not all texts to them.
+    texts = stored(inside, "warc-cut").join(pieces.select("row", "piece"), "row")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "piece"))).getField("piece")
+    joined = texts.groupBy("file", "start", "body", "payload_bytes").agg(F.array_join(in_order, BETWEEN).alias("piece"))
     return joined.select("file", "start", _payload().alias("rejoined"))
 
 
@@ -154,10 +160,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     payload_bytes, payload_digest (computed) and payload (binary).  A damaged
     archive is read up to the damage.
     """
-    candidates = _candidates(spark, folder)
+    pieces = _pieces(spark, folder)
+    candidates = _candidates(pieces)
     links = candidates.where("next is not null").select("file", "block", "start", "next")
     records = candidates.join(reachable(links), ["file", "start"])
-    records = records.join(_cut_payloads(records, candidates), ["file", "start"], "left")
+    records = (records.join(_cut_payloads(records, candidates, pieces), ["file", "start"], "left")
+               .join(pieces.select("row", "piece"), "row"))
     return records.select(
         "record_type", "record_id", "refers_to", "url", "declared_digest", "payload_bytes",
         F.coalesce("payload_digest", payload_digest(F.col("rejoined"))).alias("payload_digest"),
