@@ -31,7 +31,10 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut multi-line passages that an earlier document has too."""
-    return _with_length(remove_repeated_lines(docs, "removed").drop("removed"))
+    counted = "n_removed_lines"
+    while counted in docs.columns:
+        counted += "_"
+    return _with_length(remove_repeated_lines(docs, counted).drop(counted))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

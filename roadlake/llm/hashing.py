@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
+_BASE = 0x9E3779B97F4A7C15  # of all polynomial hashes
 
 _BYTES = np.arange(256, dtype=np.uint64)
 _IS_SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
@@ -29,14 +30,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _weights(n: int, known: list[np.ndarray] = [np.zeros(0, np.uint64)]) -> np.ndarray:
-    """``n`` fixed pseudo-random odd multipliers, one per position."""
-    if len(known[0]) < n:
-        steps = np.arange(1, max(n, 1024) + 1, dtype=np.uint64)
-        known[0] = mix(steps * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+def _weights(n: int, known: list[np.ndarray] = []) -> np.ndarray:
+    """``n`` or more fixed pseudo-random odd multipliers, one per position; only a table of bounded size is kept."""
+    if not known or n > len(known[0]):
+        steps = np.arange(1, max(n, SLICE_BYTES // 8) + 1, dtype=np.uint64)
+        found = mix(steps * np.uint64(_BASE)) | np.uint64(1)
+        if known:
+            return found
+        known.append(found[:SLICE_BYTES // 8])
+        return found
     return known[0]
 
 
+def row_slices(batch: pa.RecordBatch, at: int, slice_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts (column ``at``) have about ``slice_bytes``, so that less is copied at once."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy())
+    row = 0
+    while row < len(sizes):
+        stop = max(row + 1, int(np.searchsorted(sizes, (sizes[row - 1] if row else 0) + slice_bytes, "right")))
+        yield batch.slice(row, stop - row)
+        row = stop
+
+
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``slice_bytes``: (first row, bytes, row offsets).
 
@@ -66,28 +81,36 @@ def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(values * weights[position], begins))
 
 
-_BASE = 0x9E3779B97F4A7C15
-
-
-def _powers(base: int, n: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
-    """The first ``n`` or more powers of an odd number modulo 2 ** 64."""
-    if len(known.get(base, ())) < n:
-        powers = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+def _powers(base: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
+    """The first powers of an odd number modulo 2 ** 64, enough for one slice."""
+    if base not in known:
+        powers = np.full(SLICE_BYTES + 1, base, np.uint64)
         powers[0] = 1
         known[base] = np.cumprod(powers)
     return known[base]
 
 
-def byte_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One hash per run of byte ``values``, as ``run_hashes`` but faster; for runs of bytes only.
+def byte_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One hash per run of bytes, as ``run_hashes`` but faster; ``values`` has the number that each byte stands for.
 
     The hash is a polynomial in a fixed base.  Its powers count from the start of
-    the slice, so the sum of a run is divided by the power at which it starts.
+    a slice, so the sum of a run is divided by the power at which it starts.  A
+    text longer than a slice is summed in several, which takes no more memory.
     """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    sums = np.add.reduceat(values * _powers(_BASE, len(values))[:len(values)], starts)
-    return mix(sums * _powers(pow(_BASE, -1, 1 << 64), len(values))[starts])
+    sums = np.zeros(len(starts), np.uint64)
+    for at in range(int(starts[0]), len(data), SLICE_BYTES):
+        part = values[data[at:at + SLICE_BYTES]]
+        first, last = np.searchsorted(starts, [at, at + len(part)])
+        begins = starts[first:last] - at
+        if not len(begins) or begins[0]:
+            # The run before goes on in this slice.
+            begins, first = np.append(0, begins), first - 1
+        found = np.add.reduceat(part * _powers(_BASE)[:len(part)], begins) * _powers(pow(_BASE, -1, 1 << 64))[begins]
+        found[:1] *= np.uint64(pow(_BASE, at - int(starts[first]), 1 << 64))
+        sums[first:last] += found
+    return mix(sums)
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -103,7 +126,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> np.ndarray:
     """One hash per word, optionally with A-Z read as a-z."""
-    return byte_hashes((_LOWER_VALUE if lower else _VALUE)[data], starts)
+    return byte_hashes(data, starts, _LOWER_VALUE if lower else _VALUE)
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:

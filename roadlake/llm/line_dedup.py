@@ -2,10 +2,12 @@
 
 Every pair of neighbouring lines is compared, wherever it stands, so a shared
 passage of two or more lines is found whole, whatever surrounds it.  Where
-several documents contain a pair, byte for byte, it stays in the document with
-the smallest id, and its lines go from all others; repeated within one document,
-its first copy stays.  Blank lines make no pair of their own: they belong to the
-line before them.
+several documents contain a pair, it stays in the document with the smallest id,
+and its lines go from all others; repeated within one document, its first copy
+stays.  Blank lines make no pair of their own: they belong to the line before them.
+
+Lines that go together must hold MIN_SIGNS bytes of text.  So program code keeps
+its closing brackets and other short lines that are the same everywhere.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.hashing import byte_hashes, mix, text_column, text_slices
-from roadlake.llm.repeats import KeyFilter, schema_with, shared_keys, with_lists
+from roadlake.llm.repeats import KeyFilter, cut_texts, shared_keys
 from roadlake.llm.storage import stored
 
+MIN_SIGNS = 64
+
 _LINE_VALUE = (np.arange(256) + 1).astype(np.uint64)
 _LINE_VALUE[10] = 0
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -36,7 +40,7 @@ def line_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         return (*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     breaks = np.flatnonzero(data == 10) + 1
     begins = np.union1d(offsets[:-1][np.diff(offsets) > 0], breaks[breaks < len(data)])
-    lines = byte_hashes(_LINE_VALUE[data], begins)
+    lines = byte_hashes(data, begins, _LINE_VALUE)
     row = np.searchsorted(offsets, begins, "right") - 1
     filled = np.flatnonzero(np.logical_or.reduceat(~_IS_SPACE[data], begins))
     following = np.append(filled[1:], len(lines))[:len(filled)]
@@ -50,14 +54,14 @@ def line_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return row[filled], begins[filled], until - filled, keys, stop
 
 
-def _digest(pair: np.ndarray) -> int:
-    return int.from_bytes(blake2b(pair.tobytes().rstrip(b"\n"), digest_size=8).digest(), "little", signed=True)
+def _digest(pair: np.ndarray) -> bytes:
+    return blake2b(pair.tobytes().rstrip(b"\n"), digest_size=16).digest()
 
 
 def remove_repeated_lines(docs: DataFrame, removed_column: str = "n_removed_lines") -> DataFrame:
     """Remove repeated passages of two or more lines from ``text``; all columns and rows stay.
 
-    Adds ``removed_column``, the number of lines removed.  A null text stays
+    Adds ``removed_column``, the number of lines removed, in place of any column of that name.  A null text stays
     null, and a text may end up empty.  Rows without doc_id keep their lines
     unless they repeat within the row.  Rows that share a doc_id count as one
     document.
@@ -82,23 +86,13 @@ def remove_repeated_lines(docs: DataFrame, removed_column: str = "n_removed_line
                 digests = [_digest(data[a:b]) for a, b in zip(start[hit].tolist(), stop[hit].tolist())]
                 ids = batch.column(0).take(pa.array(row[hit] + first))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[hit].view(np.int64)), ids, pa.array(digests, pa.int64())], ["key", "doc_id", "digest"])
+                    [pa.array(key[hit].view(np.int64)), ids, pa.array(digests, pa.binary())], ["key", "doc_id", "digest"])
 
-    found = stored(texts.mapInArrow(candidates, "key long, doc_id long, digest long"), "line-candidates")
+    found = stored(texts.mapInArrow(candidates, "key long, doc_id long, digest binary"), "line-candidates")
     # Grouping and joining by a cryptographic digest too makes equal hashes of different lines harmless.
     firsts = found.groupBy("key", "digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     repeated = found.join(firsts.where("first_id < last_id"), ["key", "digest"]).where("doc_id > first_id")
-    joined = with_lists(docs, repeated)
-    at = docs.columns.index("text")
-
-    def cut(batches):
-        for batch in batches:
-            repeated = batch.column(batch.num_columns - 1)
-            texts, counts = _cut(batch.column(at), repeated)
-            columns = [*batch.columns[:at], texts, *batch.columns[at + 1:-1], counts]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], removed_column])
-
-    return joined.mapInArrow(cut, schema_with(docs, removed_column))
+    return cut_texts(docs, repeated, _cut, removed_column)
 
 
 def _cut(column: pa.Array, repeated: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -112,12 +106,16 @@ def _cut(column: pa.Array, repeated: pa.Array) -> tuple[pa.Array, pa.Array]:
             text = data[offsets[i]:offsets[i + 1]]
             own = keys[a:b - 1].view(np.int64).tolist() if b > a else []
             if gone or len(own) > len(set(own)):
+                signs = np.add.reduceat(~_IS_SPACE[text], begins[a:b] - offsets[i])
                 gone, firsts, covered = set(gone or ()), {}, np.zeros(b - a, bool)
                 for j, key in enumerate(own, a):
                     k = firsts.setdefault(key, j)
                     # A copy that overlaps the first one would take lines from it.
                     if (key in gone or j > k + 1) and (j == k or _same(data, begins, stop, j, k)):
                         covered[j - a:j - a + 2] = True
+                edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
+                for start, end in edges.reshape(-1, 2):
+                    covered[start:end] = signs[start:end].sum() >= MIN_SIGNS
                 counts[first + i] = lines[a:b][covered].sum()
                 ends = np.append(begins[a:b], offsets[i + 1])
                 text = text[np.repeat(np.append(True, ~covered), np.diff(ends, prepend=offsets[i]))]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.llm.hashing import row_slices
 from roadlake.llm.storage import stored
 
 FILTER_BITS = 1 << 25
@@ -45,10 +48,11 @@ class KeyFilter:
         return (self.table.value[place >> 6] >> (place & 63)) & 1 == 1
 
 
-def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_id(docs: DataFrame, ids: DataFrame, change: Callable | None = None, schema=None) -> tuple[DataFrame, DataFrame]:
     """``docs`` in two: rows whose doc_id may be among ``ids`` (doc_id), and rows whose doc_id is not.
 
     Only the first part needs a join, so the texts of all others stay where they are.
+    ``change`` (batches to batches of ``schema``) is applied to these others in the same pass.
     """
     member = KeyFilter(ids.select(F.col("doc_id").alias("key")))
     at = docs.columns.index("doc_id")
@@ -59,23 +63,34 @@ def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
                 key = pc.fill_null(batch.column(at).cast(pa.int64()), 0).to_numpy().view(np.uint64)
                 inside = member.passes(key) & pc.is_valid(batch.column(at)).to_numpy(zero_copy_only=False)
                 yield batch.filter(pa.array(inside == wanted))
+        if change and not wanted:
+            return docs.mapInArrow(lambda batches: change(rows(batches)), schema)
         return docs.mapInArrow(rows, docs.schema)
 
     return part(True), part(False)
 
 
-def with_lists(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs`` with a last column holding the document's own ``keys`` (key, doc_id) as a list, or null.
+def cut_texts(docs: DataFrame, keys: DataFrame, cut: Callable, removed_column: str) -> DataFrame:
+    """``docs`` with every text cut by ``cut``, and ``removed_column``, in place of any column of that name.
 
+    ``cut`` takes texts and, for each, the document's own ``keys`` (key, doc_id) as
+    a list or null, and returns the new texts and the number of parts removed.
     The lists are as short as the documents themselves, however common a key is.
     """
+    docs = docs.drop(removed_column)
     lists = stored(keys.groupBy("doc_id").agg(F.collect_set("key").alias("__keys")), "key-lists")
-    listed, others = split_by_id(docs, lists)
+    names = [*docs.columns, removed_column]
+    at, n = names.index("text"), len(docs.columns)
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"`{removed_column}` long"])
+
+    def change(batches):
+        for batch in batches:
+            for rows in row_slices(batch, at):
+                listed = rows.column(n) if rows.num_columns > n else pa.nulls(len(rows), pa.list_(pa.int64()))
+                texts, counts = cut(rows.column(at), listed)
+                yield pa.RecordBatch.from_arrays([*rows.columns[:at], texts, *rows.columns[at + 1:n], counts], names)
+
+    listed, others = split_by_id(docs, lists, change, schema)
     lists = lists.withColumnRenamed("doc_id", "__listed_id").hint("merge")
     joined = listed.join(lists, F.col("doc_id").cast("long") == F.col("__listed_id"), "left").select(*docs.columns, "__keys")
-    return joined.union(others.withColumn("__keys", F.lit(None).cast("array<long>")))
-
-
-def schema_with(docs: DataFrame, counted: str) -> str:
-    """The schema of ``docs`` plus a column of counts."""
-    return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"`{counted}` long"])
+    return joined.mapInArrow(change, schema).union(others)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.hashing import mix, run_hashes, text_column, text_slices, word_hashes, word_starts
-from roadlake.llm.repeats import KeyFilter, schema_with, shared_keys, with_lists
+from roadlake.llm.repeats import KeyFilter, cut_texts, shared_keys
 from roadlake.llm.storage import stored
 
 MIN_SENTENCES = 3
@@ -128,7 +128,7 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
 def remove_repeated_passages(docs: DataFrame, removed_column: str = "n_removed_sentences") -> DataFrame:
     """Remove sentences that repeated runs cover from ``text``; all columns and rows stay.
 
-    Adds ``removed_column``, the number of sentences removed.  A null text stays
+    Adds ``removed_column``, the number of sentences removed, in place of any column of that name.  A null text stays
     null, and a text may end up empty.  Runs repeated within one document keep
     their first place.  Rows without doc_id are only compared with themselves,
     and rows that share a doc_id count as one document.
@@ -147,16 +147,7 @@ def remove_repeated_passages(docs: DataFrame, removed_column: str = "n_removed_s
 
     shared = stored(shared_keys(keys_of()), "sentence-runs")
     repeated = keys_of(KeyFilter(shared)).join(shared, "key").where("doc_id > first_id")
-    joined = with_lists(docs, repeated)
-    at = docs.columns.index("text")
-
-    def cut(batches):
-        for batch in batches:
-            texts, counts = _cut(batch.column(at), batch.column(batch.num_columns - 1))
-            columns = [*batch.columns[:at], texts, *batch.columns[at + 1:-1], counts]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], removed_column])
-
-    return joined.mapInArrow(cut, schema_with(docs, removed_column))
+    return cut_texts(docs, repeated, _cut, removed_column)
 
 
 def _cut(column: pa.Array, repeated: pa.Array) -> tuple[pa.Array, pa.Array]:

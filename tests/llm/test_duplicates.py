@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from roadlake.llm import hashing
 from roadlake.llm.components import connected_components
 from roadlake.llm.line_dedup import remove_repeated_lines
 from roadlake.llm.ngram_join import similar_documents
@@ -102,15 +103,16 @@ def test_repeated_passages_go_from_all_but_the_first(table):
 
 def test_short_passages_of_lines_go_whole(table):
     rng = random.Random(6)
-    passages = ["\n".join(prose(rng, 1) for _ in range(n)) + "\n" for n in (2, 3, 4, 6) for _ in range(10)]
+    passages = ["\n".join(prose(rng, 4) for _ in range(n)) + "\n" for n in (2, 3, 4, 6) for _ in range(10)]
     rows, rest = [], {}
     for i, passage in enumerate(passages):
         for doc_id in (i, i + 100):
             before, after = prose(rng, 2) + "\n\n", prose(rng, 2)
             rows.append((doc_id, before + passage + after))
             rest[doc_id] = before + after if doc_id >= 100 else rows[-1][1]
-    rows += [(300, "a\nb\n\nc\na\nb"), (301, "d\nd\nd"), (302, "\n\ne\n\n\n"), (303, "f\n\n\ne\n\n")]
-    rest |= {300: "a\nb\n\nc\n", 301: "d\nd\nd", 302: rows[-2][1], 303: rows[-1][1]}
+    a, b, d = "a" * 50, "b " * 50, "d" * 90
+    rows += [(300, f"{a}\n{b}\n\nc\n{a}\n{b}"), (301, f"{d}\n{d}\n{d}"), (302, "\n\ne\n\n\n"), (303, "f\n\n\ne\n\n")]
+    rest |= {300: f"{a}\n{b}\n\nc\n", 301: f"{d}\n{d}\n{d}", 302: rows[-2][1], 303: rows[-1][1]}
     found = {r.doc_id: r for r in remove_repeated_lines(table(rows)).collect()}
     assert {i: r.text for i, r in found.items()} == rest
     assert [found[i].n_removed_lines for i in (0, 100, 110, 120, 130, 300)] == [0, 2, 3, 4, 6, 2]
@@ -150,3 +152,55 @@ def test_passages_go_up_to_short_last_sentences(table):
 def test_deduplication_keeps_all_columns(table):
     rows = [(1, "a b\nc d\ne f\ng h"), (2, "a b\nc d\ne f\ng h")]
     assert remove_repeated_lines(table(rows)).columns == ["doc_id", "text", "n_tokens", "spans", "n_removed_lines"]
+
+
+def test_hashes_do_not_depend_on_slices(monkeypatch):
+    rng = np.random.default_rng(1)
+    data = rng.integers(0, 256, 5000).astype(np.uint8)
+    starts = np.sort(rng.choice(5000, 40, replace=False))
+    whole = hashing.byte_hashes(data, starts, hashing._VALUE)
+    monkeypatch.setattr(hashing, "SLICE_BYTES", 64)
+    assert (hashing.byte_hashes(data, starts, hashing._VALUE) == whole).all()
+
+
+def test_deduplicating_a_result_again_changes_nothing(table):
+    rng = random.Random(9)
+    text = "\n".join(prose(rng, 1) for _ in range(30))
+    for clean in (remove_repeated_lines, remove_repeated_passages):
+        once = clean(table([(1, text), (2, text)]))
+        again = clean(once)
+        assert again.columns == once.columns
+        assert sorted((r.doc_id, r.text) for r in again.collect()) == [(1, text), (2, "")]
+
+
+def test_program_code_keeps_its_closing_lines(table):
+    python = "def {0}(x):\n    if x > {1}:\n        return x * {1}\n    else:\n        return None\n"
+    braces = "int {0}(int x) {{\n  for (;;) {{\n    if (x > {1}) {{\n      x -= {1};\n    }}\n  }}\n}}\n"
+    notice = "".join(f"# Line {i} of a notice that every file of the project has.\n" for i in range(6))
+    rows = [(10 * j + i, notice * (i > 2) + code.format(f"f{i}", i)) for i in range(6) for j, code in enumerate((python, braces))]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(table(rows)).collect()}
+    assert found == {i: text if i == 3 else text.replace(notice, "") for i, text in rows}
+
+
+def test_repeated_lines_equal_brute_force(table):
+    rng = random.Random(12)
+    pool = [prose(rng, 3) for _ in range(60)]
+    rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 12)))) for i in range(60)]
+    firsts, expected = {}, {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        own = {}
+        for j, pair in enumerate(zip(lines, lines[1:])):
+            k = own.setdefault(pair, j)
+            if firsts.get(pair, i) < i or j > k + 1:
+                gone |= {j, j + 1}
+        for pair in own:
+            firsts.setdefault(pair, i)
+        expected[i] = [line for j, line in enumerate(lines) if j not in gone]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(table(rows)).collect()}
+    assert {i: [line for line in text.split("\n") if line] for i, text in found.items()} == expected
+
+
+def test_no_documents_are_left_empty(table):
+    for clean in (remove_repeated_lines, remove_repeated_passages):
+        assert clean(table([])).count() == 0
