@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.expressions import bind
+from roadlake.llm.expressions import FOLD_BLOCK, bind, fold_list
 
 THRESHOLD = 0.5
 CONTEXT_CHARS = 40
@@ -110,32 +110,25 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 def _spans(text: Column, number: int, kind: Kind) -> Column:
     """Confirmed spans of one kind.  A match starts after all text between and inside the matches before it."""
     def place(matches: Column) -> Column:
+        def step(done: Column, x: Column) -> tuple[Column, Column]:
+            start = done["at"] + F.length(x["gap"])
+            before = F.right(F.concat(done["before"], x["gap"]), F.lit(CONTEXT_CHARS))
+            score = F.lit(kind.score) + F.when(F.lower(before).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+            span = F.array(F.struct(start.alias("start"), F.lit(number).alias("kind_no"), (start + F.length(x["match"])).alias("end"),
+                                    F.lit(kind.name).alias("kind"), score.alias("score")))
+            following = F.struct((start + F.length(x["match"])).alias("at"),
+                                 F.right(F.concat(before, x["match"]), F.lit(CONTEXT_CHARS)).alias("before"))
+            return following, F.when(kind.valid(x["match"]), F.filter(span, lambda s: s["score"] >= THRESHOLD)).otherwise(
+                F.array()).cast(f"array<{SPAN}>")
+
         between = F.split(text, kind.pattern, -1)
-        placed = F.aggregate(
-            F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match")),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("found")),
-            lambda done, x: bind(done["at"] + F.length(x["gap"]), lambda start: F.struct(
-                (start + F.length(x["match"])).alias("at"),
-                F.concat(done["found"], F.array(F.struct(
-                    start.alias("start"), (start + F.length(x["match"])).alias("end"), x["match"].alias("match"))))
-                .alias("found"))))["found"]
-        confirmed = F.filter(placed, lambda s: kind.valid(s["match"]))
-        scored = F.transform(confirmed, lambda s: F.struct(
-            s["start"].alias("start"), F.lit(number).alias("kind_no"), s["end"].alias("end"), F.lit(kind.name).alias("kind"),
-            (F.lit(kind.score) + F.when(_near(text, s["start"]).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0))
-            .alias("score")))
-        return F.filter(scored, lambda s: s["score"] >= THRESHOLD).cast(f"array<{SPAN}>")
+        pieces = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"))
+        return bind(pieces, lambda p: fold_list(p, F.struct(F.lit(0).alias("at"), F.lit("").alias("before")), step, f"array<{SPAN}>"))
 
     return bind(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda m: F.when(
         F.size(m) > 0, place(m)).otherwise(F.array().cast(f"array<{SPAN}>")))
 
 
-def _near(text: Column, start: Column) -> Column:
-    """The text just before a span, in lower case."""
-    first = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    return F.lower(F.substring(text, first + 1, start - first))
-
-
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``: all personal data of ``text`` by start, then kind (start, kind_no, end, kind, score).
 
@@ -158,15 +151,29 @@ def mask_personal_data(found: DataFrame) -> DataFrame:
     text stays null.
     """
     text = F.col("text")
-    parts = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda done, s: F.when(s["start"] >= done["at"], F.struct(
-            s["end"].alias("at"),
-            F.concat(done["parts"], F.array(
-                F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
-            .alias("parts"))).otherwise(F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["parts"].alias("parts"))),
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, parts).otherwise(text)).drop("spans")
+
+    def merge(at: Column, s: Column) -> tuple[Column, Column]:
+        # What an earlier span covers up to ``at`` goes with that span; a longer end goes too, without a name.
+        part = F.struct(F.greatest(at, s["start"]).alias("start"), s["end"].alias("end"),
+                        F.when(s["start"] >= at, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("").alias("name"))
+        return F.greatest(at, s["end"]), F.when(s["end"] > at, F.array(part)).otherwise(F.array())
+
+    def mask(parts: Column) -> Column:
+        def end(i: Column) -> Column:
+            return F.when(i > 0, F.get(parts, i - 1)["end"]).otherwise(0)
+
+        def block(i: Column) -> Column:
+            # Counting signs from the start of the text for every span would take too long.
+            first, last = i * FOLD_BLOCK, F.least((i + 1) * FOLD_BLOCK, F.size(parts))
+            own = F.substring(text, end(first) + 1, end(last) - end(first))
+            return bind(own, lambda near: F.array_join(F.transform(F.sequence(first, last - 1), lambda j: F.concat(
+                F.substring(near, end(j) - end(first) + 1, F.get(parts, j)["start"] - end(j)), F.get(parts, j)["name"])), ""))
+
+        blocks = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / FOLD_BLOCK).cast("int"))
+        return F.concat(F.array_join(F.transform(blocks, block), ""), F.substring(text, end(F.size(parts)) + 1, F.length(text)))
+
+    merged = fold_list(F.col("spans"), F.lit(0), merge, "array<struct<start:int,end:int,name:string>>")
+    return found.withColumn("text", F.when(F.size("spans") > 0, bind(merged, mask)).otherwise(text)).drop("spans")
 
 
 def span_text(spans: Column) -> Column:

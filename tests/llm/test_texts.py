@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from roadlake.llm.language_id import identify_language, learn_profiles
 from roadlake.llm.neighbours import nearest_neighbours
-from roadlake.llm.personal_data import find_personal_data, mask_personal_data, personal_data_report
+from roadlake.llm.personal_data import SPAN, find_personal_data, mask_personal_data, personal_data_report
 from roadlake.llm.quality_rules import DEFAULT_POLICY, ablation, apply_policy, good_documents, quality_ledger
 
 ROWS = [
@@ -58,6 +60,54 @@ def test_spans_are_found_confirmed_and_masked(table):
     assert masked[7] is None and masked[8] == rows[7][1]
 
 
+def luhn(number):
+    digits = [int(c) for c in reversed(number)]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+
+def test_base_kinds_equal_python_patterns(table):
+    rng = random.Random(11)
+    parts = ["a.b@c.de", "x@y", "@", "1.2.3.4", "256.1.1.1", "0010.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 555-1234",
+             "+12 3", " ", " ", "é", ".", "-", "7", "call ", "\n", "12345678901234567890", "+"]
+    rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 40)))) for i in range(400)]
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    found = {r.doc_id: r for r in personal_data_report(table(rows)).collect()}
+    for i, text in rows:
+        spans = sorted((m.start(), k, m.end(), kind) for k, (kind, (pattern, valid)) in enumerate(patterns.items())
+                       for m in re.finditer(pattern, text) if valid(m[0]))
+        assert found[i].base_sha256 == hashlib.sha256(",".join(f"{kind}:{a}:{b}" for a, _, b, kind in spans).encode()).hexdigest()
+
+
+def test_masking_equals_python_slices(spark):
+    rng, rows = random.Random(13), []
+    for i in range(60):
+        text = "".join(rng.choices("abcé ", k=3000))
+        starts = sorted(rng.sample(range(2900), rng.choice([0, 1, 5, 700])))
+        rows.append((i, text, [(a, 0, a + rng.randint(1, 9), "ip", 1.0) for a in starts]))
+    table = spark.createDataFrame(rows, f"doc_id long, text string, spans array<{SPAN}>")
+    found = {r.doc_id: r.text for r in mask_personal_data(table).collect()}
+    for i, text, spans in rows:
+        expected, at = "", 0
+        for start, _, end, _, _ in spans:
+            if start >= at:
+                expected += text[at:start] + "[IP]"
+            at = max(at, end)
+        assert found[i] == expected + text[at:]
+
+
+def test_texts_full_of_numbers_take_linear_time(table):
+    began = time.monotonic()
+    text = " ".join(f"{i % 200}.{i % 7}.0.1" for i in range(100_000))
+    found = find_personal_data(table([(1, text)]))
+    assert found.select(F.size("spans")).first()[0] == 100_000
+    assert mask_personal_data(found).first().text == " ".join(["[IP]"] * 100_000)
+    assert time.monotonic() - began < 60
+
+
 def test_account_numbers_end_where_their_country_says(table):
     # Published sample numbers, no real accounts.
     numbers = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "GB82WEST12345698765432",
