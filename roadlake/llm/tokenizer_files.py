@@ -13,9 +13,10 @@ import re
 
 import numpy as np
 
-CACHED_PARTS = 1_200_000
+# Some 200 bytes each; idle workers hold them too, beside the memory of later jobs.
+CACHED_PARTS = 600_000
 # Words whose pieces are remembered too are cheap to put together again.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 # Control characters that Python counts as white space but tokenizer patterns do not.
 _UNSAFE = re.compile("[\x1c-\x1f]")
