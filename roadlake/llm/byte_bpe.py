@@ -26,8 +26,8 @@ from roadlake.llm.tokenizer_files import read_file
 # The split pattern that belongs to the rank files: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Most words, and most pairs of tokens, that a worker remembers: about 80 MB each.
-REMEMBERED = 400_000
+# Most words, and most pairs of tokens, that a worker remembers: about 60 MB each.
+REMEMBERED = 300_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -158,6 +158,9 @@ def encode_documents(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN)
         for batch in batches:
             ids = [coder.encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        # Idle workers share the memory with those at work.
+        coder.clear()
+        coder.fits.clear()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         encode, "doc_id long, ids binary")

@@ -119,6 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
                 if len(rows) >= 2000:
                     yield _batch(rows)
                     rows.clear()
+        encoder.forget()
         rest = open_windows.rest()
         lengths = _final_lengths(sum(len(p[2]) for p in rest) // 4, size)
         pieces = iter(rest)

@@ -63,6 +63,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
             counts = [len(encoder.encode(t.as_py())) // 4 for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(counts, np.int64))], ["content_digest", "n_tokens"])
+        encoder.forget()
 
     # Texts stay where they are read, but for those that may have to be skipped.
     doubtful, others = split_by_id(docs, skipped)

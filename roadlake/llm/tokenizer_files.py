@@ -13,7 +13,7 @@ import re
 
 import numpy as np
 
-# Some 200 bytes each; idle workers hold them too, beside the memory of later jobs.
+# Some 200 bytes each.
 CACHED_PARTS = 600_000
 # Words whose pieces are remembered too are cheap to put together again.
 CACHED_WORDS = 250_000
@@ -111,6 +111,11 @@ class LibraryEncoder:
             return self._library(text)
         return b"".join(map(self.parts.__getitem__, self.cut(text)))
 
+    def forget(self) -> None:
+        """Free the remembered parts at the end of a task, as idle workers share the memory with those at work."""
+        self.parts.clear()
+        self.pieces.clear()
+
 
 class SentencePieceEncoder:
     """Encodes texts as the ``sentencepiece`` library would."""
@@ -123,6 +128,9 @@ class SentencePieceEncoder:
     def encode(self, text: str) -> bytes:
         return np.array(self.processor.encode(text), "<u4").tobytes()
 
+    def forget(self) -> None:
+        """Nothing is remembered."""
+
 
 _OPEN: dict = {}
 
