@@ -41,14 +41,22 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(parse_object(text, T.MapType(T.StringType(), T.StringType())).isNotNull(), F.lit(False))
 
 
-def parse_object(text: Column, schema: T.DataType) -> Column:
+def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
     """The text parsed as one JSON object, or NULL if it is anything else.
 
-    ``from_json`` stops at the end of the first value.  Read as the only element
-    of a list, the text must end there too.
+    ``from_json`` stops at the end of the first value and ignores what follows.
+    So the text is read as the first of two list elements, and the second must
+    give back the text's hash.  Text that ends the list early, adds elements or
+    breaks off cannot bring that about.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
-    return F.element_at(F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0)))), 1)
+    end = "__end"
+    guarded = schema
+    if isinstance(schema, T.StructType):
+        guarded = T.StructType([*schema.fields, T.StructField(end, T.StringType(), True)])
+    digest = F.xxhash64(text).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{end}":"'), digest, F.lit('"}]')), T.ArrayType(guarded))
+    return F.element_at(F.transform(F.array(parsed), lambda p: F.when(
+        (F.size(p) == 2) & (F.get(p, F.lit(1)).getItem(end).cast("string") == digest), F.get(p, F.lit(0)))), 1)
 
 
 def wire_schema(schema: T.StructType) -> T.StructType:
@@ -84,6 +92,7 @@ def decode_select(
     time_zone: str = "UTC",
     keep: tuple | list = (),
     keep_raw: bool = False,
+    object_flag: str | None = None,
 ) -> DataFrame:
     """Select ``keep`` columns, then the fields of ``schema`` decoded from ``text``.
 
@@ -94,7 +103,8 @@ def decode_select(
     and parse again; the struct therefore comes out of a one-row generator
     (``inline``), which neither rule looks through.  ``keep`` holds column
     names or named expressions of ``df``; ``keep_raw`` appends ``raw``, the
-    text itself.
+    text itself, and ``object_flag`` names a column that tells whether the text
+    is one JSON object at all.
     """
     kept = [F.col(c) if isinstance(c, str) else c for c in keep]
     extra = [text.alias("raw")] if keep_raw else []
@@ -103,7 +113,8 @@ def decode_select(
     kept_names = step.columns[:len(kept)]
     parsed = F.col("__parsed")
     fields = [typed_field(parsed, f, time_zone).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return step.select(*[F.col(n) for n in kept_names], *fields, *([F.col("raw")] if keep_raw else []))
+    flag = [parsed.isNotNull().alias(object_flag)] if object_flag else []
+    return step.select(*[F.col(n) for n in kept_names], *fields, *([F.col("raw")] if keep_raw else []), *flag)
 
 
 def decode_json(

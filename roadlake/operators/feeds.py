@@ -135,13 +135,15 @@ def decode_feed(
     return out
 
 
-def decode_core(messages: DataFrame, time_zone: str = "UTC", keep=("topic", "partition", "offset")) -> DataFrame:
+def decode_core(messages: DataFrame, time_zone: str = "UTC", keep=("topic", "partition", "offset"),
+                object_flag: str | None = None) -> DataFrame:
     """Decode ``id``, ``deviceId`` and ``timestamp`` of every message, all topics at once.
 
     These three fields have the same name and type in every feed, so one pass
-    gives what per-topic decoding gives for them.
+    gives what per-topic decoding gives for them.  ``object_flag`` names a
+    column that tells whether the payload is one JSON object.
     """
-    return decode_select(messages, payload_text(F.col("value")), CORE_SCHEMA, time_zone, keep)
+    return decode_select(messages, payload_text(F.col("value")), CORE_SCHEMA, time_zone, keep, object_flag=object_flag)
 
 
 # --- wide observations -> five feeds ---------------------------------------

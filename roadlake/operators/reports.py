@@ -14,6 +14,7 @@ from roadlake.functions.geo import grid_cell, has_position, latitude, longitude
 from roadlake.functions.text import is_real_incident, weather_condition
 from roadlake.functions.time import utc_date, utc_truncate
 from roadlake.operators.cleaning import clean_feed
+from roadlake.operators.quantiles import quantiles
 
 
 def camera_hourly_counts(snapshots: DataFrame) -> DataFrame:
@@ -138,16 +139,9 @@ def speed_anomalies(readings: DataFrame, k: float = 3.0) -> DataFrame:
         .select("id", "deviceId", "timestamp", "speed", z.alias("z"))
 
 
-def speed_percentiles_approx(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 95th percentile speed per device (fault values kept).
-
-    ``percentile_approx`` keeps a mergeable quantile sketch per device, so the
-    work is combined on the map side like any aggregate.
-    """
-    r = clean_feed(readings).filter(F.col("speed").isNotNull())
-    q = F.percentile_approx("speed", [0.5, 0.95], accuracy)
-    return r.groupBy("deviceId").agg(F.count("speed").alias("readings"), q.alias("__q")).select(
-        "deviceId", "readings", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"))
+def speed_percentiles_approx(readings: DataFrame) -> DataFrame:
+    """Median and 95th percentile speed per device, each within half a per cent (fault values kept)."""
+    return quantiles(clean_feed(readings), ["deviceId"], "speed", {"p50": 0.5, "p95": 0.95}, count="readings")
 
 
 def device_latest_state(readings: DataFrame, state: DataFrame | None = None) -> DataFrame:

@@ -78,19 +78,23 @@ def _sort_key(row):
     return tuple(_coarse(v) for v in row)
 
 
-def _close(a, b) -> bool:
+# Jobs that promise values within a share of the exact ones.
+APPROXIMATE = {"speed_percentiles_approx": 0.005, "ingest_lag_percentiles": 0.005}
+
+
+def _close(a, b, error: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=error, abs_tol=1e-9)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, error) for x, y in zip(a, b))
     return a == b
 
 
-def same_rows(left: list, right: list) -> bool:
-    """Equal as multisets, floats compared with a relative tolerance of 1e-9."""
-    return len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))
+def same_rows(left: list, right: list, job: str = "") -> bool:
+    """Equal as multisets, floats compared with a relative tolerance of 1e-9, or what ``job`` promises."""
+    return len(left) == len(right) and all(_close(a, b, APPROXIMATE.get(job, 1e-9)) for a, b in zip(left, right))
 
 
 def spark_rows(sdf) -> pd.DataFrame:

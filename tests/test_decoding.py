@@ -46,6 +46,11 @@ CASES = [
     ('{"id":"a"} trailing', None, None, None),
     ('{"id":"a"}{"id":"b"}', None, None, None),
     ('{"id":"a"},{"id":"b"}', None, None, None),
+    ('{"id":"a"}] x', None, None, None),
+    ('{"id":"a"}],[{"id":"b"}', None, None, None),
+    ('{"id":"a"},{"__end":"1"}] x', None, None, None),
+    ('{"id":"a"},"x":2', None, None, None),
+    (' {"id":"a","__end":"1"}\n', "a", None, None),
     ('{"id":"a","timestamp":"2026-03-01T10:00:00\\n"}', "a", None, None),
 ]
 
