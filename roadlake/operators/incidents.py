@@ -10,10 +10,8 @@ order and the table comes out the same:
 * the first and last report times;
 * the number of distinct reports.
 
-Replays are recognised by a second table of seen report ids, keyed by report
-id: a batch is first anti-joined with it on a shuffle keyed by report id, so
-the state never collects an incident's ids in one place, however many reports
-one incident has.
+``operators.state_tables`` keeps these summaries in a table and recognises
+reports that came before.
 """
 
 from __future__ import annotations
@@ -50,7 +48,7 @@ def canonical_reports(reports: DataFrame) -> DataFrame:
         .withColumn("status", incident_status(F.col("status")))
 
 
-def _summaries(fresh: DataFrame) -> DataFrame:
+def summaries(fresh: DataFrame) -> DataFrame:
     """Per-incident state of reports not merged before (one row per report id)."""
     latest = F.struct(F.col("status").isNotNull().alias("has_status"), "timestamp", "id", "deviceId", "type", "status")
     return fresh.groupBy("incidentId").agg(
@@ -63,32 +61,17 @@ def _summaries(fresh: DataFrame) -> DataFrame:
 
 def incident_state(reports: DataFrame) -> DataFrame:
     """The incident state table built from one batch of reports."""
-    return _summaries(canonical_reports(reports).filter(F.col("incidentId").isNotNull()))
+    return summaries(canonical_reports(reports).filter(F.col("incidentId").isNotNull()))
 
 
-def merge_incident_state(state: DataFrame | None, seen_ids: DataFrame | None,
-                         reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert a batch of reports into the incident state table (keyed by incidentId).
-
-    Returns the new state and the report ids to add to the seen-ids table.
-    Reports whose id was merged before are skipped, so replaying a batch or
-    changing the batch boundaries gives the same table.
-    """
-    fresh = canonical_reports(reports).filter(F.col("incidentId").isNotNull())
-    if seen_ids is not None:
-        fresh = fresh.join(seen_ids.select("id").filter(F.col("id").isNotNull()), "id", "left_anti")
-    batch = _summaries(fresh)
-    added = fresh.select("id", "incidentId")
-    if state is None:
-        return batch, added
-    both = state.select(*STATE_SCHEMA.fieldNames()).unionByName(batch)
-    merged = both.groupBy("incidentId").agg(
+def merge_summaries(states: DataFrame) -> DataFrame:
+    """One state per incident from several that share no report."""
+    return states.groupBy("incidentId").agg(
         F.max("latest").alias("latest"),
         F.min("first_reported").alias("first_reported"),
         F.max("last_reported").alias("last_reported"),
         F.sum("reports").alias("reports"),
     )
-    return merged, added
 
 
 def incident_latest_status(state: DataFrame) -> DataFrame:

@@ -144,16 +144,12 @@ def speed_percentiles_approx(readings: DataFrame) -> DataFrame:
     return quantiles(clean_feed(readings), ["deviceId"], "speed", {"p50": 0.5, "p95": 0.95}, count="readings")
 
 
-def device_latest_state(readings: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """Upsert readings into the per-device latest-state table.
+def device_latest_state(readings: DataFrame) -> DataFrame:
+    """Each device's latest reading, by ``(timestamp, id)``; rows without device or time do not count.
 
-    A reading replaces a device's row only when it is later by ``(timestamp,
-    id)``, so the final table does not depend on batching or replays.
+    Latest readings of parts of the data can be merged by the same function, in any order.
     """
-    cols = ["id", "deviceId", "timestamp", "location", "speed", "make", "model", "year", "fuelType"]
-    r = clean_feed(readings).select(*cols)
-    if state is not None:
-        r = r.unionByName(state.select(*cols))
-    order = F.struct("timestamp", "id")
-    latest = r.groupBy("deviceId").agg(F.max_by(F.struct(*cols), order).alias("__s"))
-    return latest.select(*[F.col("__s").getField(c).alias(c) for c in cols])
+    known = readings.filter(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+    latest = known.groupBy("deviceId").agg(F.max_by(F.struct(*readings.columns), F.struct("timestamp", "id")).alias("__s"))
+    return latest.select("__s.*")
+

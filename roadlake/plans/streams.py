@@ -20,7 +20,7 @@ from roadlake.functions.time import utc_truncate
 from roadlake.operators import incidents as inc
 from roadlake.operators.feeds import FEED_ORDER, FEEDS, decode_core, decode_feed, encoded_observations
 from roadlake.operators.quality import classify_messages, late_rows
-from roadlake.operators.reports import device_latest_state as latest_state
+from roadlake.operators.state_tables import device_table, incident_table, merge_readings, merge_reports
 from roadlake.operators.tracks import sessions, vehicle_attribute_history as attribute_history
 from roadlake.session import new_run_folder
 from roadlake.sources.tables import MESSAGE_LOG, OBSERVATIONS, read_feed, read_messages, read_table
@@ -207,10 +207,9 @@ def streaming_device_state(spark: SparkSession, folder: str, transport=None, roo
     root = root or new_run_folder(spark, "device-state")
     s = _vehicle_readings_stream(spark, folder, transport=transport).drop("__msg")
     q = s.writeStream.option("checkpointLocation", f"{root}/checkpoint") \
-        .foreachBatch(lambda df, bid: st.merge_device_state(df, bid, f"{root}/state")) \
-        .trigger(**AVAILABLE_NOW).start()
+        .foreachBatch(lambda df, batch_id: merge_readings(df, root, batch_id)).trigger(**AVAILABLE_NOW).start()
     watch({"state": q})
-    return st.current_device_state(spark, f"{root}/state").select("deviceId", "id", "timestamp", "location", "speed")
+    return device_table(root).read(spark).select("deviceId", "id", "timestamp", "location", "speed")
 
 
 def journey_sessions(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
@@ -288,20 +287,19 @@ def publish_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- state tables ----------------------------------------------------------------------
 
-def device_latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored vehicle readings upserted into a per-device state table, read back."""
-    root = new_run_folder(spark, "device-latest")
-    latest_state(read_feed(spark, folder, "vehicle")).write.parquet(f"{root}/state")
-    return spark.read.parquet(f"{root}/state")
+def device_latest_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each vehicle's latest reading: the stored readings merged into the state table at ``root``, if given one that exists."""
+    root = root or new_run_folder(spark, "device-latest")
+    merge_readings(read_feed(spark, folder, "vehicle"), root)
+    columns = ["id", "deviceId", "timestamp", "location", "speed", "make", "model", "year", "fuelType"]
+    return device_table(root).read(spark).select(*columns)
 
 
-def incident_latest_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Incident reports upserted into the incident state table; its current rows."""
-    root = new_run_folder(spark, "incident-state")
-    state, seen = inc.merge_incident_state(None, None, read_feed(spark, folder, "emergency"))
-    state.write.parquet(f"{root}/state")
-    seen.write.parquet(f"{root}/seen_report_ids")
-    return inc.incident_latest_status(spark.read.parquet(f"{root}/state"))
+def incident_latest_status(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each incident's current row: the stored reports merged into the state table at ``root``, if given one that exists."""
+    root = root or new_run_folder(spark, "incident-state")
+    merge_reports(read_feed(spark, folder, "emergency"), root)
+    return inc.incident_latest_status(incident_table(root).read(spark))
 
 
 def vehicle_attribute_history(spark: SparkSession, folder: str) -> DataFrame:

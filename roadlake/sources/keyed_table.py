@@ -44,6 +44,10 @@ class KeyedTable:
         """The current rows."""
         return self._rows(spark, list((self._manifests(spark).latest() or {}).values()))
 
+    def next_number(self, spark: SparkSession) -> int:
+        """The number of the next merge if merges are not numbered by their caller."""
+        return max(self._manifests(spark).numbers(), default=-1) + 1
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int | None = None) -> None:
         """Merge ``changes``, rows of the table's schema with any number of rows per key.
 

@@ -8,9 +8,8 @@ independent of batching and restarts) are kept exact in one of two ways:
   each micro-batch writes its changes to ``<table>/batch_id=<n>`` (replacing
   that folder on a replay), and the table's current content is the latest row
   per key;
-* a state *table* merged once per micro-batch (per-device state, the running
-  maximum of event time for lateness), versioned by batch id so that a replayed
-  batch rewrites the same version.
+* tables written once per micro-batch under its batch id, so that a replayed
+  batch rewrites the same files (``operators.state_tables`` for state by key).
 
 Use the RocksDB state store provider on clusters so state lives on local disk
 and in checkpoints rather than in executor memory.
@@ -24,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.functions.time import seconds_between, utc_date
 from roadlake.operators.feeds import FEED_ORDER, decode_core, decode_feed
-from roadlake.operators.reports import device_latest_state
 from roadlake.operators.sequence import prefix_max_before
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -170,23 +168,3 @@ def join_ticks(batch: DataFrame, batch_id: int, root: str, topics: dict[str, str
             pairs = pairs.unionByName(new[feed].join(stored, keys))
     write_batch(pairs.select("deviceId", "timestamp", "vehicle_id", "weather_id", *TICK_SIDES["vehicle"][1],
                              *TICK_SIDES["weather"][1]), f"{root}/pairs", batch_id)
-
-
-# --- per-device state ------------------------------------------------------------------
-
-def merge_device_state(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Upsert one micro-batch of vehicle readings into the versioned per-device state table."""
-    spark = batch.sparkSession
-    state = None
-    if earlier_batches(spark, table, batch_id):
-        schema = device_latest_state(batch).schema
-        versions = spark.read.schema(schema).parquet(table).filter(F.col("batch_id") < batch_id)
-        top = versions.agg(F.max("batch_id")).scalar()
-        state = versions.filter(F.col("batch_id") == top).drop("batch_id")
-    merged = device_latest_state(batch, state)
-    write_batch(merged, table, batch_id)
-
-
-def current_device_state(spark: SparkSession, table: str) -> DataFrame:
-    versions = spark.read.parquet(table)
-    return versions.filter(F.col("batch_id") == versions.agg(F.max("batch_id")).scalar()).drop("batch_id")

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.time import utc_date
 from roadlake.operators import incidents as inc
+from roadlake.operators.state_tables import incident_table, merge_reports
+from roadlake.session import new_run_folder
 from roadlake.sources.tables import read_feed
 
 
@@ -12,16 +14,12 @@ def _rows(df):
 
 
 def test_batches_and_replays_give_the_same_state(spark, sf001):
-    reports = read_feed(spark, sf001, "emergency")
+    reports, root = read_feed(spark, sf001, "emergency"), new_run_folder(spark, "test-incidents")
     whole = inc.incident_state(reports)
     days = sorted(r[0] for r in reports.select(utc_date(F.col("timestamp"))).distinct().collect() if r[0])
-    state, seen = None, None
     # Merge day by day, newest first, replaying every second day's batch.
     for i, day in enumerate(reversed(days)):
         batch = reports.filter(utc_date(F.col("timestamp")) == F.lit(day))
         for _ in range(2 if i % 2 else 1):
-            state, added = inc.merge_incident_state(state, seen, batch)
-            state = spark.createDataFrame(state.collect(), inc.STATE_SCHEMA)
-            added = spark.createDataFrame(added.collect(), "id string, incidentId string")
-            seen = added if seen is None else seen.unionByName(added)
-    assert _rows(state) == _rows(whole)
+            merge_reports(batch, root)
+    assert _rows(incident_table(root).read(spark)) == _rows(whole)
