@@ -1,6 +1,7 @@
 """Command line: run the ingest, or any named job over a folder of tables.
 
     python -m roadlake ingest --root s3a://bucket/feeds [--bootstrap host:9092] [--trigger-seconds 30]
+    python -m roadlake stop --root s3a://bucket/feeds
     python -m roadlake run trip_distance --folder /data/telemetry --out /data/reports/trip_distance
     python -m roadlake list
 
@@ -16,6 +17,8 @@ import inspect
 from roadlake.config import IngestConfig
 from roadlake.plans import analytics, feeds, models, quality, streams
 from roadlake.session import build_session
+from roadlake.sources.transport import configured_transport
+from roadlake.streaming.ingest import request_stop, run_until, stop_requested
 
 MODULES = (feeds, analytics, quality, streams, models)
 
@@ -38,6 +41,10 @@ def main(argv: list[str] | None = None) -> None:
     ing.add_argument("--profile", choices=["typed", "declared"], default="typed")
     ing.add_argument("--trigger-seconds", type=int, default=None)
     ing.add_argument("--max-offsets-per-trigger", type=int, default=None)
+    ing.add_argument("--files", default=None, help="read message files from this folder instead of a broker")
+    ing.add_argument("--max-files-per-trigger", type=int, default=None)
+    stop = sub.add_parser("stop", help="tell the running ingest to stop after its current batches")
+    stop.add_argument("--root", required=True)
     run = sub.add_parser("run", help="run one named job over a folder of tables")
     run.add_argument("job")
     run.add_argument("--folder", required=True)
@@ -52,14 +59,14 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app_name=f"roadlake-{args.command}")
     if args.command == "ingest":
-        from roadlake.sources.transport import KafkaTransport
-        from roadlake.streaming.ingest import run_ingest
-
-        trigger = {"processingTime": f"{args.trigger_seconds or 0} seconds"}
-        config = IngestConfig.from_env(root=args.root, profile=args.profile, trigger=trigger,
-                                       max_offsets_per_trigger=args.max_offsets_per_trigger)
-        servers = args.bootstrap or config.bootstrap_servers
-        run_ingest(spark, config, KafkaTransport(servers, max_offsets_per_trigger=args.max_offsets_per_trigger))
+        config = IngestConfig.from_env(
+            root=args.root, profile=args.profile, trigger={"processingTime": f"{args.trigger_seconds or 0} seconds"},
+            max_offsets_per_trigger=args.max_offsets_per_trigger, max_files_per_trigger=args.max_files_per_trigger,
+            **({"bootstrap_servers": args.bootstrap} if args.bootstrap else {}))
+        run_until(spark, config, configured_transport(config, args.files), stop_requested(spark, args.root))
+        return
+    if args.command == "stop":
+        request_stop(spark, args.root)
         return
 
     job = jobs()[args.job]

@@ -40,7 +40,8 @@ class IngestConfig:
 
     ``root`` is any Hadoop URI (``s3a://``, ``hdfs://``, ``file:/``).  Each feed
     is stored at ``<root>/<topic>`` with its checkpoint at
-    ``<root>/checkpoints/<topic>``.
+    ``<root>/checkpoints/<topic>``.  ``keep_origin`` stores each message's
+    partition, offset and broker time beside its fields.
     """
 
     root: str
@@ -52,13 +53,14 @@ class IngestConfig:
     trigger: dict | None = None
     max_offsets_per_trigger: int | None = None
     max_files_per_trigger: int | None = None
+    keep_origin: bool = False
 
     @classmethod
     def from_env(cls, root: str, **overrides) -> "IngestConfig":
         env = os.environ
         topics = {feed: env.get(var, ENV_DEFAULTS[var]) for feed, var in TOPIC_ENV.items()}
         servers = env.get("KAFKA_BOOTSTRAP_SERVERS", ENV_DEFAULTS["KAFKA_BOOTSTRAP_SERVERS"])
-        return cls(root=root, topics=topics, bootstrap_servers=servers, **overrides)
+        return cls(**{"root": root, "topics": topics, "bootstrap_servers": servers, **overrides})
 
     def table_path(self, topic: str) -> str:
         return f"{self.root.rstrip('/')}/{topic}"

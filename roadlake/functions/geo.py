@@ -72,20 +72,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
-def with_location(df: DataFrame, lat: str = "latitude", lon: str = "longitude", name: str = "location") -> DataFrame:
-    """Add ``location`` = ``[lat, lon]`` (NULL when either is NULL)."""
-    return df.withColumn(name, pack_location(F.col(lat), F.col(lon)))
-
-
-def with_coordinates(df: DataFrame, location: str = "location") -> DataFrame:
-    """Add ``latitude`` and ``longitude`` unpacked from a location array or its JSON text.
-
-    Text such as ``"[51.5,-0.12]"`` (the declared schema stores it that way) is
-    parsed first; a NULL, short or unparsable location gives NULLs.
-    """
-    loc = F.col(location)
-    if isinstance(df.schema[location].dataType, T.StringType):
-        loc = F.from_json(loc, T.ArrayType(T.DoubleType()))
-    return df.withColumn("latitude", latitude(loc)).withColumn("longitude", longitude(loc))

@@ -14,8 +14,3 @@ from pyspark.sql import functions as F
 def record_id(namespace: str, key: Column) -> Column:
     """Lower-case hex MD5 of ``'<namespace>:<key as text>'``."""
     return F.md5(F.concat(F.lit(namespace + ":"), key.cast("string")))
-
-
-def with_record_id(df: DataFrame, namespace: str, key: str, name: str = "id") -> DataFrame:
-    """Add (or replace) column ``name`` with the deterministic id of ``key``."""
-    return df.withColumn(name, record_id(namespace, F.col(key)))

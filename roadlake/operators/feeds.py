@@ -179,22 +179,6 @@ def feed_record(feed: str, key: str = "obs_id") -> list[Column]:
     return [fields[c].cast(f.typed[c].dataType).alias(c) for c in f.columns]
 
 
-def split_feeds(observations: DataFrame, key: str = "obs_id", keep_key: bool = False) -> dict[str, DataFrame]:
-    """Split wide observations into the five feeds' records.
-
-    The feeds of one observation share device, time and (except gps) position.
-    Ids are the MD5 of ``'<feed>:<key>'``, stable across retries and reruns.
-    The gps vehicle type defaults to ``private``.
-    """
-    out = {}
-    for name in FEED_ORDER:
-        cols = feed_record(name, key)
-        if keep_key:
-            cols = [F.col(key)] + cols
-        out[name] = observations.select(*cols)
-    return out
-
-
 def split_rows(observations: DataFrame, key: str = "obs_id") -> DataFrame:
     """The five feed records of each observation as rows of one table, from one scan.
 

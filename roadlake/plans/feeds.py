@@ -68,11 +68,6 @@ def split_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return split_rows(obs)
 
 
-def publish_observations_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """All five feeds' encoded messages for the observations, from one scan."""
-    return encoded_observations(read_table(spark, folder, OBSERVATIONS))
-
-
 def record_ids(spark: SparkSession, folder: str) -> DataFrame:
     """A deterministic id per observation in the ``vehicle`` namespace."""
     obs = read_table(spark, folder, OBSERVATIONS)

@@ -19,7 +19,7 @@ from roadlake.functions.text import incident_type, is_real_incident
 from roadlake.functions.time import utc_truncate
 from roadlake.operators import incidents as inc
 from roadlake.operators.feeds import FEED_ORDER, FEEDS, decode_core, decode_feed, encoded_observations
-from roadlake.operators.quality import classify_messages, late_rows
+from roadlake.operators.quality import classify_messages, flag_late
 from roadlake.operators.state_tables import device_table, incident_table, merge_readings, merge_reports
 from roadlake.operators.tracks import sessions, vehicle_attribute_history as attribute_history
 from roadlake.session import new_run_folder
@@ -90,8 +90,11 @@ def _land_messages(spark: SparkSession, folder: str, transport, root: str) -> Da
 
 
 def late_rows_kept(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
-    """Stored messages more than two minutes behind their topic's event time: the ingest drops none."""
-    return late_rows(_land_messages(spark, folder, transport, root or new_run_folder(spark, "late-kept")))
+    """Rows of the stored feeds that arrived more than two minutes behind their topic's event time: the ingest drops none."""
+    config = IngestConfig(root=root or new_run_folder(spark, "late-kept"), keep_origin=True)
+    run_ingest(spark, config, transport or message_transport(folder))
+    stored = read_ingested(spark, config, ["id", "deviceId", "timestamp", "partition", "offset", "broker_time"])
+    return flag_late(stored).filter("late").select("topic", "id", "deviceId", "timestamp", "lag_seconds")
 
 
 def late_rows_routed(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:

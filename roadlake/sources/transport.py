@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.config import default_topics
+from roadlake.config import IngestConfig, default_topics
 from roadlake.operators.feeds import MESSAGE_SCHEMA
 
 
@@ -109,6 +109,14 @@ class FileTransport:
         return w.start()
 
 
+def configured_transport(config: IngestConfig, files: str | None = None) -> KafkaTransport | FileTransport:
+    """The transport that ``config`` describes, with its rate limits: message files under ``files``, or else its broker."""
+    if files:
+        return FileTransport(files, max_files_per_trigger=config.max_files_per_trigger)
+    return KafkaTransport(config.bootstrap_servers, max_offsets_per_trigger=config.max_offsets_per_trigger,
+                          topics=tuple(config.topics.values()))
+
+
 def read_topic(spark: SparkSession, transport, topic: str) -> DataFrame:
     """Stream one topic's messages from the earliest offset, metadata unchanged."""
     return transport.read_stream(spark, topic)

@@ -7,20 +7,32 @@ No stateful operator follows the watermark, so late rows are still stored.
 The Parquet sink commits each micro-batch once: a restart on the same
 checkpoint resumes after the last committed batch, neither losing nor
 repeating a message.
+
+``run_ingest`` stores what is there; ``run_until`` goes on storing what arrives
+until it is told to stop.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.config import IngestConfig
 from roadlake.operators.feeds import FEED_ORDER, FEEDS, decode_feed
+from roadlake.sources.manifests import Manifests
 
 AVAILABLE_NOW = {"availableNow": True}
+KEEP_RUNNING = {"processingTime": "0 seconds"}
+
+# Where a stored row's message stood in its topic, kept on request.
+ORIGIN_SCHEMA = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+                 T.StructField("broker_time", T.TimestampType())]
 
 
 def write_feed(stream: DataFrame, root: str, topic: str, trigger: dict | None = None,
@@ -43,8 +55,9 @@ def feed_stream(spark: SparkSession, transport, feed: str, config: IngestConfig)
     """One feed's decoded, watermarked stream."""
     topic = config.topics[feed]
     raw = transport.read_stream(spark, topic)
+    origin = ["partition", "offset", F.col("timestamp").alias("broker_time")]
     return decode_feed(raw, feed, profile=config.profile, topic=topic, time_zone=config.time_zone,
-                       watermark=config.watermark)
+                       watermark=config.watermark, keep=origin if config.keep_origin else ())
 
 
 def start_ingest(spark: SparkSession, config: IngestConfig, transport) -> dict[str, StreamingQuery]:
@@ -99,13 +112,67 @@ def run_ingest(spark: SparkSession, config: IngestConfig, transport, timeout: fl
     watch(start_ingest(spark, config, transport), timeout)
 
 
+def stop_between_batches(queries: dict[str, StreamingQuery], patience: float = 60.0) -> None:
+    """Stop every query once its current batch is stored.
+
+    A batch that takes longer than ``patience`` seconds is broken off; the next
+    run on the same checkpoint repeats it, and readers never see its first attempt.
+    """
+    deadline = time.monotonic() + patience
+    for q in queries.values():
+        at = (q.lastProgress or {}).get("batchId")
+        while q.isActive and q.status["isTriggerActive"] and time.monotonic() < deadline:
+            if (q.lastProgress or {}).get("batchId") != at:
+                break
+            time.sleep(0.05)
+        q.stop()
+
+
+def run_until(spark: SparkSession, config: IngestConfig, transport,
+              told_to_stop: Callable[[dict[str, StreamingQuery]], bool], poll_seconds: float = 1.0) -> None:
+    """Ingest all five feeds and keep waiting for more messages until ``told_to_stop`` is true.
+
+    It is asked every ``poll_seconds`` and gets the running queries.  If a feed
+    fails, the others are stopped and its error is raised.  A later run with the
+    same root goes on where this one stopped.
+    """
+    queries = start_ingest(spark, replace(config, trigger=config.trigger or KEEP_RUNNING), transport)
+    try:
+        while not told_to_stop(queries):
+            for name, q in queries.items():
+                if not q.isActive:
+                    raise RuntimeError(f"feed query {name!r} failed: {q.exception()}")
+            time.sleep(poll_seconds)
+        stop_between_batches(queries)
+    finally:
+        stop_all(queries)
+
+
+def _requests(spark: SparkSession, root: str) -> Manifests:
+    return Manifests(spark, f"{root.rstrip('/')}/stop-requests")
+
+
+def request_stop(spark: SparkSession, root: str) -> None:
+    """Tell the ingest that writes to ``root``, wherever it runs, to stop."""
+    requests = _requests(spark, root)
+    requests.publish(max(requests.numbers(), default=0) + 1, {})
+
+
+def stop_requested(spark: SparkSession, root: str) -> Callable[..., bool]:
+    """A question for ``run_until``: has anyone called ``request_stop`` since now?"""
+    requests = _requests(spark, root)
+    before = requests.numbers()
+    return lambda *_: requests.numbers() != before
+
+
 def read_ingested(spark: SparkSession, config: IngestConfig, columns: list[str] | None = None) -> DataFrame:
     """The five stored tables read back, one row per stored message, tagged with the topic."""
     cols = columns or ["id", "deviceId", "timestamp"]
+    origin = ORIGIN_SCHEMA if config.keep_origin else []
     out = None
     for feed in FEED_ORDER:
         topic = config.topics[feed]
-        schema = FEEDS[feed].schema(config.profile)
+        schema = T.StructType([*origin, *FEEDS[feed].schema(config.profile).fields])
         df = spark.read.schema(schema).parquet(config.table_path(topic))
         part = df.select(F.lit(topic).alias("topic"),
                          *[F.col(c) if c in schema.fieldNames() else F.lit(None).alias(c) for c in cols])

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlake.functions.time import seconds_between, utc_date
+from roadlake.functions.time import utc_date
 from roadlake.operators.feeds import FEED_ORDER, decode_core, decode_feed
-from roadlake.operators.sequence import prefix_max_before
+from roadlake.operators.quality import flag_late
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -115,11 +115,8 @@ def route_late(messages: DataFrame, root: str, topics: dict[str, str], delay_sec
     before the greatest one of its topic that precedes it in (broker time,
     partition, offset) order.
     """
-    d = decode_core(messages, keep=("topic", "partition", "offset", "value", F.col("timestamp").alias("broker_ts")))
-    flagged = prefix_max_before(d, "topic", [F.col("broker_ts"), F.col("partition"), F.col("offset")],
-                                F.col("timestamp"), "__before", ts_col="broker_ts", bucket_seconds=10)
-    lag = seconds_between(F.col("__before"), F.col("timestamp"))
-    flagged = flagged.withColumn("route", F.when(lag > F.lit(delay_seconds), "late").otherwise("on_time")).cache()
+    d = decode_core(messages, keep=("topic", "partition", "offset", "value", F.col("timestamp").alias("broker_time")))
+    flagged = flag_late(d, delay_seconds).withColumn("route", F.when(F.col("late"), "late").otherwise("on_time")).cache()
     try:
         for feed in FEED_ORDER:
             topic = topics[feed]
