@@ -23,10 +23,13 @@ from roadlake.operators.quality import classify_messages, flag_late
 from roadlake.operators.state_tables import device_table, incident_table, merge_readings, merge_reports
 from roadlake.operators.tracks import sessions, vehicle_attribute_history as attribute_history
 from roadlake.session import new_run_folder
-from roadlake.sources.tables import MESSAGE_LOG, OBSERVATIONS, read_feed, read_messages, read_table
+from roadlake.sources.tables import JOURNEY_STEPS, JOURNEYS, MESSAGE_LOG, OBSERVATIONS, SEND_LOG
+from roadlake.sources.tables import read_feed, read_messages, read_table, stream_table
 from roadlake.sources.transport import FileTransport, publish as publish_messages
 from roadlake.streaming import stateful as st
+from roadlake.streaming.deliveries import deliveries, raise_alerts
 from roadlake.streaming.ingest import AVAILABLE_NOW, read_ingested, run_ingest, watch, write_feed as append_feed
+from roadlake.streaming.live_journeys import current_places, follow_journeys, journey_table
 
 
 def message_transport(folder: str) -> FileTransport:
@@ -264,6 +267,30 @@ def incident_alerts(spark: SparkSession, folder: str, transport=None, root: str
     return spark.read.schema(alerts.schema).parquet(f"{root}/alerts")
 
 
+def missing_message_alerts(spark: SparkSession, folder: str, sent: DataFrame | None = None, transport=None,
+                           root: str | None = None) -> DataFrame:
+    """Sent messages that had not landed two minutes later: lost, or late after all."""
+    root = root or new_run_folder(spark, "deliveries")
+    sent = stream_table(spark, folder, SEND_LOG) if sent is None else sent
+    changes = deliveries(sent, (transport or message_transport(folder)).read_stream(spark))
+    q = changes.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint") \
+        .foreachBatch(lambda df, batch_id: raise_alerts(df, batch_id, root)).trigger(**AVAILABLE_NOW).start()
+    watch({"deliveries": q})
+    alerts = st.latest_rows(spark, f"{root}/alerts", ["topic", "key"]).filter(F.col("status").isNotNull())
+    return alerts.select("key", "topic", "sent_at", "landed_at", "status")
+
+
+def track_journeys_live(spark: SparkSession, folder: str, steps: DataFrame | None = None, root: str | None = None) -> DataFrame:
+    """Where each journey is by the steps settled so far, whether it has arrived, and how many steps wait behind a gap."""
+    root = root or new_run_folder(spark, "live-journeys")
+    steps = stream_table(spark, folder, JOURNEY_STEPS) if steps is None else steps
+    journeys = read_table(spark, folder, JOURNEYS)
+    q = steps.writeStream.option("checkpointLocation", f"{root}/checkpoint") \
+        .foreachBatch(lambda df, batch_id: follow_journeys(df, journeys, batch_id, root)).trigger(**AVAILABLE_NOW).start()
+    watch({"journeys": q})
+    return current_places(journey_table(root).read(spark))
+
+
 # --- publishing ------------------------------------------------------------------------
 
 def publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,11 @@ class KeyedTable:
         """The number of the next merge if merges are not numbered by their caller."""
         return max(self._manifests(spark).numbers(), default=-1) + 1
 
+    def merged(self, spark: SparkSession, number: int) -> DataFrame:
+        """The rows that merge ``number`` wrote: all of the buckets that it touched."""
+        current = self._manifests(spark).read(number)
+        return self._rows(spark, [folder for folder in current.values() if folder.startswith(f"merge={number}/")])
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int | None = None) -> None:
         """Merge ``changes``, rows of the table's schema with any number of rows per key.
 

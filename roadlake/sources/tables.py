@@ -27,6 +27,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of ``folder`` as a stream of its rows."""
+    return spark.readStream.schema(read_table(spark, folder, name).schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MESSAGE_LOG)
 
