@@ -11,6 +11,8 @@ from its checkpoints, and its result covers everything streamed so far.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ from roadlake.sources.tables import read_feed, read_messages, read_table, stream
 from roadlake.sources.transport import FileTransport, publish as publish_messages
 from roadlake.streaming import stateful as st
 from roadlake.streaming.deliveries import deliveries, raise_alerts
-from roadlake.streaming.ingest import AVAILABLE_NOW, read_ingested, run_ingest, watch, write_feed as append_feed
+from roadlake.streaming.ingest import AVAILABLE_NOW, feed_stream, read_ingested, run_ingest, watch, write_feed as append_feed
+from roadlake.streaming.late_routing import read_routed, route_late
 from roadlake.streaming.live_journeys import current_places, follow_journeys, journey_table
 
 
@@ -83,15 +86,6 @@ def read_topic(spark: SparkSession, folder: str, topic: str = "weather_data") ->
     return spark.read.schema(stream.schema).parquet(f"{root}/{topic}")
 
 
-def _land_messages(spark: SparkSession, folder: str, transport, root: str) -> DataFrame:
-    """Append every message of all topics to root/messages as it arrives; returns that table."""
-    stream = (transport or message_transport(folder)).read_stream(spark)
-    q = stream.writeStream.format("parquet").option("path", f"{root}/messages") \
-        .option("checkpointLocation", f"{root}/checkpoints/messages").trigger(**AVAILABLE_NOW).start()
-    watch({"messages": q})
-    return spark.read.schema(stream.schema).parquet(f"{root}/messages")
-
-
 def late_rows_kept(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
     """Rows of the stored feeds that arrived more than two minutes behind their topic's event time: the ingest drops none."""
     config = IngestConfig(root=root or new_run_folder(spark, "late-kept"), keep_origin=True)
@@ -101,24 +95,18 @@ def late_rows_kept(spark: SparkSession, folder: str, transport=None, root: str |
 
 
 def late_rows_routed(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
-    """Ingest routing late rows to a separate table; returns every message's route.
-
-    Whether a message is late depends on all messages with an earlier broker
-    time, and those may arrive after it.  So messages are stored first and routed
-    from the stored table, which gives the same routes however they arrived.
-    """
-    root = root or new_run_folder(spark, "late-routing")
-    topics = default_topics()
-    st.route_late(_land_messages(spark, folder, transport, root), root, topics)
-    parts = []
+    """Ingest the five feeds with late rows stored apart; returns every message's route."""
+    config = IngestConfig(root=root or new_run_folder(spark, "late-routing"), keep_origin=True)
+    queries = {}
     for feed in FEED_ORDER:
-        t = spark.read.parquet(f"{root}/{topics[feed]}")
-        parts.append(t.select(F.lit(topics[feed]).alias("topic"), "id", "timestamp", F.lit("on_time").alias("route")))
-    late = spark.read.parquet(f"{root}/late_rows").select("topic", "id", "timestamp", F.lit("late").alias("route"))
-    out = late
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+        stream = feed_stream(spark, transport or message_transport(folder), feed, config)
+        place = config.table_path(config.topics[feed])
+        queries[feed] = stream.writeStream.option("checkpointLocation", config.checkpoint_path(config.topics[feed])) \
+            .foreachBatch(lambda df, batch_id, place=place: route_late(df, batch_id, place)).trigger(**AVAILABLE_NOW).start()
+    watch(queries)
+    parts = [read_routed(spark, config.table_path(topic)).select(F.lit(topic).alias("topic"), "id", "timestamp", "route")
+             for topic in config.topics.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:

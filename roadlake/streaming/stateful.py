@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.functions.time import utc_date
-from roadlake.operators.feeds import FEED_ORDER, decode_core, decode_feed
-from roadlake.operators.quality import flag_late
+from roadlake.operators.feeds import decode_feed
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -106,29 +105,6 @@ def decoded_with_message_id(raw: DataFrame, feed: str, topic: str) -> DataFrame:
                                          F.col("offset").cast("string")).alias("__msg")])
 
 
-# --- lateness routing --------------------------------------------------------------
-
-def route_late(messages: DataFrame, root: str, topics: dict[str, str], delay_seconds: float = 120.0) -> None:
-    """Write stored messages to the feed tables (on time) and to the late table, replacing earlier routes.
-
-    A message is late when its event time lies more than ``delay_seconds``
-    before the greatest one of its topic that precedes it in (broker time,
-    partition, offset) order.
-    """
-    d = decode_core(messages, keep=("topic", "partition", "offset", "value", F.col("timestamp").alias("broker_time")))
-    flagged = flag_late(d, delay_seconds).withColumn("route", F.when(F.col("late"), "late").otherwise("on_time")).cache()
-    try:
-        for feed in FEED_ORDER:
-            topic = topics[feed]
-            on_time = flagged.filter((F.col("route") == "on_time") & (F.col("topic") == topic))
-            write_batch(decode_feed(on_time, feed, topic=topic), f"{root}/{topic}", 0)
-        late = flagged.filter(F.col("route") == "late")
-        write_batch(late.select("topic", "partition", "offset", "id", "deviceId", "timestamp", "value"),
-                    f"{root}/late_rows", 0)
-    finally:
-        flagged.unpersist()
-
-
 # --- joining two streams ---------------------------------------------------------------
 
 TICK_SIDES = {
