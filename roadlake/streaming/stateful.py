@@ -119,25 +119,29 @@ def join_ticks(batch: DataFrame, batch_id: int, root: str, topics: dict[str, str
     Copies of a record carry the same event time, so the stored rows of the
     batch's dates show which records are new.  A replayed batch rewrites its own folders.
     """
-    spark, new, before = batch.sparkSession, {}, {}
+    spark, new, before, dates = batch.sparkSession, {}, {}, set()
     for feed, (record, values) in TICK_SIDES.items():
         table = f"{root}/{feed}"
         rows = decode_feed(batch, feed, topic=topics[feed]).dropna(subset=["id", "deviceId", "timestamp"]) \
             .select(F.col("id").alias(record), "deviceId", "timestamp", *values).dropDuplicates([record]) \
-            .withColumn("event_date", utc_date(F.col("timestamp")))
+            .withColumn("event_date", utc_date(F.col("timestamp"))).persist()
+        own_dates = [r[0] for r in rows.select("event_date").distinct().collect()]
+        dates |= set(own_dates)
         if earlier_batches(spark, table, batch_id):
             stored = spark.read.schema(rows.schema).parquet(table).filter(F.col("batch_id") < batch_id).drop("batch_id")
-            rows = rows.join(stored.select(record, "event_date"), [record, "event_date"], "left_anti")
+            known = stored.filter(F.col("event_date").isin(own_dates)).select(record, "event_date")
+            fresh = rows.join(known, [record, "event_date"], "left_anti")
             before[feed] = stored
-        rows.write.mode("overwrite").partitionBy("event_date").parquet(_batch_path(table, batch_id))
+        else:
+            fresh = rows
+        fresh.write.mode("overwrite").partitionBy("event_date").parquet(_batch_path(table, batch_id))
+        rows.unpersist()
         new[feed] = spark.read.schema(rows.schema).parquet(_batch_path(table, batch_id))
-    dates = [r[0] for r in new["vehicle"].select("event_date").union(new["weather"].select("event_date"))
-             .distinct().collect()]
     keys = ["deviceId", "timestamp", "event_date"]
     pairs = new["vehicle"].join(new["weather"], keys)
     for feed, other in (("vehicle", "weather"), ("weather", "vehicle")):
         if other in before:
-            stored = before[other].filter(F.col("event_date").isin(dates)) if dates else before[other].limit(0)
+            stored = before[other].filter(F.col("event_date").isin(list(dates)))
             pairs = pairs.unionByName(new[feed].join(stored, keys))
     write_batch(pairs.select("deviceId", "timestamp", "vehicle_id", "weather_id", *TICK_SIDES["vehicle"][1],
                              *TICK_SIDES["weather"][1]), f"{root}/pairs", batch_id)
