@@ -84,8 +84,9 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE) -> DataFrame:
               .mapInArrow(count, "lang string, gram long, times long")
               .groupBy("lang", "gram").agg(F.sum("times").alias("times")))
     order = Window.partitionBy("lang").orderBy(F.desc("times"), "gram")
-    return (counts.withColumn("place", F.row_number().over(order) - 1).where(F.col("place") < size)
-            .select("lang", "gram", "place"))
+    # Compared as it is, the row number lets Spark drop most n-grams before the shuffle.
+    return (counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
+            .select("lang", "gram", (F.col("place") - 1).alias("place")))
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE) -> DataFrame:
