@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import islice
 
 import numpy as np
 
 # Some 200 bytes each.
 CACHED_PARTS = 600_000
+KEPT_PARTS = 150_000
 # Words whose pieces are remembered too are cheap to put together again.
 CACHED_WORDS = 250_000
 
@@ -112,9 +114,11 @@ class LibraryEncoder:
         return b"".join(map(self.parts.__getitem__, self.cut(text)))
 
     def forget(self) -> None:
-        """Free the remembered parts at the end of a task, as idle workers share the memory with those at work."""
-        self.parts.clear()
-        self.pieces.clear()
+        """Keep only the parts met first, mostly common words, after a task: idle workers share the memory with those at work."""
+        for remembered in (self.parts, self.pieces):
+            common = dict(islice(remembered.items(), KEPT_PARTS))
+            remembered.clear()
+            remembered.update(common)
 
 
 class SentencePieceEncoder:
