@@ -75,6 +75,42 @@ def erase_vehicle(spark: SparkSession, tables: list[str], device: str) -> list[s
     return [_swap(spark, path, staging) for path, staging in staged]
 
 
+# The fields that tables with declared schemas lost: feed, field, and the column that stands for it there.
+LOST_FIELDS = {"vehicle": ("fuelType", "FuelType"), "gps": ("vehicleType", "VehicleType"), "weather": ("weatherCondition", "weatherCondition")}
+_NUMBER = r"-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?"
+_NUMBERS = rf"^\s*\[\s*({_NUMBER}(\s*,\s*{_NUMBER})*)?\s*\]\s*$"
+
+
+def upgrade_declared_tables(spark: SparkSession, messages: DataFrame, tables: dict[str, str],
+                            topics: dict[str, str] | None = None) -> dict[str, str]:
+    """Rewrite feed tables stored with the declared schemas with the typed ones, row by row.
+
+    ``tables`` maps feed name to the path of its table, ``messages`` are those
+    that the broker still holds.  Lost fields are taken from the held message
+    with the row's id (the one with the lowest partition and offset); without
+    one, what is stored stays.  A location that is no list of numbers becomes
+    NULL.  All new tables are complete before the first old one is moved aside.
+    Returns where the old tables' files are now, for the caller to delete.  Stop
+    the ingest first and continue it in a new place, as its sinks list the files
+    that they wrote by path.
+    """
+    topics, staged = topics or default_topics(), {}
+    for feed, path in tables.items():
+        rows = spark.read.schema(FEEDS[feed].declared).parquet(path)
+        if "location" in rows.columns:
+            rows = rows.withColumn("location", F.when(F.col("location").rlike(_NUMBERS), F.from_json("location", "array<double>")))
+        if feed in LOST_FIELDS:
+            field, stored = LOST_FIELDS[feed]
+            held = decode_feed(messages, feed, topic=topics[feed], keep=("partition", "offset")).filter(F.col("id").isNotNull()) \
+                .groupBy("id").agg(F.min(F.struct("partition", "offset", field)).getField(field).alias("__held"))
+            rows = rows.withColumnRenamed(stored, "__stored").join(held, "id", "left") \
+                .withColumn(field, F.coalesce("__held", F.col("__stored").cast("string")))
+        staging = f"{path.rstrip('/')}.upgrading-{uuid.uuid4().hex}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in FEEDS[feed].typed]).write.parquet(staging)
+        staged[feed] = staging
+    return {feed: _swap(spark, tables[feed], staging) for feed, staging in staged.items()}
+
+
 def backfill(spark: SparkSession, messages: DataFrame, tables: dict[str, str],
              topics: dict[str, str] | None = None) -> None:
     """Insert decoded messages whose id is not stored yet into the stored feed tables.

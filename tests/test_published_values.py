@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.config import IngestConfig
 from roadlake.operators.feeds import FEED_ORDER, FEEDS, MESSAGE_SCHEMA, decode_feed, feed_record
+from roadlake.operators.maintenance import upgrade_declared_tables
 from roadlake.plans import feeds, streams
 from roadlake.session import new_run_folder
 from roadlake.sources.tables import read_feed, read_table
@@ -56,6 +57,24 @@ def test_declared_schemas_lose_what_they_always_lost(spark):
     assert stored("weather", "id", "location", "weatherCondition") == [("a", "[51.5,-0.25]", None)]
 
 
+def test_lost_fields_come_back_from_held_messages(spark):
+    root, topic = new_run_folder(spark, "test-upgrade"), FEEDS["vehicle"].topic
+    # Made-up payloads of one topic; the last two are still held by the broker.
+    payloads = ['{"id":"a","location":[51.5,-0.25],"fuelType":"Gas"}', '{"id":"b","location":[1],"FuelType":"Petrol"}', "oops",
+                '{"id":"c","location":"1,2","fuelType":"Diesel"}', '{"id":"c","location":["1",2],"fuelType":"Diesel"}']
+    rows = [(None, bytearray(p.encode()), topic, 0, i, dt.datetime(2026, 3, 1), 0) for i, p in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    messages.write.parquet(f"{root}/landing")
+    config = IngestConfig(f"{root}/tables", profile="declared")
+    run_ingest(spark, config, FileTransport(f"{root}/landing"))
+    old = upgrade_declared_tables(spark, messages.filter("offset >= 3"), {"vehicle": config.table_path(topic)})
+    found = spark.read.parquet(config.table_path(topic))
+    assert found.schema == FEEDS["vehicle"].typed
+    assert sorted(map(repr, ((r.id, r.location, r.fuelType) for r in found.collect()))) == sorted(map(repr, [
+        ("a", [51.5, -0.25], None), ("b", [1.0], "Petrol"), (None, None, None), ("c", None, "Diesel"), ("c", None, "Diesel")]))
+    assert spark.read.parquet(f"{old['vehicle']}/part-*").count() == 5
+
+
 def test_a_published_stream_lands_once(spark, sf0001):
     root = new_run_folder(spark, "test-publish-stream")
     source, target = FileTransport(sf0001, pattern="feed_messages.parquet"), FileTransport(f"{root}/target")
