@@ -72,3 +72,9 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def earth_xyz_km(lat: Column, lon: Column) -> list[Column]:
+    """The place as x, y and z in km from the earth's centre, which works alike at the poles and the date line."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [axis * EARTH_RADIUS_KM for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]

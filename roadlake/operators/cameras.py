@@ -1,4 +1,4 @@
-"""Traffic cameras: how long vehicles stay at one and how long they take to the next."""
+"""Traffic cameras: how long vehicles stay at one and how long they take to the next, and to all others."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.time import seconds_between, utc_truncate
 from roadlake.operators.cleaning import clean_feed
 from roadlake.operators.sequence import DEFAULT_BUCKET_SECONDS, medians, with_previous
+from roadlake.sources.tables import stored
 
 
 def consecutive_passages(snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -36,17 +37,45 @@ def camera_dwell_times(snapshots: DataFrame) -> DataFrame:
         "cameraId", "dwells", "vehicles", "mean_seconds", "median_seconds", "max_seconds")
 
 
-def camera_route_delays(snapshots: DataFrame, max_trip_seconds: float = 600.0) -> DataFrame:
-    """Per ordered pair of cameras and UTC hour: the median travel time against the route's usual one.
+ROUTE = ["from_camera", "to_camera"]
 
-    A longer silence than ``max_trip_seconds`` ends a drive, so it is no trip.
-    """
-    route = ["from_camera", "to_camera"]
-    trips = consecutive_passages(snapshots) \
+
+def _trips(snapshots: DataFrame, max_trip_seconds: float) -> DataFrame:
+    """Passages from one camera to another; a longer silence than ``max_trip_seconds`` ends a drive, so it is no trip."""
+    return consecutive_passages(snapshots) \
         .filter((F.col("from_camera") != F.col("to_camera")) & (F.col("seconds") <= max_trip_seconds)) \
-        .select(*route, utc_truncate(F.col("left_at"), 3600).alias("hour"), "seconds")
-    hourly = medians(trips, [*route, "hour"], "seconds", "median_seconds", count="trips")
-    usual = medians(trips, route, "seconds", "usual_seconds")
-    return hourly.join(usual, route).select(
-        *route, "hour", "trips", "median_seconds", "usual_seconds",
+        .select(*ROUTE, utc_truncate(F.col("left_at"), 3600).alias("hour"), "seconds")
+
+
+def camera_route_delays(snapshots: DataFrame, max_trip_seconds: float = 600.0) -> DataFrame:
+    """Per ordered pair of cameras and UTC hour: the median travel time against the route's usual one."""
+    trips = _trips(snapshots, max_trip_seconds)
+    hourly = medians(trips, [*ROUTE, "hour"], "seconds", "median_seconds", count="trips")
+    usual = medians(trips, ROUTE, "seconds", "usual_seconds")
+    return hourly.join(usual, ROUTE).select(
+        *ROUTE, "hour", "trips", "median_seconds", "usual_seconds",
         F.try_divide("median_seconds", "usual_seconds").alias("delay_ratio"))
+
+
+def camera_reach_times(snapshots: DataFrame, start: str, max_trip_seconds: float = 600.0) -> DataFrame:
+    """The fastest way from camera ``start`` to every camera that the observed routes lead to.
+
+    A route takes its usual (median) time.  Each round prolongs the ways that
+    the round before found or shortened by one route, so there are as many
+    rounds as the longest fastest way has routes.  ``start`` reaches itself in
+    no time, also if no route leaves it.
+    """
+    spark = snapshots.sparkSession
+    links = stored(medians(_trips(snapshots, max_trip_seconds), ROUTE, "seconds", "usual_seconds"), "camera-links")
+    reached = spark.createDataFrame([(start, 0.0, [start], 0)], "cameraId string, seconds double, way array<string>, round int")
+    number = 0
+    while not reached.filter(F.col("round") == number).isEmpty():
+        number += 1
+        longer = reached.filter(F.col("round") == number - 1).join(links, F.col("cameraId") == F.col("from_camera")).select(
+            F.col("to_camera").alias("cameraId"), (F.col("seconds") + F.col("usual_seconds")).alias("seconds"),
+            F.concat("way", F.array("to_camera")).alias("way"), F.lit(number).alias("round"))
+        # Of equally fast ways the one found first stays, so a way never runs in a circle.
+        best = F.min(F.struct("seconds", "round", "way")).alias("best")
+        reached = stored(reached.union(longer).groupBy("cameraId").agg(best)
+                         .select("cameraId", "best.seconds", "best.way", "best.round"), "camera-ways")
+    return reached.drop("round")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlake.functions.geo import EARTH_RADIUS_KM, haversine_km, latitude, longitude
+from roadlake.functions.geo import earth_xyz_km, haversine_km, latitude, longitude
 from roadlake.functions.text import incident_status, incident_type, is_real_incident
 from roadlake.functions.time import seconds_between, utc_date
 from roadlake.operators.cleaning import clean_feed
@@ -137,11 +137,9 @@ def incident_reopen_counts(reports: DataFrame) -> DataFrame:
 
 def _positioned(feed: DataFrame) -> DataFrame:
     """A cleaned feed with lat and lon, and the place as x, y, z in km from the earth's centre."""
-    lat, lon = F.radians("lat"), F.radians("lon")
-    return clean_feed(feed).withColumn("lat", latitude(F.col("location"))) \
-        .withColumn("lon", longitude(F.col("location"))).filter("lat is not null and lon is not null") \
-        .withColumn("x", F.cos(lat) * F.cos(lon) * EARTH_RADIUS_KM) \
-        .withColumn("y", F.cos(lat) * F.sin(lon) * EARTH_RADIUS_KM).withColumn("z", F.sin(lat) * EARTH_RADIUS_KM)
+    placed = clean_feed(feed).withColumn("lat", latitude(F.col("location"))) \
+        .withColumn("lon", longitude(F.col("location"))).filter("lat is not null and lon is not null")
+    return placed.withColumns(dict(zip("xyz", earth_xyz_km(F.col("lat"), F.col("lon")))))
 
 
 def incident_speed_impact(reports: DataFrame, readings: DataFrame, radius_km: float = 5.0,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.geo import has_position, haversine_km, latitude, longitude
+from roadlake.functions.geo import grid_cell, has_position, haversine_km, latitude, longitude
 from roadlake.functions.text import capitalised, is_real_incident
 from roadlake.functions.time import seconds_between, utc_date
 from roadlake.operators.cleaning import clean_feed
@@ -92,6 +92,16 @@ def vehicle_attribute_history(readings: DataFrame, bucket_seconds: int = DEFAULT
                       F.col("next_timestamp").isNull().alias("is_current"))
 
 
+def _with_session(readings: DataFrame, max_gap_seconds: float, bucket_seconds: int) -> DataFrame:
+    """``readings`` with session_start, the time of the last reading at or before each that follows a longer silence."""
+    p = with_previous(readings, "deviceId", ["timestamp"], bucket_seconds=bucket_seconds)
+    opens = F.col("prev_timestamp").isNull() | \
+        (seconds_between(F.col("timestamp"), F.col("prev_timestamp")) > max_gap_seconds)
+    p = p.withColumn("__open", F.when(opens, F.col("timestamp")))
+    return carry_forward(p, "deviceId", [F.col("timestamp"), F.col("id")], F.col("__open"), "session_start",
+                         bucket_seconds=bucket_seconds)
+
+
 def sessions(readings: DataFrame, max_gap_seconds: float = 600.0,
              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Cut each device's readings into sessions separated by more than ``max_gap_seconds``.
@@ -100,17 +110,32 @@ def sessions(readings: DataFrame, max_gap_seconds: float = 600.0,
     reading opens a session when it follows the previous one by more than the
     gap; every reading belongs to the last session opened at or before it.
     """
-    p = with_previous(readings.select("id", "deviceId", "timestamp"), "deviceId", ["timestamp"],
-                      bucket_seconds=bucket_seconds)
-    opens = F.col("prev_timestamp").isNull() | \
-        (seconds_between(F.col("timestamp"), F.col("prev_timestamp")) > max_gap_seconds)
-    p = p.withColumn("__open", F.when(opens, F.col("timestamp")))
-    s = carry_forward(p, "deviceId", [F.col("timestamp"), F.col("id")], F.col("__open"), "session_start",
-                      bucket_seconds=bucket_seconds)
+    s = _with_session(readings.select("id", "deviceId", "timestamp"), max_gap_seconds, bucket_seconds)
     return s.groupBy("deviceId", "session_start").agg(F.max("timestamp").alias("session_end"),
                                                       F.count("*").alias("readings"))
 
 
+def trip_flows(readings: DataFrame, max_gap_seconds: float = 600.0, cells_per_degree: int = 10,
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Trips between areas: how many, by how many vehicles, and how long they took on average.
+
+    A silence of more than ``max_gap_seconds`` ends a trip.  Readings without id,
+    device, time or position are left out, and so are trips of one reading.
+    Areas are grid cells; the way back counts as another pair.
+    """
+    lat, lon = latitude(F.col("location")), longitude(F.col("location"))
+    r = clean_feed(readings.filter(F.col("id").isNotNull() & lat.isNotNull() & lon.isNotNull())).select(
+        "id", "deviceId", "timestamp", grid_cell(lat, cells_per_degree).alias("lat_cell"),
+        grid_cell(lon, cells_per_degree).alias("lon_cell"))
+    stop = F.struct("timestamp", "id", "lat_cell", "lon_cell")
+    trips = _with_session(r, max_gap_seconds, bucket_seconds).groupBy("deviceId", "session_start") \
+        .agg(F.min(stop).alias("from"), F.max(stop).alias("to"), F.count("*").alias("readings")).filter("readings > 1")
+    minutes = seconds_between(F.col("to.timestamp"), F.col("from.timestamp")) / 60.0
+    return trips.groupBy(*[F.col(f"{end}.{cell}").alias(f"{end}_{cell}")
+                           for end in ("from", "to") for cell in ("lat_cell", "lon_cell")]) \
+        .agg(F.count("*").alias("trips"), F.countDistinct("deviceId").alias("vehicles"), F.avg(minutes).alias("mean_minutes"))
+
+
 def asof_latest(left: DataFrame, right: DataFrame, right_cols: list[str],
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """As-of join on ``deviceId``: each left row gets the latest right row at or before its time.

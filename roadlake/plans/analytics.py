@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.operators import cameras as cam
+from roadlake.operators import events
 from roadlake.operators import incidents as inc
 from roadlake.operators import journeys as jr
 from roadlake.operators import reports as rp
 from roadlake.operators import ticks as tk
 from roadlake.operators import tracks as tr
-from roadlake.sources.tables import JOURNEY_STEPS, JOURNEYS, read_feed, read_feeds, read_table
+from roadlake.sources.tables import JOURNEY_STEPS, JOURNEYS, read_feed, read_feeds, read_table, stored
 
 
 def _journeys(spark: SparkSession, folder: str):
@@ -113,6 +114,11 @@ def minute_positions(spark: SparkSession, folder: str) -> DataFrame:
     return tr.minute_positions(read_feed(spark, folder, "vehicle"))
 
 
+def trip_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where do people drive from and to?"""
+    return tr.trip_flows(read_feed(spark, folder, "vehicle"))
+
+
 def vehicle_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versioned make, model, year and fuel type per vehicle."""
     return tr.vehicle_attribute_history(read_feed(spark, folder, "vehicle"))
@@ -150,6 +156,11 @@ def incident_speed_impact(spark: SparkSession, folder: str) -> DataFrame:
     return inc.incident_speed_impact(read_feed(spark, folder, "emergency"), read_feed(spark, folder, "vehicle"))
 
 
+def incident_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Which events do the incident reports of all vehicles describe?  Stores the event of every report."""
+    return events.incident_events(stored(events.assign_events(read_feed(spark, folder, "emergency")), "incident-events"))
+
+
 # --- reports -------------------------------------------------------------------------
 
 def camera_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,6 +178,15 @@ def camera_route_delays(spark: SparkSession, folder: str) -> DataFrame:
     return cam.camera_route_delays(read_feed(spark, folder, "traffic"))
 
 
+def camera_reach_times(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
+    """How fast does one reach every other camera from ``start``, by default the busiest one?"""
+    snapshots = read_feed(spark, folder, "traffic")
+    if start is None:
+        busiest = rp.busiest_cameras(snapshots, 1).first()
+        start = busiest and busiest.cameraId
+    return cam.camera_reach_times(snapshots, start)
+
+
 def busiest_cameras(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cameras with the most passages."""
     return rp.busiest_cameras(read_feed(spark, folder, "traffic"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlake.operators import forecasts
 from roadlake.operators import models as m
 from roadlake.session import new_run_folder
 from roadlake.sources.tables import JOURNEY_STEPS, JOURNEYS, read_feed, read_table
@@ -40,3 +41,10 @@ def arrival_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """When will each journey that is still under way arrive?  Keeps the learned model in the working folder."""
     return m.arrival_forecast(read_table(spark, folder, JOURNEYS), read_table(spark, folder, JOURNEY_STEPS),
                               new_run_folder(spark, "arrival-forecast"))
+
+
+def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vehicles will pass each camera in every hour of the next day?  Keeps the model and its errors."""
+    root = new_run_folder(spark, "traffic-forecast")
+    forecasts.learn_traffic(read_feed(spark, folder, "traffic"), root)
+    return forecasts.traffic_forecast(spark, root)

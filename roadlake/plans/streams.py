@@ -29,6 +29,7 @@ from roadlake.sources.tables import JOURNEY_STEPS, JOURNEYS, MESSAGE_LOG, OBSERV
 from roadlake.sources.tables import read_feed, read_messages, read_table, stream_table
 from roadlake.sources.transport import FileTransport, publish as publish_messages
 from roadlake.streaming import stateful as st
+from roadlake.streaming.city import city_table, update_city
 from roadlake.streaming.deliveries import deliveries, raise_alerts
 from roadlake.streaming.ingest import AVAILABLE_NOW, feed_stream, read_ingested, run_ingest, watch, write_feed as append_feed
 from roadlake.streaming.late_routing import read_routed, route_late
@@ -279,6 +280,18 @@ def track_journeys_live(spark: SparkSession, folder: str, steps: DataFrame | Non
     return current_places(journey_table(root).read(spark))
 
 
+def city_conditions(spark: SparkSession, folder: str, transport=None, root: str | None = None) -> DataFrame:
+    """Traffic, weather and incidents together, per 0.1-degree area and hour, upserted from the three streams."""
+    root = root or new_run_folder(spark, "city")
+    topics = default_topics()
+    stream = (transport or message_transport(folder)).read_stream(spark)
+    q = stream.filter(F.col("topic").isin(topics["vehicle"], topics["weather"], topics["emergency"])).writeStream \
+        .option("checkpointLocation", f"{root}/checkpoint") \
+        .foreachBatch(lambda df, batch_id: update_city(df, batch_id, root, topics)).trigger(**AVAILABLE_NOW).start()
+    watch({"city": q})
+    return city_table(root).read(spark).select("area.*", "state.*").drop("batch")
+
+
 # --- publishing ------------------------------------------------------------------------
 
 def publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.operators.feeds import FEED_ORDER, FEEDS
+from roadlake.session import new_run_folder
 
 MESSAGE_LOG = "feed_messages"
 SEND_LOG = "send_log"
@@ -43,3 +44,13 @@ def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, folder: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     return {n: read_feed(spark, folder, n) for n in (names or FEED_ORDER)}
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table of its own in the shared working folder and return it read back.
+
+    What is computed from it then never repeats the steps before, even if executors are lost.
+    """
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
