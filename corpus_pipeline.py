@@ -14,9 +14,8 @@ from roadlake.llm.ngram_join import similar_documents
 from roadlake.llm.packing import pack_documents
 from roadlake.llm.personal_data import find_personal_data, mask_personal_data
 from roadlake.llm.quality_rules import good_documents
-from roadlake.llm.storage import stored
 from roadlake.llm.tokenizer_files import tokenizer_path
-from roadlake.sources.tables import read_table
+from roadlake.sources.tables import read_table, stored
 
 
 def _with_length(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ copies cannot hide a neighbour.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,7 +28,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .where(finite & F.exists("vector", lambda x: x != 0)))
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as one row each."""
     lists = column.combine_chunks()
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
@@ -66,7 +69,7 @@ def search_block(ids, vectors, query_ids, queries, k) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` nearest of ``vectors`` for each of ``queries`` by inner product: query_id, rank, vec_id, score.
 
     Both have vec_id and embedding; other columns are ignored.  A vector is no
@@ -75,30 +78,42 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     no part.  Ranks count from 1, ties go to the smaller vec_id, and a query
     with fewer candidates gets them all.
 
-    Index and queries are cut into blocks of bounded size, and every block of
-    queries visits every block of the index.
+    Every vector of the index is compared, so use it to measure what a faster index finds.
     """
+    return search_in_blocks(*comparable_vectors(vectors, queries), k, lambda index, asked: search_block(
+        index["vec_id"].to_numpy(), matrix(index["vector"]), asked["vec_id"].to_numpy(), matrix(asked["vector"]), k))
+
+
+def comparable_vectors(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable rows of both whose vectors are as long as most of ``vectors``."""
     vectors, queries = usable_vectors(vectors), usable_vectors(queries)
     length = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    n, rows = (length["n"], length["count"]) if length else (0, 0)
-    vectors, queries = vectors.where(F.size("vector") == n), queries.where(F.size("vector") == n)
-    blocks, query_blocks = rows // INDEX_BLOCK + 1, queries.count() // QUERY_BLOCK + 1
+    n = F.lit(length["n"] if length else 0)
+    return vectors.where(F.size("vector") == n), queries.where(F.size("vector") == n)
+
+
+def search_in_blocks(vectors: DataFrame, queries: DataFrame, k: int, search: Callable) -> DataFrame:
+    """The best ``k`` of what ``search`` finds in every block: query_id, rank, vec_id, score.
+
+    Index and queries are cut into blocks of bounded size, and every block of
+    queries visits every block of the index.  ``search`` takes both blocks as
+    Arrow tables and returns query ids, vector ids and scores.
+    """
+    blocks, query_blocks = vectors.count() // INDEX_BLOCK + 1, queries.count() // QUERY_BLOCK + 1
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return rows.withColumns({own: F.pmod(F.xxhash64("vec_id"), F.lit(n_own)),
                                  other: F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))}).groupBy("block", "query_block")
 
-    def search(index: pa.Table, asked: pa.Table) -> pa.Table:
+    def find(index: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(index) or not len(asked):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                              "score": pa.array([], pa.float64())})
-        found = search_block(index["vec_id"].to_numpy(), _matrix(index["vector"]), asked["vec_id"].to_numpy(),
-                             _matrix(asked["vector"]), k)
-        return pa.table(dict(zip(["query_id", "vec_id", "score"], found)))
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], search(index, asked))))
 
     found = (dealt(vectors, "block", blocks, "query_block", query_blocks)
              .cogroup(dealt(queries, "query_block", query_blocks, "block", blocks))
-             .applyInArrow(search, "query_id long, vec_id long, score double"))
+             .applyInArrow(find, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import byte_bpe, language_id, line_dedup, neighbours, ngram_join, packing, personal_data
+from roadlake.llm import byte_bpe, language_id, line_dedup, ngram_join, packing, personal_data, permutation_index
 from roadlake.llm import quality_rules, sentence_dedup, token_counts, warc, whitening
 from roadlake.llm.tokenizer_files import tokenizer_path
 from roadlake.session import new_run_folder
@@ -53,7 +53,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every 20th vector."""
     vectors = read_table(spark, folder, "embeddings")
-    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return permutation_index.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ import time
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from roadlake.llm.language_id import identify_language, learn_profiles
-from roadlake.llm.neighbours import nearest_neighbours
+from roadlake.llm.neighbours import exact_neighbours
 from roadlake.llm.personal_data import SPAN, find_personal_data, mask_personal_data, personal_data_report
+from roadlake.llm.permutation_index import nearest_neighbours as indexed_neighbours
 from roadlake.llm.quality_rules import DEFAULT_POLICY, ablation, apply_policy, good_documents, quality_ledger
 
 ROWS = [
@@ -130,7 +132,8 @@ def test_languages_are_told_apart(spark, table):
     assert identify_language(table(rows), learn_profiles(known.limit(0))).first().lang_pred == "und"
 
 
-def test_neighbours_reach_nine_tenths_of_brute_force(spark):
+@pytest.mark.parametrize("nearest_neighbours", [exact_neighbours, indexed_neighbours])
+def test_neighbours_reach_nine_tenths_of_brute_force(spark, nearest_neighbours):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 16))
     vectors[100:110] = vectors[100]
@@ -159,7 +162,7 @@ def test_dense_groups_hide_no_neighbours(spark):
     vectors[2::3] = vectors[2] + rng.normal(size=(2000, 32)) * 0.01
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = {}
-    for r in nearest_neighbours(table, table.where("vec_id % 100 = 0 or vec_id % 100 = 1"), k=10).collect():
+    for r in exact_neighbours(table, table.where("vec_id % 100 = 0 or vec_id % 100 = 1"), k=10).collect():
         found.setdefault(r.query_id, {})[r.rank] = r.vec_id
     assert len(found) == 120
     for i, ranked in found.items():
@@ -167,7 +170,30 @@ def test_dense_groups_hide_no_neighbours(spark):
         assert [ranked[r] for r in range(1, 11)] == [j for j in np.lexsort((np.arange(6000), -scores)) if j != i][:10]
 
 
-def test_few_vectors_are_all_neighbours(spark):
+@pytest.mark.parametrize("longest", [1, 3])
+def test_the_index_finds_neighbours_inside_and_outside_dense_groups(spark, longest):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(9000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1::3] = vectors[1]
+    vectors[2::3] = vectors[2] + rng.normal(size=(3000, 32)) * 0.01
+    vectors *= rng.uniform(1, longest, size=(9000, 1))
+    if longest > 1:
+        vectors[1::3] = vectors[1]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in indexed_neighbours(table, table.where("vec_id % 50 = 0"), k=10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+        assert r.score == pytest.approx(vectors[r.query_id] @ vectors[r.vec_id])
+    hits = {0: [], 1: [], 2: []}
+    for i, got in found.items():
+        scores = (vectors * vectors[i]).sum(axis=1)
+        hits[i % 3].append(len(got & set([j for j in np.lexsort((np.arange(9000), -scores)) if j != i][:10])) / 10)
+    assert len(found) == 180 and all(np.mean(share) >= 0.9 for share in hits.values()), hits
+
+
+@pytest.mark.parametrize("nearest_neighbours", [exact_neighbours, indexed_neighbours])
+def test_few_vectors_are_all_neighbours(spark, nearest_neighbours):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
     rows = nearest_neighbours(table, table.where("vec_id = 0")).collect()
     assert sorted((r.rank, r.vec_id, r.score) for r in rows) == [(1, 1, 0.0), (2, 2, 0.0)]
