@@ -7,6 +7,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from roadlake.llm.language_id import identify_language, learn_profiles
@@ -192,6 +193,20 @@ def test_the_index_finds_neighbours_inside_and_outside_dense_groups(spark, longe
     assert len(found) == 180 and all(np.mean(share) >= 0.9 for share in hits.values()), hits
 
 
+@pytest.mark.parametrize("dimensions, spread", [(384, 0), (64, 2)])
+def test_the_index_finds_neighbours_of_vectors_without_groups(spark, dimensions, spread):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(5000, dimensions)) * rng.lognormal(0, spread, size=(5000, 1))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(5000), "embedding": list(vectors)}))
+    found = {}
+    for r in indexed_neighbours(table, table.where("vec_id % 50 = 0"), k=20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(100), np.arange(0, 5000, 50)] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[50 * i] & set(best)) / 20 for i, best in enumerate(nearest.tolist())]) >= 0.9
+
+
 @pytest.mark.parametrize("nearest_neighbours", [exact_neighbours, indexed_neighbours])
 def test_few_vectors_are_all_neighbours(spark, nearest_neighbours):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
