@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadlake.config import IngestConfig, default_topics
 from roadlake.operators.feeds import MESSAGE_SCHEMA
+from roadlake.sources.tables import load_matching
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,8 @@ class KafkaTransport:
 class FileTransport:
     """Messages stored as Parquet files under ``path``.
 
-    ``pattern`` limits which file names under ``path`` are messages (for a
-    folder that holds other tables too).  Published messages are appended under
+    ``pattern`` names the files, or folders of files, in ``path`` that are
+    messages (for a folder that holds other tables too).  Published messages are appended under
     ``path`` partitioned by topic, so reading one topic prunes the others.
     """
 
@@ -72,20 +73,19 @@ class FileTransport:
     pattern: str | None = None
     max_files_per_trigger: int | None = None
 
-    def _reader(self, reader):
-        if self.pattern:
-            reader = reader.option("pathGlobFilter", self.pattern)
-        return reader
+    def _load(self, reader) -> DataFrame:
+        found = load_matching(reader, self.path, self.pattern) if self.pattern else reader.parquet(self.path)
+        return found.select(*MESSAGE_SCHEMA.fieldNames())
 
     def read_stream(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
-        reader = self._reader(spark.readStream.schema(MESSAGE_SCHEMA))
+        reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        df = reader.parquet(self.path).select(*MESSAGE_SCHEMA.fieldNames())
+        df = self._load(reader)
         return df.filter(F.col("topic") == topic) if topic else df
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
-        df = self._reader(spark.read.schema(MESSAGE_SCHEMA)).parquet(self.path).select(*MESSAGE_SCHEMA.fieldNames())
+        df = self._load(spark.read.schema(MESSAGE_SCHEMA))
         return df.filter(F.col("topic") == topic) if topic else df
 
     def write(self, messages: DataFrame) -> None:
